@@ -50,6 +50,7 @@ def decode_messages(
     fields: Sequence[str] | None = None,
     *,
     keep_value: bool = False,
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Decode every row of one topic's log (copies not yet removed).
 
@@ -57,7 +58,8 @@ def decode_messages(
     columns, typed as in :mod:`feedpulse.schemas`; ``reason`` is null for a valid
     message. String attributes keep JSON strings exactly and give numbers as their
     JSON text; objects, arrays and booleans give null. ``created_utc`` is a JSON
-    number, flags a JSON boolean, else null.
+    number, flags a JSON boolean, else null. ``extra_keys`` are any other top-level
+    keys, read as text like string attributes, in columns ``_key_<i>``.
     """
     types = dict(FIELDS[topic])
     fields = list(types) if fields is None else list(fields)
@@ -65,15 +67,20 @@ def decode_messages(
     if unknown:
         raise ValueError(f"unknown {topic} fields: {unknown}")
     required, text_keys = REQUIRED_KEYS[topic], TEXT_KEYS[topic]
-    keys = _unique(required + text_keys + fields)
+    extra_keys = list(extra_keys)
+    keys = _unique(required + text_keys + fields + extra_keys)
 
+    # The parse runs inside a generator over a one-element array: predicates on
+    # its result (such as ``reason IS NULL``) cannot be pushed below a generator,
+    # so Catalyst never inlines the parse into a filter and each message is
+    # parsed exactly once.
     parsed = J.parse_object(F.col("value"), keys)
     base = log.select(
         "partition",
         "offset",
         F.col("timestamp").alias("ts"),
         "value",
-        parsed.alias("_parsed"),
+        F.inline_outer(F.array(F.struct(parsed.alias("_parsed")))),
     )
     obj = F.get(F.col("_parsed"), 0)
     step = base.select(
@@ -82,17 +89,18 @@ def decode_messages(
         "ts",
         "value",
         J.is_single_object(F.col("value"), F.col("_parsed")).alias("_ok"),
-        *[obj[k].alias(f"_v_{k}") for k in keys],
+        *[obj.getField(k).alias(f"_v_{i}") for i, k in enumerate(keys)],
     )
     step = step.select(
-        "*", *[J.json_type(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in keys]
+        "*", *[J.json_type(F.col(f"_v_{i}")).alias(f"_t_{i}") for i in range(len(keys))]
     )
+    index = {k: i for i, k in enumerate(keys)}
 
     def v(k: str) -> Column:
-        return F.col(f"_v_{k}")
+        return F.col(f"_v_{index[k]}")
 
     def t(k: str) -> Column:
-        return F.col(f"_t_{k}")
+        return F.col(f"_t_{index[k]}")
 
     missing = _any([~J.is_present(v(k)) for k in required])
     bad_text = _any([~J.is_string(t(k)) for k in text_keys])
@@ -117,6 +125,7 @@ def decode_messages(
         "ts",
         reason.alias("reason"),
         *[typed(k).alias(k) for k in fields],
+        *[J.as_text(v(k), t(k)).alias(f"_key_{i}") for i, k in enumerate(extra_keys)],
     ]
     if keep_value:
         out.append("value")

@@ -89,14 +89,26 @@ def windowed_agg(
 
     weight = F.col(weight_col) if weight_col else F.lit(1)
     pane_aggs = [F.sum(weight).alias("_n")] if weight_col else [F.count(F.lit(1)).alias("_n")]
-    pane_aggs += [F.min(src).alias(out) for out, src in min_cols.items()]
-    panes = df.groupBy(*keys, floor_time(F.col(time_col), slide_us).alias("_pane")).agg(*pane_aggs)
+    # Columns whose minimum is carried are grouping keys of the pane step, which
+    # keeps it a hash aggregate (a string minimum needs a sort-based one); the
+    # minimum is taken where panes merge into windows, inside each key's task.
+    carried = [F.col(src).alias(out) for out, src in min_cols.items()]
+    panes = df.groupBy(*keys, *carried, floor_time(F.col(time_col), slide_us).alias("_pane")).agg(
+        *pane_aggs
+    )
 
     if n == 1:
         windows = panes.withColumnRenamed("_pane", "window_start")
+        if min_cols:
+            windows = windows.groupBy(*keys, "window_start").agg(
+                F.sum("_n").alias("_n"), *[F.min(c).alias(c) for c in min_cols]
+            )
     else:
         if keys:
-            panes = panes.repartition(*keys)
+            # An explicit partition count: the stage below multiplies rows by n, so
+            # it must not be sized (and coalesced) by its small pane input.
+            parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            panes = panes.repartition(max(parts, 1), *keys)
         pane_us = F.unix_micros("_pane")
         starts = F.sequence(pane_us - F.lit((n - 1) * slide_us), pane_us, F.lit(slide_us))
         spread = panes.select(*keys, "_n", *min_cols, F.explode(starts).alias("_start"))

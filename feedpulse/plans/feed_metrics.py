@@ -87,14 +87,10 @@ SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_en
 FROM {R.sliding('valid_posts', 'subreddit_name_prefixed', 60, 30)}
 GROUP BY ALL"""
 
-POST_TYPE_SQL = """CASE WHEN post_hint IN ('hosted:video', 'rich:video') THEN 'video'
-            WHEN post_hint IS NOT NULL THEN post_hint
-            WHEN is_self THEN 'self' WHEN is_video THEN 'video' ELSE 'unknown' END"""
-
 TYPE_COUNT_SQL = f"""WITH {R.VALID_POSTS}
 SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_end_us) AS window_end,
        key AS type, count(*) AS count
-FROM {R.sliding('valid_posts', POST_TYPE_SQL, 60, 10)}
+FROM {R.sliding('valid_posts', R.POST_TYPE_SQL, 60, 10)}
 GROUP BY ALL"""
 
 WORD_FREQUENCY_SQL = f"""WITH {R.VALID_BOTH},

@@ -72,6 +72,11 @@ activity AS (
   FROM valid_posts
 )"""
 
+# Content type of a decoded post row.
+POST_TYPE_SQL = """CASE WHEN post_hint IN ('hosted:video', 'rich:video') THEN 'video'
+            WHEN post_hint IS NOT NULL THEN post_hint
+            WHEN is_self THEN 'self' WHEN is_video THEN 'video' ELSE 'unknown' END"""
+
 
 def sliding(source: str, key_sql: str, length_s: int, slide_s: int) -> str:
     """Rows of ``source`` copied into each window [start, start+length) holding them.
