@@ -72,3 +72,25 @@ def word_frequency(
     words = texts.select(time_col, F.explode(tokens(text_col)).alias("word"))
     counts = windowed_agg(words, time_col, ["word"], window, count_name="count")
     return counts.where(F.col("count") > min_count)
+
+
+def all_metrics(comments: DataFrame, posts: DataFrame, time_col: str = "ts") -> dict[str, DataFrame]:
+    """The six metrics from one decoded comment feed and one decoded post feed.
+
+    ``comments`` needs link_permalink, subreddit_name_prefixed, author and body;
+    ``posts`` needs subreddit_name_prefixed, author, title, selftext, post_hint,
+    is_self and is_video. Built from the same two inputs, the six plans share
+    their scans and de-duplication exchanges (Spark reuses identical exchanges).
+    """
+    authors = comments.select(time_col, "author").unionByName(posts.select(time_col, "author"))
+    texts = comments.select(time_col, F.col("body").alias("text")).unionByName(
+        posts.select(time_col, F.concat_ws(" ", "title", "selftext").alias("text"))
+    )
+    return {
+        "trending_post": trending_post(comments, time_col),
+        "active_user": active_user(authors, time_col),
+        "comment_rate": rate(comments, time_col),
+        "post_rate": rate(posts, time_col),
+        "type_count": type_count(posts, time_col),
+        "word_frequency": word_frequency(texts, time_col),
+    }

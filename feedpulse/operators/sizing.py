@@ -1,0 +1,21 @@
+"""Broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count shipped to every task as a broadcast side.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Counting is an action, so use this on already-aggregated small inputs (a
+    list of consumer groups and partitions, say), never on a fact table. Beyond
+    the bound the join stays a shuffle join, which Spark's adaptive execution
+    may still turn into a broadcast from measured sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
