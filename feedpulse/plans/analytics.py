@@ -17,6 +17,7 @@ from feedpulse.operators.decode import activity, valid_messages
 from feedpulse.operators.topk import top_k
 from feedpulse.operators.windows import add_us, floor_time, windowed_agg
 from feedpulse.plans import feed_metrics
+from feedpulse.plans import reference_sql as R
 from feedpulse.schemas import COMMENTS, POSTS
 from feedpulse.sources.tables import read_topic_log
 
@@ -358,3 +359,156 @@ def upsert_post_state(spark: SparkSession, root: str) -> DataFrame:
     """The post state table after merging every valid post of the log."""
     return post_state(_posts(spark, root, ["permalink", *POST_STATE_COLUMNS]))
 
+
+
+# --- DuckDB reference SQL -------------------------------------------------------
+
+_HOUR = "make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000)"
+_PATH = r"regexp_replace(link_permalink, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*', '')"
+
+POST_COMMENT_TOTALS_SQL = f"""WITH {R.VALID_COMMENTS},
+{R.VALID_POSTS},
+per_post AS (
+  SELECT link_permalink, count(*) AS comments, count(DISTINCT author) AS commenters,
+         min(ts) AS first_ts, max(ts) AS last_ts
+  FROM valid_comments WHERE link_permalink IS NOT NULL GROUP BY link_permalink
+),
+latest_post AS (
+  SELECT permalink, title, author, subreddit_name_prefixed FROM valid_posts
+  WHERE permalink IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY permalink ORDER BY ts DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT c.link_permalink, comments, commenters, first_ts, last_ts, p.title,
+       p.author AS post_author, p.subreddit_name_prefixed AS post_subreddit
+FROM per_post c LEFT JOIN latest_post p
+  ON regexp_replace(c.link_permalink, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*', '') = p.permalink"""
+
+FIRST_COMMENT_DELAY_SQL = f"""WITH {R.VALID_COMMENTS},
+{R.VALID_POSTS},
+posts AS (SELECT permalink, min(ts) AS post_ts FROM valid_posts WHERE permalink IS NOT NULL GROUP BY ALL),
+c AS (
+  SELECT {_PATH} AS path, count(*) AS comments, min(ts) AS first_comment_ts
+  FROM valid_comments WHERE link_permalink IS NOT NULL GROUP BY ALL
+)
+SELECT permalink, post_ts, coalesce(comments, 0) AS comments, first_comment_ts,
+       (epoch_us(first_comment_ts) - epoch_us(post_ts)) / 1e6 AS delay_seconds
+FROM posts LEFT JOIN c ON posts.permalink = c.path"""
+
+CROSSPOST_COUNTS_SQL = f"""WITH {R.VALID_POSTS}
+SELECT crosspost_parent, count(DISTINCT permalink) AS crossposts, count(*) AS messages,
+       count(DISTINCT subreddit_name_prefixed) AS communities
+FROM valid_posts WHERE crosspost_parent IS NOT NULL AND crosspost_parent <> ''
+GROUP BY ALL"""
+
+SUBREDDIT_ACTIVITY_SUMMARY_SQL = f"""WITH {R.VALID_BOTH}
+SELECT {_HOUR} AS hour_start, subreddit_name_prefixed AS subreddit,
+       count(*) FILTER (WHERE topic = 'posts') AS posts,
+       count(*) FILTER (WHERE topic = 'comments') AS comments,
+       count(DISTINCT author) AS authors,
+       count(*) FILTER (WHERE over_18) AS adult_items
+FROM activity GROUP BY ALL"""
+
+DELETED_CONTENT_SHARE_SQL = f"""WITH {R.VALID_COMMENTS}
+SELECT {_HOUR} AS hour_start, subreddit_name_prefixed AS subreddit, count(*) AS comments,
+       count(*) FILTER (WHERE body IN ('[deleted]', '[removed]')) AS deleted,
+       count(*) FILTER (WHERE body IN ('[deleted]', '[removed]')) / count(*) AS share
+FROM valid_comments GROUP BY ALL"""
+
+TYPE_COUNT_BY_SUBREDDIT_SQL = f"""WITH {R.VALID_POSTS}
+SELECT subreddit_name_prefixed AS subreddit, {R.POST_TYPE_SQL} AS type, count(*) AS posts
+FROM valid_posts GROUP BY ALL"""
+
+TYPE_SHARE_SQL = f"""SELECT *, count / sum(count) OVER (PARTITION BY window_start) AS share
+FROM ({feed_metrics.TYPE_COUNT_SQL})"""
+
+COMMENT_RATE_CHANGE_SQL = f"""WITH r AS ({feed_metrics.COMMENT_RATE_SQL})
+SELECT a.window_start, a.window_end, a.subreddit, a.count,
+       coalesce(b.count, 0) AS previous_count, a.count - coalesce(b.count, 0) AS change
+FROM r a LEFT JOIN r b
+  ON b.window_end = a.window_end - INTERVAL 30 SECOND AND b.subreddit IS NOT DISTINCT FROM a.subreddit"""
+
+COMMENT_POST_RATIO_SQL = f"""WITH c AS ({feed_metrics.COMMENT_RATE_SQL}), p AS ({feed_metrics.POST_RATE_SQL}),
+u AS (
+  SELECT window_start, window_end, subreddit, count AS comments, 0 AS posts FROM c
+  UNION ALL
+  SELECT window_start, window_end, subreddit, 0 AS comments, count AS posts FROM p
+)
+SELECT window_start, window_end, subreddit, sum(comments)::BIGINT AS comments, sum(posts)::BIGINT AS posts,
+       CASE WHEN sum(posts) > 0 THEN sum(comments) / sum(posts) END AS comments_per_post
+FROM u GROUP BY ALL"""
+
+AUTHOR_COMMUNITY_ACTIVITY_SQL = f"""WITH {R.VALID_BOTH}
+SELECT author, subreddit_name_prefixed AS subreddit,
+       count(*) FILTER (WHERE topic = 'posts') AS posts,
+       count(*) FILTER (WHERE topic = 'comments') AS comments,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM activity WHERE author IS NOT NULL GROUP BY ALL"""
+
+USER_SESSION_WINDOWS_SQL = f"""WITH {R.VALID_BOTH},
+marked AS (
+  SELECT author, ts,
+         CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= INTERVAL 10 MINUTE THEN 1 ELSE 0 END AS starts
+  FROM activity WHERE author IS NOT NULL
+  WINDOW w AS (PARTITION BY author ORDER BY ts)
+),
+numbered AS (
+  SELECT author, ts, sum(starts) OVER (PARTITION BY author ORDER BY ts ROWS UNBOUNDED PRECEDING) AS s
+  FROM marked
+)
+SELECT author, min(ts) AS session_start, max(ts) + INTERVAL 10 MINUTE AS session_end, count(*) AS items
+FROM numbered GROUP BY author, s"""
+
+DISTINCT_ACTIVE_USERS_SQL = f"""WITH {R.VALID_BOTH}
+SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_end_us) AS window_end,
+       count(DISTINCT author) AS users, count(*) AS messages
+FROM {R.sliding('activity', 'author', 1800, 10)}
+GROUP BY ALL"""
+
+NEW_AUTHOR_COUNT_SQL = f"""WITH {R.VALID_BOTH},
+firsts AS (SELECT author, epoch_us(min(ts)) AS us FROM activity WHERE author IS NOT NULL GROUP BY author)
+SELECT make_timestamp(us - us % 60000000) AS window_start, make_timestamp(us - us % 60000000 + 60000000) AS window_end,
+       count(*) AS new_authors
+FROM firsts GROUP BY ALL"""
+
+TOP_ACTIVE_USERS_SQL = f"""SELECT window_start, window_end,
+       row_number() OVER (PARTITION BY window_start ORDER BY activity_count DESC, username) AS rank,
+       username, activity_count
+FROM ({feed_metrics.ACTIVE_USER_SQL}) WHERE username IS NOT NULL
+QUALIFY rank <= 10"""
+
+TOP_TRENDING_POSTS_SQL = f"""SELECT window_start, window_end,
+       row_number() OVER (PARTITION BY window_start ORDER BY comment_count DESC, permalink) AS rank,
+       permalink, subreddit, comment_count
+FROM ({feed_metrics.TRENDING_POST_SQL}) WHERE permalink IS NOT NULL
+QUALIFY rank <= 10"""
+
+_WORDS_BY_COMMUNITY = f"""{R.VALID_BOTH},
+words AS (SELECT ts, subreddit_name_prefixed AS subreddit, {R.words_sql('text')} AS word FROM activity)"""
+
+WORD_FREQUENCY_BY_SUBREDDIT_SQL = f"""WITH {_WORDS_BY_COMMUNITY}
+SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % 600000000) AS window_start,
+       make_timestamp(epoch_us(ts) - epoch_us(ts) % 600000000 + 600000000) AS window_end,
+       subreddit, word, count(*) AS count
+FROM words GROUP BY ALL HAVING count(*) > 5"""
+
+SUBREDDIT_TOP_WORDS_SQL = f"""WITH {_WORDS_BY_COMMUNITY},
+counts AS (SELECT subreddit, word, count(*) AS count FROM words WHERE subreddit IS NOT NULL GROUP BY ALL)
+SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY count DESC, word) AS rank, word, count
+FROM counts QUALIFY rank <= 20"""
+
+
+def _state_sql(valid: str, table: str, cols: list[str]) -> str:
+    picked = ", ".join(cols)
+    return f"""WITH {valid},
+ranked AS (
+  SELECT permalink, {picked},
+         min(ts) OVER (PARTITION BY permalink) AS first_ts, max(ts) OVER (PARTITION BY permalink) AS last_ts,
+         count(*) OVER (PARTITION BY permalink) AS versions,
+         row_number() OVER (PARTITION BY permalink ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM {table} WHERE permalink IS NOT NULL
+)
+SELECT permalink, {picked}, first_ts, last_ts, versions FROM ranked WHERE rn = 1"""
+
+
+UPSERT_COMMENT_STATE_SQL = _state_sql(R.VALID_COMMENTS, "valid_comments", COMMENT_STATE_COLUMNS)
+UPSERT_POST_STATE_SQL = _state_sql(R.VALID_POSTS, "valid_posts", POST_STATE_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators.decode import activity
 from feedpulse.operators.sizing import broadcast_if_small
 from feedpulse.operators.windows import floor_time
+from feedpulse.plans import reference_sql as R
 from feedpulse.schemas import COMMENTS, POSTS, TOPICS
 from feedpulse.sources.tables import CONSUMER_OFFSETS, read_offsets, read_topic_log, table_path
 
@@ -178,3 +179,70 @@ def arrival_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+# --- DuckDB reference SQL -------------------------------------------------------
+
+_POSITIONS = """positions AS (
+  SELECT DISTINCT 'comments' AS topic, "partition", "offset", "timestamp" FROM comment_log
+  UNION
+  SELECT DISTINCT 'posts' AS topic, "partition", "offset", "timestamp" FROM post_log
+)"""
+
+ARCHIVE_TOPIC_LOG_SQL = """SELECT DISTINCT 'comments' AS topic, "partition", "offset", "timestamp", value FROM comment_log
+UNION
+SELECT DISTINCT 'posts' AS topic, "partition", "offset", "timestamp", value FROM post_log"""
+
+OFFSET_GAP_REPORT_SQL = f"""WITH {_POSITIONS}
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) AS messages, max("offset") - min("offset") + 1 - count(*) AS missing,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM positions GROUP BY ALL"""
+
+_GROUP_PARTITIONS = f"""{_POSITIONS},
+gp AS (
+  SELECT g.group_id, g.topic, p."partition"
+  FROM (SELECT DISTINCT group_id, topic FROM consumer_offsets) g
+  JOIN (SELECT DISTINCT topic, "partition" FROM positions) p USING (topic)
+)"""
+
+CONSUMER_LAG_SQL = f"""WITH {_GROUP_PARTITIONS},
+latest AS (
+  SELECT group_id, topic, "partition", arg_max("offset", commit_ts) AS committed_offset,
+         max(commit_ts) AS last_commit_ts
+  FROM consumer_offsets GROUP BY ALL
+),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM positions GROUP BY ALL)
+SELECT gp.group_id, gp.topic, gp."partition", l.committed_offset, e.end_offset,
+       e.end_offset - l.committed_offset AS lag, l.last_commit_ts
+FROM gp JOIN ends e USING (topic, "partition")
+LEFT JOIN latest l USING (group_id, topic, "partition")"""
+
+RESUME_AFTER_STOP_SQL = f"""WITH {_GROUP_PARTITIONS},
+resumed AS (
+  SELECT group_id, topic, "partition", arg_max("offset", commit_ts) AS committed_offset
+  FROM consumer_offsets WHERE commit_ts <= TIMESTAMPTZ '2026-05-02 15:15:00+00' GROUP BY ALL
+),
+plan AS (SELECT * FROM gp LEFT JOIN resumed USING (group_id, topic, "partition")),
+reads AS (
+  SELECT plan.group_id, plan.topic, plan."partition", min(m."offset") AS first_offset, count(*) AS messages_read,
+         count(*) FILTER (WHERE m."timestamp" < TIMESTAMPTZ '2026-05-02 15:30:00+00') AS backlog
+  FROM plan JOIN positions m ON m.topic = plan.topic AND m."partition" = plan."partition"
+  WHERE CASE WHEN plan.committed_offset IS NOT NULL THEN m."offset" >= plan.committed_offset
+             ELSE m."timestamp" >= TIMESTAMPTZ '2026-05-02 15:30:00+00' END
+  GROUP BY ALL
+)
+SELECT plan.group_id, plan.topic, plan."partition", plan.committed_offset, reads.first_offset,
+       coalesce(reads.messages_read, 0) AS messages_read, coalesce(reads.backlog, 0) AS backlog
+FROM plan LEFT JOIN reads USING (group_id, topic, "partition")"""
+
+LATE_MESSAGE_COUNTS_SQL = f"""WITH {R.VALID_BOTH},
+lags AS (
+  SELECT topic, make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour_start,
+         epoch_us(ts) / 1e6 - created_utc AS lag
+  FROM activity
+)
+SELECT topic, hour_start, count(*) AS messages, count(*) FILTER (WHERE lag IS NULL) AS no_time,
+       count(*) FILTER (WHERE lag < 0) AS early, count(*) FILTER (WHERE lag > 10) AS over_10s,
+       count(*) FILTER (WHERE lag > 60) AS over_60s, count(*) FILTER (WHERE lag > 3600) AS over_1h
+FROM lags GROUP BY ALL"""

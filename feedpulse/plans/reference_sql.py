@@ -17,11 +17,16 @@ _NUMBER = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
 def _typed(key: str, kind: str) -> str:
     path = f"'$.{key}'"
     t = f"json_type(value, {path})"
+    # every JSON function is guarded: DuckDB may evaluate it before the validity filter
+    guard = "CASE WHEN NOT is_object THEN NULL"
     if kind == "string":
-        return f"CASE WHEN {t} = 'VARCHAR' OR {t} IN {_NUMBER} THEN json_extract_string(value, {path}) END AS {key}"
+        return (
+            f"{guard} WHEN {t} = 'VARCHAR' OR {t} IN {_NUMBER} "
+            f"THEN json_extract_string(value, {path}) END AS {key}"
+        )
     if kind == "double":
-        return f"CASE WHEN {t} IN {_NUMBER} THEN CAST(json_extract(value, {path}) AS DOUBLE) END AS {key}"
-    return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract(value, {path}) AS BOOLEAN) END AS {key}"
+        return f"{guard} WHEN {t} IN {_NUMBER} THEN CAST(json_extract(value, {path}) AS DOUBLE) END AS {key}"
+    return f"{guard} WHEN {t} = 'BOOLEAN' THEN CAST(json_extract(value, {path}) AS BOOLEAN) END AS {key}"
 
 
 def messages_cte(topic: str, table: str) -> str:

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedpulse.plans import feed_metrics, ingest
+from feedpulse.plans import analytics, feed_metrics, ingest, log_health
 from oracle import assert_same_rows
 
 CASES = [
@@ -24,6 +24,30 @@ CASES = [
     (ingest.tokenize_feed_text, ingest.TOKENIZE_FEED_TEXT_SQL),
     (ingest.unknown_field_report, ingest.UNKNOWN_FIELD_REPORT_SQL),
     (ingest.sliding_count_by_key, ingest.SLIDING_COUNT_BY_KEY_SQL),
+    (log_health.archive_topic_log, log_health.ARCHIVE_TOPIC_LOG_SQL),
+    (log_health.offset_gap_report, log_health.OFFSET_GAP_REPORT_SQL),
+    (log_health.consumer_lag, log_health.CONSUMER_LAG_SQL),
+    (log_health.resume_after_stop, log_health.RESUME_AFTER_STOP_SQL),
+    (log_health.late_message_counts, log_health.LATE_MESSAGE_COUNTS_SQL),
+    (analytics.post_comment_totals, analytics.POST_COMMENT_TOTALS_SQL),
+    (analytics.first_comment_delay, analytics.FIRST_COMMENT_DELAY_SQL),
+    (analytics.crosspost_counts, analytics.CROSSPOST_COUNTS_SQL),
+    (analytics.subreddit_activity_summary, analytics.SUBREDDIT_ACTIVITY_SUMMARY_SQL),
+    (analytics.deleted_content_share, analytics.DELETED_CONTENT_SHARE_SQL),
+    (analytics.type_count_by_subreddit, analytics.TYPE_COUNT_BY_SUBREDDIT_SQL),
+    (analytics.type_share, analytics.TYPE_SHARE_SQL),
+    (analytics.comment_rate_change, analytics.COMMENT_RATE_CHANGE_SQL),
+    (analytics.comment_post_ratio, analytics.COMMENT_POST_RATIO_SQL),
+    (analytics.author_community_activity, analytics.AUTHOR_COMMUNITY_ACTIVITY_SQL),
+    (analytics.user_session_windows, analytics.USER_SESSION_WINDOWS_SQL),
+    (analytics.distinct_active_users, analytics.DISTINCT_ACTIVE_USERS_SQL),
+    (analytics.new_author_count, analytics.NEW_AUTHOR_COUNT_SQL),
+    (analytics.top_active_users, analytics.TOP_ACTIVE_USERS_SQL),
+    (analytics.top_trending_posts, analytics.TOP_TRENDING_POSTS_SQL),
+    (analytics.word_frequency_by_subreddit, analytics.WORD_FREQUENCY_BY_SUBREDDIT_SQL),
+    (analytics.subreddit_top_words, analytics.SUBREDDIT_TOP_WORDS_SQL),
+    (analytics.upsert_comment_state, analytics.UPSERT_COMMENT_STATE_SQL),
+    (analytics.upsert_post_state, analytics.UPSERT_POST_STATE_SQL),
 ]
 
 
