@@ -63,40 +63,9 @@ def word_frequency(spark: SparkSession, root: str) -> DataFrame:
     return metrics.word_frequency(both(spark, root, [], with_text=True))
 
 
-TRENDING_POST_SQL = f"""WITH {R.VALID_COMMENTS}
-SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_end_us) AS window_end,
-       link_permalink AS permalink, min(subreddit_name_prefixed) AS subreddit, count(*) AS comment_count
-FROM {R.sliding('valid_comments', 'link_permalink', 1800, 30)}
-GROUP BY ALL"""
-
-ACTIVE_USER_SQL = f"""WITH {R.VALID_BOTH}
-SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_end_us) AS window_end,
-       author AS username, count(*) AS activity_count
-FROM {R.sliding('activity', 'author', 1800, 10)}
-GROUP BY ALL"""
-
-COMMENT_RATE_SQL = f"""WITH {R.VALID_COMMENTS}
-SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_end_us) AS window_end,
-       subreddit_name_prefixed AS subreddit, count(*) AS count
-FROM {R.sliding('valid_comments', 'subreddit_name_prefixed', 60, 30)}
-GROUP BY ALL"""
-
-POST_RATE_SQL = f"""WITH {R.VALID_POSTS}
-SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_end_us) AS window_end,
-       subreddit_name_prefixed AS subreddit, count(*) AS count
-FROM {R.sliding('valid_posts', 'subreddit_name_prefixed', 60, 30)}
-GROUP BY ALL"""
-
-TYPE_COUNT_SQL = f"""WITH {R.VALID_POSTS}
-SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_end_us) AS window_end,
-       key AS type, count(*) AS count
-FROM {R.sliding('valid_posts', R.POST_TYPE_SQL, 60, 10)}
-GROUP BY ALL"""
-
-WORD_FREQUENCY_SQL = f"""WITH {R.VALID_BOTH},
-words AS (SELECT ts, {R.words_sql('text')} AS word FROM activity)
-SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_end_us) AS window_end,
-       word, count(*) AS count
-FROM {R.sliding('words', 'word', 10, 10)}
-GROUP BY ALL
-HAVING count(*) > 5"""
+TRENDING_POST_SQL = f"WITH {R.VALID_COMMENTS}\n" + R.metric_sql("trending_post")
+ACTIVE_USER_SQL = f"WITH {R.VALID_BOTH}\n" + R.metric_sql("active_user")
+COMMENT_RATE_SQL = f"WITH {R.VALID_COMMENTS}\n" + R.metric_sql("comment_rate")
+POST_RATE_SQL = f"WITH {R.VALID_POSTS}\n" + R.metric_sql("post_rate")
+TYPE_COUNT_SQL = f"WITH {R.VALID_POSTS}\n" + R.metric_sql("type_count")
+WORD_FREQUENCY_SQL = f"WITH {R.VALID_BOTH}\n" + R.metric_sql("word_frequency")

@@ -12,6 +12,7 @@ from feedpulse.operators import points as P
 from feedpulse.operators.decode import valid_messages
 from feedpulse.operators.windows import windowed_agg
 from feedpulse.plans import feed_metrics
+from feedpulse.plans import reference_sql as R
 from feedpulse.schemas import COMMENTS, POSTS
 from feedpulse.sources.tables import POST_ITEMS, read_items, read_topic_log, table_path
 
@@ -157,3 +158,76 @@ def points_custom(
     tags = tags or {"subreddit": "subreddit_name_prefixed", "domain": "domain"}
     fields = fields or ["score", "upvote_ratio", "num_comments"]
     return P.to_points(items, measurement, tags, fields, time_col)
+
+
+# --- DuckDB reference SQL -------------------------------------------------------
+
+_ALL_SOURCES = f"WITH {R.VALID_BOTH}"
+
+ALL_METRICS_STREAM_SQL = f"""{_ALL_SOURCES}
+""" + "\nUNION ALL\n".join(R.long_points_sql(m, R.metric_sql(m)) for m in R.METRICS)
+
+_EVENT_TIME = f"""{R.VALID_BOTH},
+ev_comments AS (
+  SELECT * REPLACE (make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000) AS ts)
+  FROM valid_comments WHERE created_utc BETWEEN -6.2e10 AND 2.5e11
+),
+ev_posts AS (
+  SELECT * REPLACE (make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000) AS ts)
+  FROM valid_posts WHERE created_utc BETWEEN -6.2e10 AND 2.5e11
+),
+ev_activity AS (
+  SELECT * REPLACE (make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000) AS ts)
+  FROM activity WHERE created_utc BETWEEN -6.2e10 AND 2.5e11
+)"""
+
+BACKFILL_METRICS_EVENT_TIME_SQL = f"""WITH {_EVENT_TIME}
+""" + "\nUNION ALL\n".join(
+    R.long_points_sql(m, R.metric_sql(m, "ev_comments", "ev_posts", "ev_activity")) for m in R.METRICS
+)
+
+SINK_TIMESERIES_SQL = f"""{_ALL_SOURCES}
+""" + "\nUNION ALL\n".join(R.line_sql(m, R.metric_sql(m)) for m in R.METRICS)
+
+DOWNSAMPLE_POINTS_HOURLY_SQL = f"""SELECT measurement, tags, field,
+       make_timestamp((time_ns - time_ns % 3600000000000) // 1000) AS hour_start,
+       count(*) AS points, max(value) AS max_value, sum(value)::BIGINT AS sum_value,
+       arg_max(value, time_ns) AS last_value
+FROM ({ALL_METRICS_STREAM_SQL})
+GROUP BY ALL"""
+
+
+def _wide_sql(name: str, valid: str) -> str:
+    tags, field = R.METRIC_TAGS[name]
+    return f"""WITH {valid}
+SELECT '{name}' AS measurement, {R.tags_sql(tags)} AS tags, {{'{field}': {field}}} AS fields,
+       epoch_us(window_end) * 1000 AS time_ns
+FROM ({R.metric_sql(name)})"""
+
+
+POINTS_TRENDING_POST_SQL = _wide_sql("trending_post", R.VALID_COMMENTS)
+POINTS_ACTIVE_USER_SQL = _wide_sql("active_user", R.VALID_BOTH)
+POINTS_TYPE_COUNT_SQL = _wide_sql("type_count", R.VALID_POSTS)
+POINTS_WORD_FREQUENCY_SQL = _wide_sql("word_frequency", R.VALID_BOTH)
+POINTS_RATE_SQL = f"""SELECT * FROM ({_wide_sql("comment_rate", R.VALID_COMMENTS)})
+UNION ALL
+SELECT * FROM ({_wide_sql("post_rate", R.VALID_POSTS)})"""
+
+POINTS_SCALAR_SQL = f"""WITH {R.VALID_COMMENTS},
+counts AS (
+  SELECT epoch_us(ts) - epoch_us(ts) % 10000000 + 10000000 AS end_us, count(*) AS value
+  FROM valid_comments GROUP BY ALL
+)
+SELECT 'm' AS measurement, MAP {{}} AS tags, value, end_us * 1000 AS time_ns,
+       'm value=' || value || 'i ' || (end_us * 1000) AS line
+FROM counts"""
+
+POINTS_RENAME_SQL = f"""WITH {R.VALID_COMMENTS}
+SELECT * REPLACE ('comment_rate_v2' AS measurement)
+FROM ({R.long_points_sql("comment_rate", R.metric_sql("comment_rate"))})"""
+
+POINTS_CUSTOM_SQL = f"""SELECT 'post_score' AS measurement,
+       {R.tags_sql(["subreddit", "domain"]).replace("'value': subreddit", "'value': subreddit_name_prefixed")} AS tags,
+       {{'score': score, 'upvote_ratio': upvote_ratio, 'num_comments': num_comments}} AS fields,
+       epoch_us(retrieved_at) * 1000 AS time_ns
+FROM post_items"""

@@ -107,3 +107,78 @@ def words_sql(text: str) -> str:
         f"{text}, '(\\p{{L}})Σ(\\P{{L}}|$)', '\\1ς\\2', 'g')), '[ \\t\\n\\x0B\\f\\r]+'), "
         "lambda w: w <> '' AND w NOT IN ('are', 'is', 'i', 'can', 'he', 'she', 'has')))"
     )
+
+
+def metric_sql(
+    name: str, comments: str = "valid_comments", posts: str = "valid_posts", both: str = "activity"
+) -> str:
+    """SELECT of one of the six metrics over decoded comment, post and combined sources."""
+    head = (
+        "SELECT make_timestamp(window_start_us) AS window_start, "
+        "make_timestamp(window_end_us) AS window_end, "
+    )
+    if name == "trending_post":
+        return head + f"""link_permalink AS permalink, min(subreddit_name_prefixed) AS subreddit,
+       count(*) AS comment_count
+FROM {sliding(comments, 'link_permalink', 1800, 30)}
+GROUP BY ALL"""
+    if name == "active_user":
+        return head + f"""author AS username, count(*) AS activity_count
+FROM {sliding(both, 'author', 1800, 10)}
+GROUP BY ALL"""
+    if name in ("comment_rate", "post_rate"):
+        src = comments if name == "comment_rate" else posts
+        return head + f"""subreddit_name_prefixed AS subreddit, count(*) AS count
+FROM {sliding(src, 'subreddit_name_prefixed', 60, 30)}
+GROUP BY ALL"""
+    if name == "type_count":
+        return head + f"""key AS type, count(*) AS count
+FROM {sliding(posts, POST_TYPE_SQL, 60, 10)}
+GROUP BY ALL"""
+    if name == "word_frequency":
+        return head + f"""word, count(*) AS count
+FROM {sliding(f"(SELECT ts, {words_sql('text')} AS word FROM {both})", 'word', 10, 10)}
+GROUP BY ALL
+HAVING count(*) > 5"""
+    raise ValueError(name)
+
+
+# Tag columns and field of each metric, tags in key order.
+METRIC_TAGS = {
+    "trending_post": (["permalink", "subreddit"], "comment_count"),
+    "active_user": (["username"], "activity_count"),
+    "comment_rate": (["subreddit"], "count"),
+    "post_rate": (["subreddit"], "count"),
+    "type_count": (["type"], "count"),
+    "word_frequency": (["word"], "count"),
+}
+
+
+def tags_sql(tags: list[str]) -> str:
+    entries = ", ".join(f"{{'key': '{t}', 'value': {t}}}" for t in tags)
+    return (
+        f"map_from_entries(list_filter([{entries}], "
+        "lambda e: e.value IS NOT NULL AND e.value <> ''))"
+    )
+
+
+def long_points_sql(name: str, rows_sql: str) -> str:
+    """Long points (measurement, tags, field, value, time_ns) of one metric's rows."""
+    tags, field = METRIC_TAGS[name]
+    return f"""SELECT '{name}' AS measurement, {tags_sql(tags)} AS tags, '{field}' AS field,
+       {field}::BIGINT AS value, epoch_us(window_end) * 1000 AS time_ns
+FROM ({rows_sql})"""
+
+
+def line_sql(name: str, rows_sql: str) -> str:
+    """Line protocol of one metric's rows (tags in key order, null and empty left out)."""
+    tags, field = METRIC_TAGS[name]
+    esc = "regexp_replace({}, '([,= ])', '\\\\\\1', 'g')"
+    parts = " || ".join(
+        f"CASE WHEN {t} IS NULL OR {t} = '' THEN '' ELSE ',{t}=' || {esc.format(t)} END" for t in tags
+    )
+    return f"""SELECT '{name}' || {parts} || ' {field}=' || {field} || 'i ' || (epoch_us(window_end) * 1000) AS line
+FROM ({rows_sql})"""
+
+
+METRICS = list(METRIC_TAGS)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedpulse.plans import analytics, feed_metrics, ingest, log_health
+from feedpulse.plans import analytics, feed_metrics, ingest, log_health, points
 from oracle import assert_same_rows
 
 CASES = [
@@ -48,6 +48,14 @@ CASES = [
     (analytics.subreddit_top_words, analytics.SUBREDDIT_TOP_WORDS_SQL),
     (analytics.upsert_comment_state, analytics.UPSERT_COMMENT_STATE_SQL),
     (analytics.upsert_post_state, analytics.UPSERT_POST_STATE_SQL),
+    (points.downsample_points_hourly, points.DOWNSAMPLE_POINTS_HOURLY_SQL),
+    (points.points_trending_post, points.POINTS_TRENDING_POST_SQL),
+    (points.points_rate, points.POINTS_RATE_SQL),
+    (points.points_type_count, points.POINTS_TYPE_COUNT_SQL),
+    (points.points_word_frequency, points.POINTS_WORD_FREQUENCY_SQL),
+    (points.points_scalar, points.POINTS_SCALAR_SQL),
+    (points.points_rename, points.POINTS_RENAME_SQL),
+    (points.points_custom, points.POINTS_CUSTOM_SQL),
 ]
 
 
@@ -57,3 +65,18 @@ def test_query_matches_sql(spark, data_dir, tables, query, sql):
     root = os.path.join(data_dir, tables)
     n = assert_same_rows(query(spark, root), sql, root)
     assert n > 0
+
+
+# Point sets of all six metrics (about 800,000 rows): compared on one table set.
+LARGE = [
+    (points.all_metrics_stream, points.ALL_METRICS_STREAM_SQL),
+    (points.sink_timeseries, points.SINK_TIMESERIES_SQL),
+    (points.backfill_metrics_event_time, points.BACKFILL_METRICS_EVENT_TIME_SQL),
+    (points.points_active_user, points.POINTS_ACTIVE_USER_SQL),
+]
+
+
+@pytest.mark.parametrize("query, sql", LARGE, ids=[q.__name__ for q, _ in LARGE])
+def test_large_point_sets_match_sql(spark, data_dir, query, sql):
+    root = os.path.join(data_dir, "sf0.01")
+    assert assert_same_rows(query(spark, root), sql, root) > 0
