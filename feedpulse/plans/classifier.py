@@ -39,7 +39,9 @@ def labelled_messages(spark: SparkSession, root: str) -> DataFrame:
         "offset",
         "ts",
         F.col("over_18").cast("double").alias("label"),
-        tokens("text").alias("words"),
+        # never null: Catalyst may evaluate the model on rows that a later
+        # filter drops, when it pushes a predicate on the score down
+        F.coalesce(tokens("text"), F.array().cast("array<string>")).alias("words"),
     )
 
 

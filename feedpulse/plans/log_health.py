@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators.decode import activity
-from feedpulse.operators.sizing import broadcast_if_small
 from feedpulse.operators.windows import floor_time
 from feedpulse.plans import reference_sql as R
 from feedpulse.schemas import COMMENTS, POSTS, TOPICS
@@ -100,9 +99,10 @@ def resume_after_stop(
 
     A partition resumes at the group's last commit made by ``stop_ts``; without
     one the group starts at the latest offset and reads only what arrives from
-    ``restart_ts``. The group-partition list (groups x partitions, tiny) is
-    broadcast behind a size check, so each message is matched in its scan task
-    and counted by a partial aggregate: a hot partition never lands in one task.
+    ``restart_ts``. The group-partition list (groups x partitions) is tiny;
+    adaptive execution measures it after its shuffle and broadcasts it, so each
+    message is matched in its scan task and counted by a partial aggregate and a
+    hot partition never lands in one task.
     """
     stop = F.lit(stop_ts).cast("timestamp")
     restart = F.lit(restart_ts).cast("timestamp")
@@ -115,7 +115,6 @@ def resume_after_stop(
     plan = _group_partitions(spark, root, commits).join(
         resumed, ["group_id", "topic", "partition"], "left"
     )
-    plan = broadcast_if_small(plan)
     msgs = message_positions(spark, root)
     read = msgs.join(plan, ["topic", "partition"]).where(
         F.when(F.col("committed_offset").isNotNull(), F.col("offset") >= F.col("committed_offset"))

@@ -8,7 +8,8 @@ depend on the number of panes, not on the number of messages or authors.
 Heavy hitters are counted exactly with a hash aggregate that combines map-side
 and spills to disk, so per-task memory stays bounded; exact counts satisfy the
 approximation bounds with zero error. The per-window total they are compared
-with is a one-row-per-window aggregate, broadcast behind a size check.
+with is a one-row-per-window aggregate that adaptive execution broadcasts once
+it has measured it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.text import tokens
 from feedpulse.operators.decode import activity
-from feedpulse.operators.sizing import broadcast_if_small
 from feedpulse.operators.windows import duration_us, floor_time
+from feedpulse.plans import reference_sql as R
 from feedpulse.schemas import COMMENTS, POSTS
 from feedpulse.sources.tables import read_topic_log
 
@@ -59,8 +60,10 @@ def approx_distinct_authors(
 
 
 def _heavy_hitters(counts: DataFrame, window_cols: list[str], key: str, phi: float) -> DataFrame:
+    # One total per window: adaptive execution measures this side after its
+    # shuffle and broadcasts it; the counts' exchange is reused, not recomputed.
     totals = counts.groupBy(*window_cols).agg(F.sum("approx_count").alias("_total"))
-    joined = counts.join(broadcast_if_small(totals), window_cols)
+    joined = counts.join(totals, window_cols)
     return joined.where(F.col("approx_count") >= F.lit(phi) * F.col("_total")).drop("_total")
 
 
@@ -101,3 +104,23 @@ def approx_author_heavy_hitters(
         "username",
         "approx_count",
     )
+
+
+# --- DuckDB reference SQL (exact heavy hitters) -----------------------------------
+
+APPROX_TOP_WORDS_SQL = f"""WITH {R.VALID_BOTH},
+words AS (SELECT epoch_us(ts) - epoch_us(ts) % 3600000000 AS h, {R.words_sql('text')} AS word FROM activity),
+counts AS (SELECT h, word, count(*) AS c FROM words GROUP BY ALL),
+totals AS (SELECT h, sum(c) AS n FROM counts GROUP BY h)
+SELECT make_timestamp(h) AS window_start, make_timestamp(h + 3600000000) AS window_end, word, c AS approx_count
+FROM counts JOIN totals USING (h) WHERE c >= 0.001 * n"""
+
+APPROX_AUTHOR_HEAVY_HITTERS_SQL = f"""WITH {R.VALID_BOTH},
+counts AS (
+  SELECT epoch_us(ts) - epoch_us(ts) % 1800000000 AS w, author, count(*) AS c
+  FROM activity WHERE author IS NOT NULL GROUP BY ALL
+),
+totals AS (SELECT w, sum(c) AS n FROM counts GROUP BY w)
+SELECT make_timestamp(w) AS window_start, make_timestamp(w + 1800000000) AS window_end,
+       author AS username, c AS approx_count
+FROM counts JOIN totals USING (w) WHERE c >= 0.005 * n"""
