@@ -139,6 +139,19 @@ def _any(conds: list[Column]) -> Column:
     return out
 
 
+MESSAGE_KEY = ["topic", "partition", "offset"]
+
+
+def valid_rows(log: DataFrame, topic: str, fields: Sequence[str]) -> DataFrame:
+    """Valid log rows of one topic, copies of a message not yet removed.
+
+    Columns: ``topic, partition, offset, ts`` and ``fields``. For operators
+    that remove copies themselves, inside a shuffle they need anyway.
+    """
+    decoded = decode_messages(log, topic, fields)
+    return decoded.where(F.col("reason").isNull()).select(*MESSAGE_KEY, "ts", *fields)
+
+
 def valid_messages(log: DataFrame, topic: str, fields: Sequence[str]) -> DataFrame:
     """Valid messages of one topic, one row per distinct (partition, offset).
 
@@ -146,12 +159,7 @@ def valid_messages(log: DataFrame, topic: str, fields: Sequence[str]) -> DataFra
     are identical, so a ``distinct`` over the projection removes exactly them; it
     is a hash aggregate with a map-side partial step, shuffling only these columns.
     """
-    decoded = decode_messages(log, topic, fields)
-    return (
-        decoded.where(F.col("reason").isNull())
-        .select("topic", "partition", "offset", "ts", *fields)
-        .distinct()
-    )
+    return valid_rows(log, topic, fields).distinct()
 
 
 def rejected_messages(log: DataFrame, topic: str) -> DataFrame:
@@ -184,20 +192,23 @@ def activity(
     columns: Sequence[str] = ("author",),
     *,
     with_text: bool = False,
+    distinct: bool = True,
 ) -> DataFrame:
     """Valid comments and posts together, one row per distinct message.
 
     ``columns`` are attributes both feeds share (author, subreddit_name_prefixed,
     permalink, created_utc, over_18). With ``with_text`` a ``text`` column holds
     the comment body or the post's title and self text. Each feed is decoded and
-    de-duplicated on its own, then the two are a bag union (no shuffle).
+    de-duplicated on its own, then the two are a bag union (no shuffle). With
+    ``distinct=False`` copies stay, for operators that remove them later.
     """
     parts = []
     for topic, log in ((COMMENTS, comment_log), (POSTS, post_log)):
         if log is None:
             continue
         fields = list(columns) + (text_fields(topic) if with_text else [])
-        feed = valid_messages(log, topic, _unique(fields))
+        pick = valid_messages if distinct else valid_rows
+        feed = pick(log, topic, _unique(fields))
         cols = ["topic", "partition", "offset", "ts", *columns]
         if with_text:
             feed = feed.withColumn("text", feed_text(topic))

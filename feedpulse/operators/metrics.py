@@ -23,37 +23,54 @@ WORD_WINDOW = "10 seconds"
 WORD_MIN_COUNT = 5
 
 
-def trending_post(comments: DataFrame, time_col: str = "ts", window=TRENDING_WINDOW) -> DataFrame:
+def _keys(df: DataFrame, message_keys) -> list[str]:
+    return [c for c in (message_keys or []) if c in df.columns]
+
+
+def trending_post(
+    comments: DataFrame, time_col: str = "ts", window=TRENDING_WINDOW, message_keys=None
+) -> DataFrame:
     """Comments per commented post (``link_permalink``) and window.
 
     ``subreddit`` is the smallest non-null community among the comments, so the
-    result does not depend on arrival order.
+    result does not depend on arrival order. With ``message_keys`` the input may
+    hold copies of a message, removed on the way (see ``windowed_agg``).
     """
-    rows = comments.select(time_col, F.col("link_permalink").alias("permalink"), "subreddit_name_prefixed")
+    mk = _keys(comments, message_keys)
+    rows = comments.select(
+        time_col, F.col("link_permalink").alias("permalink"), "subreddit_name_prefixed", *mk
+    )
     out = windowed_agg(
         rows, time_col, ["permalink"], *window, count_name="comment_count",
-        min_cols={"subreddit": "subreddit_name_prefixed"},
+        min_cols={"subreddit": "subreddit_name_prefixed"}, message_keys=mk,
     )
     return out.select("window_start", "window_end", "permalink", "subreddit", "comment_count")
 
 
-def active_user(messages: DataFrame, time_col: str = "ts", window=ACTIVE_USER_WINDOW) -> DataFrame:
+def active_user(
+    messages: DataFrame, time_col: str = "ts", window=ACTIVE_USER_WINDOW, message_keys=None
+) -> DataFrame:
     """Posts plus comments per author and window; every author, null as one group."""
-    rows = messages.select(time_col, F.col("author").alias("username"))
-    out = windowed_agg(rows, time_col, ["username"], *window, count_name="activity_count")
+    mk = _keys(messages, message_keys)
+    rows = messages.select(time_col, F.col("author").alias("username"), *mk)
+    out = windowed_agg(
+        rows, time_col, ["username"], *window, count_name="activity_count", message_keys=mk
+    )
     return out.select("window_start", "window_end", "username", "activity_count")
 
 
-def rate(messages: DataFrame, time_col: str = "ts", window=RATE_WINDOW) -> DataFrame:
+def rate(messages: DataFrame, time_col: str = "ts", window=RATE_WINDOW, message_keys=None) -> DataFrame:
     """Messages per community and window: a plain count, not divided by time."""
-    rows = messages.select(time_col, F.col("subreddit_name_prefixed").alias("subreddit"))
-    return windowed_agg(rows, time_col, ["subreddit"], *window, count_name="count")
+    mk = _keys(messages, message_keys)
+    rows = messages.select(time_col, F.col("subreddit_name_prefixed").alias("subreddit"), *mk)
+    return windowed_agg(rows, time_col, ["subreddit"], *window, count_name="count", message_keys=mk)
 
 
-def type_count(posts: DataFrame, time_col: str = "ts", window=TYPE_WINDOW) -> DataFrame:
+def type_count(posts: DataFrame, time_col: str = "ts", window=TYPE_WINDOW, message_keys=None) -> DataFrame:
     """Posts per content type and window."""
-    rows = posts.select(time_col, post_type().alias("type"))
-    return windowed_agg(rows, time_col, ["type"], *window, count_name="count")
+    mk = _keys(posts, message_keys)
+    rows = posts.select(time_col, post_type().alias("type"), *mk)
+    return windowed_agg(rows, time_col, ["type"], *window, count_name="count", message_keys=mk)
 
 
 def word_frequency(

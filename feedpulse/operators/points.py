@@ -118,14 +118,22 @@ def scalar_points(values: DataFrame, value_col: str, time_col: str, measurement:
 # --- line protocol -----------------------------------------------------------
 
 
+def _escape(c: Column, chars: str) -> Column:
+    # literal replacements (no regular expression); the backslash itself is not
+    # escaped, so replacing one character after another is exact
+    for ch in chars:
+        c = F.replace(c, F.lit(ch), F.lit("\\" + ch))
+    return c
+
+
 def escape_measurement(c: Column) -> Column:
     """Backslash before commas and spaces."""
-    return F.regexp_replace(c, r"([, ])", r"\\$1")
+    return _escape(c, ", ")
 
 
 def escape_tag(c: Column) -> Column:
     """Backslash before commas, equals signs and spaces (tag keys and values)."""
-    return F.regexp_replace(c, r"([,= ])", r"\\$1")
+    return _escape(c, ",= ")
 
 
 def field_value_text(c: Column, type_name: str) -> Column:

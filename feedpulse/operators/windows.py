@@ -68,6 +68,7 @@ def windowed_agg(
     count_name: str = "count",
     weight_col: str | None = None,
     min_cols: dict[str, str] | None = None,
+    message_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Count rows per window and key, with optional combinable extras.
 
@@ -75,6 +76,13 @@ def windowed_agg(
     (output name -> input column, the minimum per window and key). With
     ``weight_col`` the count is the sum of that column instead of the row count.
     Only windows and keys holding at least one row appear.
+
+    ``message_keys`` names columns that identify a message when the input may
+    still hold whole-row copies. Copies share key and pane, so the rows are
+    hash-partitioned once by ``(key, pane)`` and copies are dropped and panes
+    counted inside each task: one shuffle of the projected rows instead of one
+    to drop copies and another for the pane partials. A hot key is split by
+    pane, so a task holds at most one key's traffic of one slide.
     """
     length_us = duration_us(length)
     slide_us = duration_us(slide) if slide is not None else length_us
@@ -93,9 +101,16 @@ def windowed_agg(
     # keeps it a hash aggregate (a string minimum needs a sort-based one); the
     # minimum is taken where panes merge into windows, inside each key's task.
     carried = [F.col(src).alias(out) for out, src in min_cols.items()]
-    panes = df.groupBy(*keys, *carried, floor_time(F.col(time_col), slide_us).alias("_pane")).agg(
-        *pane_aggs
-    )
+    pane = floor_time(F.col(time_col), slide_us).alias("_pane")
+    if message_keys:
+        if weight_col:
+            raise ValueError("message_keys and weight_col cannot be combined")
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.select(*keys, *carried, pane, *message_keys)
+        rows = rows.repartition(parts, *keys, "_pane").distinct()
+        panes = rows.groupBy(*keys, *min_cols, "_pane").agg(*pane_aggs)
+    else:
+        panes = df.groupBy(*keys, *carried, pane).agg(*pane_aggs)
 
     if n == 1:
         windows = panes.withColumnRenamed("_pane", "window_start")
@@ -113,8 +128,10 @@ def windowed_agg(
         starts = F.sequence(pane_us - F.lit((n - 1) * slide_us), pane_us, F.lit(slide_us))
         spread = panes.select(*keys, "_n", *min_cols, F.explode(starts).alias("_start"))
         spread = spread.withColumn("window_start", F.timestamp_micros("_start"))
+        # the carried minimum as the least of a (tiny) set: an object-hash
+        # aggregate, where min over strings would sort the expanded rows
         windows = spread.groupBy(*keys, "window_start").agg(
-            F.sum("_n").alias("_n"), *[F.min(c).alias(c) for c in min_cols]
+            F.sum("_n").alias("_n"), *[F.array_min(F.collect_set(c)).alias(c) for c in min_cols]
         )
     return windows.select(
         "window_start",

@@ -11,51 +11,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import metrics
 from feedpulse.plans import reference_sql as R
-from feedpulse.operators.decode import activity, valid_messages
+from feedpulse.operators.decode import MESSAGE_KEY, activity, valid_messages, valid_rows
 from feedpulse.schemas import COMMENTS, POSTS
 from feedpulse.sources.tables import read_topic_log
 
 
-def comments(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
-    return valid_messages(read_topic_log(spark, root, COMMENTS), COMMENTS, fields)
+def comments(spark: SparkSession, root: str, fields: list[str], distinct: bool = True) -> DataFrame:
+    pick = valid_messages if distinct else valid_rows
+    return pick(read_topic_log(spark, root, COMMENTS), COMMENTS, fields)
 
 
-def posts(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
-    return valid_messages(read_topic_log(spark, root, POSTS), POSTS, fields)
+def posts(spark: SparkSession, root: str, fields: list[str], distinct: bool = True) -> DataFrame:
+    pick = valid_messages if distinct else valid_rows
+    return pick(read_topic_log(spark, root, POSTS), POSTS, fields)
 
 
-def both(spark: SparkSession, root: str, columns: list[str], with_text: bool = False) -> DataFrame:
+def both(
+    spark: SparkSession, root: str, columns: list[str], with_text: bool = False, distinct: bool = True
+) -> DataFrame:
     return activity(
         read_topic_log(spark, root, COMMENTS),
         read_topic_log(spark, root, POSTS),
         columns,
         with_text=with_text,
+        distinct=distinct,
     )
 
 
+# The window metrics drop copies of a message inside their pane shuffle.
+
+
 def trending_post(spark: SparkSession, root: str) -> DataFrame:
     """Comments per commented post, 30-minute windows every 30 seconds."""
-    return metrics.trending_post(comments(spark, root, ["link_permalink", "subreddit_name_prefixed"]))
+    rows = comments(spark, root, ["link_permalink", "subreddit_name_prefixed"], distinct=False)
+    return metrics.trending_post(rows, message_keys=MESSAGE_KEY)
 
 
 def active_user(spark: SparkSession, root: str) -> DataFrame:
     """Posts plus comments per author, 30-minute windows every 10 seconds."""
-    return metrics.active_user(both(spark, root, ["author"]))
+    return metrics.active_user(both(spark, root, ["author"], distinct=False), message_keys=MESSAGE_KEY)
 
 
 def comment_rate(spark: SparkSession, root: str) -> DataFrame:
     """Comments per community, one-minute windows every 30 seconds."""
-    return metrics.rate(comments(spark, root, ["subreddit_name_prefixed"]))
+    rows = comments(spark, root, ["subreddit_name_prefixed"], distinct=False)
+    return metrics.rate(rows, message_keys=MESSAGE_KEY)
 
 
 def post_rate(spark: SparkSession, root: str) -> DataFrame:
     """Posts per community, one-minute windows every 30 seconds."""
-    return metrics.rate(posts(spark, root, ["subreddit_name_prefixed"]))
+    rows = posts(spark, root, ["subreddit_name_prefixed"], distinct=False)
+    return metrics.rate(rows, message_keys=MESSAGE_KEY)
 
 
 def type_count(spark: SparkSession, root: str) -> DataFrame:
     """Posts per content type, one-minute windows every 10 seconds."""
-    return metrics.type_count(posts(spark, root, ["post_hint", "is_self", "is_video"]))
+    rows = posts(spark, root, ["post_hint", "is_self", "is_video"], distinct=False)
+    return metrics.type_count(rows, message_keys=MESSAGE_KEY)
 
 
 def word_frequency(spark: SparkSession, root: str) -> DataFrame:
