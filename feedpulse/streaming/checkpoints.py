@@ -19,3 +19,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def checkpoint_for(spark: SparkSession, job: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)

@@ -106,3 +106,67 @@ def test_http_sink_chunks_and_fails_loudly(spark, scratch_dir):
         assert "write refused" in str(e)
     else:
         raise AssertionError("a failed write must fail the batch")
+
+
+def test_archive_keeps_each_message_once_across_restarts_and_reruns(spark, data_dir, scratch_dir):
+    from feedpulse.plans.log_health import archive_topic_log
+    from feedpulse.streaming.archive import read_archive, start_archive
+
+    root = os.path.join(data_dir, "odd")
+    inputs = {t: os.path.join(scratch_dir, "in", t) for t in TOPICS}
+    chunks = {t: time_chunks(spark, root, t) for t in TOPICS}
+    archive = os.path.join(scratch_dir, "archive")
+
+    def run(checkpoint):
+        logs = [file_log_stream(spark, inputs[t], max_files_per_trigger=2) for t in TOPICS]
+        start_archive(spark, logs, archive, trigger=ONCE, checkpoint=checkpoint).awaitTermination()
+
+    for t in TOPICS:
+        for part in chunks[t][:2]:
+            part.coalesce(1).write.mode("append").parquet(inputs[t])
+    run(os.path.join(scratch_dir, "ckpt-a"))
+    for t in TOPICS:
+        for part in chunks[t][2:]:
+            part.coalesce(1).write.mode("append").parquet(inputs[t])
+    run(os.path.join(scratch_dir, "ckpt-a"))
+    # a second job over the same input, from scratch, adds nothing
+    run(os.path.join(scratch_dir, "ckpt-b"))
+
+    cols = ["topic", "partition", "offset", "timestamp", "value"]
+    got = Counter(tuple(r) for r in read_archive(spark, archive).select(*cols).collect())
+    want = Counter(tuple(r) for r in archive_topic_log(spark, root).select(*cols).collect())
+    assert got == want
+
+
+def test_comment_state_merge_is_idempotent(spark, data_dir, scratch_dir):
+    from feedpulse.plans.analytics import COMMENT_STATE_COLUMNS, comment_state, upsert_comment_state
+    from feedpulse.streaming.pipeline import valid_feed_stream
+    from feedpulse.streaming.state import read_state, start_state_merge
+
+    root = os.path.join(data_dir, "odd")
+    inputs = {t: os.path.join(scratch_dir, "in", t) for t in TOPICS}
+    work = os.path.join(scratch_dir, "job")
+    history, state = os.path.join(scratch_dir, "history"), os.path.join(scratch_dir, "state")
+    for t in TOPICS:
+        for part in time_chunks(spark, root, t):
+            part.coalesce(1).write.mode("append").parquet(inputs[t])
+    q = start_decode(
+        spark, file_log_stream(spark, inputs["comments"], max_files_per_trigger=1), "comments",
+        os.path.join(work, "decoded", "comments"), lateness=LATENESS, trigger=ONCE,
+        checkpoint=os.path.join(work, "ckpt", "decode"),
+    )
+    q.awaitTermination()
+
+    def merge(checkpoint):
+        feed = valid_feed_stream(spark, os.path.join(work, "decoded", "comments"), "comments")
+        start_state_merge(
+            spark, feed, history, state, comment_state, name="comments", buckets=8,
+            trigger=ONCE, checkpoint=checkpoint,
+        ).awaitTermination()
+
+    merge(os.path.join(scratch_dir, "ckpt-a"))
+    merge(os.path.join(scratch_dir, "ckpt-b"))  # the same input again, from scratch
+    cols = ["permalink", *COMMENT_STATE_COLUMNS, "first_ts", "last_ts", "versions"]
+    got = Counter(tuple(r) for r in read_state(spark, state).select(*cols).collect())
+    want = Counter(tuple(r) for r in upsert_comment_state(spark, root).select(*cols).collect())
+    assert got == want
