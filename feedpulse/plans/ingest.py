@@ -172,3 +172,32 @@ SELECT make_timestamp(window_start_us) AS window_start, make_timestamp(window_en
        key AS value, count(*) AS count
 FROM {R.sliding('keyed', 'value', 600, 60)}
 GROUP BY ALL"""
+
+
+def decode_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Every message of both topics, decoded: ``topic, partition, offset, ts, reason``
+    and the attributes both feeds share; ``reason`` is null for a valid message."""
+    shared = ["subreddit_name_prefixed", "permalink", "created_utc", "author", "over_18"]
+    parts = [
+        decode_messages(read_topic_log(spark, root, t), t, shared)
+        .select("topic", "partition", "offset", "ts", "reason", *shared)
+        .distinct()
+        for t in TOPICS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+DECODE_FEEDS_SQL = f"""WITH {R.messages_cte(COMMENTS, 'comment_log')},
+{R.messages_cte(POSTS, 'post_log')},
+tagged AS (
+  SELECT topic, "partition", "offset", ts, {R.reason_sql(COMMENTS)} AS reason, value, is_object FROM comments_msgs
+  UNION ALL
+  SELECT topic, "partition", "offset", ts, {R.reason_sql(POSTS)} AS reason, value, is_object FROM posts_msgs
+)
+SELECT topic, "partition", "offset", ts, reason,
+  {R.typed_sql('subreddit_name_prefixed', 'string')},
+  {R.typed_sql('permalink', 'string')},
+  {R.typed_sql('created_utc', 'double')},
+  {R.typed_sql('author', 'string')},
+  {R.typed_sql('over_18', 'boolean')}
+FROM tagged"""

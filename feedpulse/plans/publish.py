@@ -63,3 +63,32 @@ def kafka_producer_options(bootstrap_servers: str) -> dict[str, str]:
 def send_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     """Send each message keyless to its topic (needs the Kafka connector on the classpath)."""
     messages.write.format("kafka").options(**kafka_producer_options(bootstrap_servers)).save()
+
+
+def project_items(items: DataFrame, topic: str, nsfw_filter: bool = False) -> DataFrame:
+    """Items reduced to the published attributes as typed columns, before encoding."""
+    if nsfw_filter:
+        items = without_adult(items)
+    return items.select(*project_item(items, topic))
+
+
+def project_comment_items(spark: SparkSession, root: str) -> DataFrame:
+    """Polled comments as the nine published attributes, the author flattened to its name."""
+    return project_items(read_items(spark, table_path(root, COMMENT_ITEMS)), COMMENTS)
+
+
+def project_post_items(spark: SparkSession, root: str) -> DataFrame:
+    """Polled posts as the 23 published attributes, the author flattened to its name."""
+    return project_items(read_items(spark, table_path(root, POST_ITEMS)), POSTS)
+
+
+def publish_all_items(spark: SparkSession, root: str, nsfw_filter: bool = False) -> DataFrame:
+    """Messages of both topics, ``topic, value``, ready for the Kafka sink or ``write_messages``."""
+    return publish_comment_items(spark, root, nsfw_filter).unionByName(
+        publish_post_items(spark, root, nsfw_filter)
+    )
+
+
+def publish_items_without_adult(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of both topics with adult items left out (the publisher's adult filter on)."""
+    return publish_all_items(spark, root, nsfw_filter=True)

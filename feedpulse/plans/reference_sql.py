@@ -14,7 +14,7 @@ from feedpulse.schemas import COMMENTS, FIELDS, REQUIRED_KEYS, TEXT_KEYS
 _NUMBER = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
 
 
-def _typed(key: str, kind: str) -> str:
+def typed_sql(key: str, kind: str) -> str:
     path = f"'$.{key}'"
     t = f"json_type(value, {path})"
     # every JSON function is guarded: DuckDB may evaluate it before the validity filter
@@ -53,7 +53,7 @@ def reason_sql(topic: str) -> str:
 
 def valid_cte(topic: str, table: str) -> str:
     """``<topic>_msgs`` and ``valid_<topic>``: decoded valid messages."""
-    cols = ",\n    ".join(_typed(k, kind) for k, kind in FIELDS[topic])
+    cols = ",\n    ".join(typed_sql(k, kind) for k, kind in FIELDS[topic])
     return f"""{messages_cte(topic, table)},
 valid_{topic} AS (
   SELECT topic, "partition", "offset", ts,

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedpulse.plans import analytics, feed_metrics, ingest, log_health, points
+from feedpulse.plans import analytics, feed_metrics, ingest, log_health, points, sketches
 from oracle import assert_same_rows
 
 CASES = [
@@ -24,6 +24,7 @@ CASES = [
     (ingest.tokenize_feed_text, ingest.TOKENIZE_FEED_TEXT_SQL),
     (ingest.unknown_field_report, ingest.UNKNOWN_FIELD_REPORT_SQL),
     (ingest.sliding_count_by_key, ingest.SLIDING_COUNT_BY_KEY_SQL),
+    (ingest.decode_feeds, ingest.DECODE_FEEDS_SQL),
     (log_health.archive_topic_log, log_health.ARCHIVE_TOPIC_LOG_SQL),
     (log_health.offset_gap_report, log_health.OFFSET_GAP_REPORT_SQL),
     (log_health.consumer_lag, log_health.CONSUMER_LAG_SQL),
@@ -48,6 +49,8 @@ CASES = [
     (analytics.subreddit_top_words, analytics.SUBREDDIT_TOP_WORDS_SQL),
     (analytics.upsert_comment_state, analytics.UPSERT_COMMENT_STATE_SQL),
     (analytics.upsert_post_state, analytics.UPSERT_POST_STATE_SQL),
+    (sketches.approx_top_words, sketches.APPROX_TOP_WORDS_SQL),
+    (sketches.approx_author_heavy_hitters, sketches.APPROX_AUTHOR_HEAVY_HITTERS_SQL),
     (points.downsample_points_hourly, points.DOWNSAMPLE_POINTS_HOURLY_SQL),
     (points.points_trending_post, points.POINTS_TRENDING_POST_SQL),
     (points.points_rate, points.POINTS_RATE_SQL),
