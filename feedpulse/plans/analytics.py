@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from feedpulse.functions.classify import post_type
 from feedpulse.functions.text import tokens
 from feedpulse.operators.decode import activity, valid_messages
+from feedpulse.operators.sessions import sessions
 from feedpulse.operators.topk import top_k
 from feedpulse.operators.windows import add_us, duration_us, floor_time, windowed_agg
 from feedpulse.plans import feed_metrics
@@ -234,23 +235,11 @@ def author_community_activity(spark: SparkSession, root: str) -> DataFrame:
 def user_session_windows(spark: SparkSession, root: str, gap: str = "10 minutes") -> DataFrame:
     """Activity sessions per author: messages less than ``gap`` apart form one session.
 
-    Spark's session windows merge sessions locally before the shuffle, so a
-    prolific author reaches the final merge as a few partial sessions. Spark
-    joins a message that comes exactly one gap after the previous one into its
-    session; times are whole microseconds, so a gap one microsecond shorter
-    splits exactly at "a pause of ``gap`` or more", and the end gets it back.
+    Sessions are found per author and time bucket first and merged across
+    bucket edges after, so a prolific author is spread over many tasks.
     """
-    gap_us = duration_us(gap)
     feed = _both(spark, root, ["author"]).where(F.col("author").isNotNull())
-    sessions = feed.groupBy(
-        "author", F.session_window("ts", f"{gap_us - 1} microseconds").alias("_s")
-    ).agg(F.count(F.lit(1)).alias("items"))
-    return sessions.select(
-        "author",
-        F.col("_s.start").alias("session_start"),
-        add_us(F.col("_s.end"), 1).alias("session_end"),
-        "items",
-    )
+    return sessions(feed, ["author"], "ts", duration_us(gap))
 
 
 def distinct_active_users(spark: SparkSession, root: str) -> DataFrame:

@@ -100,3 +100,42 @@ def test_adult_classifier_auc(spark, small):
     assert j.where((F.col("p_over_18") < 0) | (F.col("p_over_18") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_over_18", labelCol="label").evaluate(j)
     assert auc >= 0.85
+
+
+def brute_sessions(events, gap):
+    out = []
+    by_key = {}
+    for k, t in events:
+        by_key.setdefault(k, []).append(t)
+    for k, ts in by_key.items():
+        ts.sort()
+        start = last = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if t - last >= gap:
+                out.append((k, start, last + gap, n))
+                start, n = t, 0
+            last = t
+            n += 1
+        out.append((k, start, last + gap, n))
+    return sorted(out)
+
+
+def test_sessions_across_bucket_edges_match_brute_force(spark):
+    import random
+
+    from feedpulse.operators.sessions import sessions
+
+    rng = random.Random(7)
+    gap = 600_000_000
+    events = []
+    for key in ("bot", "a", "b"):
+        t = 1_777_730_400_000_000
+        for _ in range(300 if key == "bot" else 40):
+            t += rng.choice([1_000_000, 59_000_000, 599_999_999, 600_000_000, 900_000_000, 0])
+            events.append((key, t))
+    df = spark.createDataFrame(events, "k string, us long").select("k", F.timestamp_micros("us").alias("ts"))
+    out = sessions(df, ["k"], "ts", gap, bucket_us=90_000_000).select(
+        "k", F.unix_micros("session_start"), F.unix_micros("session_end"), "items"
+    )
+    assert sorted(tuple(r) for r in out.collect()) == brute_sessions(events, gap)
