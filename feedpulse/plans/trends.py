@@ -61,13 +61,16 @@ def emerging_words(
     windows with a full history inside the feed are scored.
     """
     width = duration_us(window)
-    texts = activity(
-        read_topic_log(spark, root, COMMENTS), read_topic_log(spark, root, POSTS), [], with_text=True
-    )
+    logs = [read_topic_log(spark, root, t) for t in (COMMENTS, POSTS)]
+    texts = activity(*logs, [], with_text=True)
     counts = word_window_counts(texts, width)
-    first = counts.agg(F.min("window_index")).collect()[0][0]
-    if first is None:
+    # where the feed starts: the earliest arrival, a one-column scan of the logs
+    start = logs[0].select("timestamp").unionByName(logs[1].select("timestamp")).agg(
+        F.min(F.unix_micros("timestamp"))
+    ).collect()[0][0]
+    if start is None:
         return _empty(spark)
+    first = (start - start % width) // width
     hits = rising(counts, history, min_count, ratio).where(F.col("window_index") >= first + history)
     start_us = F.col("window_index") * F.lit(width)
     return hits.select(
