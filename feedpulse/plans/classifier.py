@@ -86,3 +86,20 @@ def nsfw_text_classifier(spark: SparkSession, root: str, cutoff: dt.datetime = C
     at = F.lit(cutoff).cast("timestamp")
     model = fit_adult_model(labelled.where(F.col("ts") < at))
     return score(model, labelled.where(F.col("ts") >= at))
+
+
+def feed_words(feed: DataFrame, topic: str) -> DataFrame:
+    """Add the ``words`` the model reads to decoded messages of one topic (batch or stream)."""
+    text = F.col("body") if topic == COMMENTS else F.concat_ws(" ", "title", "selftext")
+    return feed.withColumn("topic", F.lit(topic)).withColumn(
+        "words", F.coalesce(tokens(text), F.array().cast("array<string>"))
+    )
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Keep a fitted model (a folder readable by :func:`load_model`)."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)

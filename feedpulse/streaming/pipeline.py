@@ -207,3 +207,26 @@ def start_metric_queries(
         )
         queries.append(q)
     return queries
+
+
+def start_feed_job(
+    spark: SparkSession,
+    log_streams: dict[str, DataFrame],
+    decoded_root: str,
+    write_points: Callable[[DataFrame, int, str], None],
+    *,
+    lateness: str = DEFAULT_LATENESS,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Start the whole job: one decode query per topic, then the six metric queries.
+
+    ``log_streams`` maps ``comments`` and ``posts`` to their log streams (Kafka or
+    files); each query keeps its own checkpoint under ``spark.checkpoint.dir``.
+    """
+    decoders = [
+        start_decode(spark, log_streams[t], t, f"{decoded_root}/{t}", lateness=lateness, trigger=trigger)
+        for t in (COMMENTS, POSTS)
+    ]
+    return decoders + start_metric_queries(
+        spark, decoded_root, write_points, lateness=lateness, trigger=trigger
+    )

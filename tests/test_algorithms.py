@@ -139,3 +139,19 @@ def test_sessions_across_bucket_edges_match_brute_force(spark):
         "k", F.unix_micros("session_start"), F.unix_micros("session_end"), "items"
     )
     assert sorted(tuple(r) for r in out.collect()) == brute_sessions(events, gap)
+
+
+def test_saved_model_scores_a_stream(spark, small, scratch_dir):
+    labelled = classifier.labelled_messages(spark, small)
+    model = classifier.fit_adult_model(labelled)
+    path = os.path.join(scratch_dir, "model")
+    classifier.save_model(model, path)
+    feed_dir = os.path.join(scratch_dir, "feed")
+    from feedpulse.plans.ingest import ingest_comment_feed
+
+    ingest_comment_feed(spark, small).write.parquet(feed_dir)
+    stream = spark.readStream.schema(spark.read.parquet(feed_dir).schema).parquet(feed_dir)
+    scored = classifier.score(classifier.load_model(path), classifier.feed_words(stream, "comments"))
+    q = scored.writeStream.format("memory").queryName("adult_scores").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("adult_scores").count() == spark.read.parquet(feed_dir).count()
