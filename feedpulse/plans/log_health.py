@@ -183,14 +183,18 @@ def arrival_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000
 # --- DuckDB reference SQL -------------------------------------------------------
 
 _POSITIONS = """positions AS (
-  SELECT DISTINCT 'comments' AS topic, "partition", "offset", "timestamp" FROM comment_log
+  SELECT DISTINCT 'comments' AS topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
+  FROM comment_log
   UNION
-  SELECT DISTINCT 'posts' AS topic, "partition", "offset", "timestamp" FROM post_log
+  SELECT DISTINCT 'posts' AS topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp"
+  FROM post_log
 )"""
 
-ARCHIVE_TOPIC_LOG_SQL = """SELECT DISTINCT 'comments' AS topic, "partition", "offset", "timestamp", value FROM comment_log
+ARCHIVE_TOPIC_LOG_SQL = """SELECT DISTINCT 'comments' AS topic, "partition", "offset",
+       timezone('UTC', "timestamp") AS "timestamp", value FROM comment_log
 UNION
-SELECT DISTINCT 'posts' AS topic, "partition", "offset", "timestamp", value FROM post_log"""
+SELECT DISTINCT 'posts' AS topic, "partition", "offset",
+       timezone('UTC', "timestamp") AS "timestamp", value FROM post_log"""
 
 OFFSET_GAP_REPORT_SQL = f"""WITH {_POSITIONS}
 SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
@@ -208,7 +212,7 @@ gp AS (
 CONSUMER_LAG_SQL = f"""WITH {_GROUP_PARTITIONS},
 latest AS (
   SELECT group_id, topic, "partition", arg_max("offset", commit_ts) AS committed_offset,
-         max(commit_ts) AS last_commit_ts
+         timezone('UTC', max(commit_ts)) AS last_commit_ts
   FROM consumer_offsets GROUP BY ALL
 ),
 ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM positions GROUP BY ALL)
@@ -225,10 +229,10 @@ resumed AS (
 plan AS (SELECT * FROM gp LEFT JOIN resumed USING (group_id, topic, "partition")),
 reads AS (
   SELECT plan.group_id, plan.topic, plan."partition", min(m."offset") AS first_offset, count(*) AS messages_read,
-         count(*) FILTER (WHERE m."timestamp" < TIMESTAMPTZ '2026-05-02 15:30:00+00') AS backlog
+         count(*) FILTER (WHERE m."timestamp" < TIMESTAMP '2026-05-02 15:30:00') AS backlog
   FROM plan JOIN positions m ON m.topic = plan.topic AND m."partition" = plan."partition"
   WHERE CASE WHEN plan.committed_offset IS NOT NULL THEN m."offset" >= plan.committed_offset
-             ELSE m."timestamp" >= TIMESTAMPTZ '2026-05-02 15:30:00+00' END
+             ELSE m."timestamp" >= TIMESTAMP '2026-05-02 15:30:00' END
   GROUP BY ALL
 )
 SELECT plan.group_id, plan.topic, plan."partition", plan.committed_offset, reads.first_offset,

@@ -30,9 +30,9 @@ def typed_sql(key: str, kind: str) -> str:
 
 
 def messages_cte(topic: str, table: str) -> str:
-    """``<topic>_msgs``: distinct log rows with an ``is_object`` test."""
+    """``<topic>_msgs``: distinct log rows with an ``is_object`` test; ``ts`` is naive UTC."""
     return f"""{topic}_msgs AS (
-  SELECT DISTINCT '{topic}' AS topic, "partition", "offset", "timestamp" AS ts, value,
+  SELECT DISTINCT '{topic}' AS topic, "partition", "offset", timezone('UTC', "timestamp") AS ts, value,
     coalesce(CASE WHEN try(json_valid(value)) THEN json_type(value) = 'OBJECT' END, false) AS is_object
   FROM {table}
 )"""
