@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from feedpulse.plans import analytics, feed_metrics, ingest, log_health, points, sketches
+from feedpulse.plans import analytics, feed_metrics, feed_quality, ingest, log_health, points, sketches
 from oracle import assert_same_rows
 
 CASES = [
@@ -25,6 +25,8 @@ CASES = [
     (ingest.unknown_field_report, ingest.UNKNOWN_FIELD_REPORT_SQL),
     (ingest.sliding_count_by_key, ingest.SLIDING_COUNT_BY_KEY_SQL),
     (ingest.decode_feeds, ingest.DECODE_FEEDS_SQL),
+    (feed_quality.duplicate_message_report, feed_quality.DUPLICATE_MESSAGE_REPORT_SQL),
+    (feed_quality.edit_history, feed_quality.EDIT_HISTORY_SQL),
     (log_health.archive_topic_log, log_health.ARCHIVE_TOPIC_LOG_SQL),
     (log_health.offset_gap_report, log_health.OFFSET_GAP_REPORT_SQL),
     (log_health.consumer_lag, log_health.CONSUMER_LAG_SQL),
