@@ -32,10 +32,31 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _present(v: Column) -> Column:
+    return v.isNotNull() & (v != F.lit(""))
+
+
 def tag_map(tags: Mapping[str, Column | str]) -> Column:
-    """``MAP<STRING, STRING>`` of tag key to value, without null or empty values."""
+    """``MAP<STRING, STRING>`` of tag key to value, without null or empty values.
+
+    Up to two tags the map is picked with plain conditions (compiled code);
+    more tags go through a filter over the entries.
+    """
+    empty = F.create_map().cast("map<string,string>")
     if not tags:
-        return F.create_map().cast("map<string,string>")
+        return empty
+    items = [(k, _c(c).cast("string")) for k, c in tags.items()]
+    if len(items) == 1:
+        (k, v), = items
+        return F.when(_present(v), F.create_map(F.lit(k), v)).otherwise(empty)
+    if len(items) == 2:
+        (k1, v1), (k2, v2) = items
+        return (
+            F.when(_present(v1) & _present(v2), F.create_map(F.lit(k1), v1, F.lit(k2), v2))
+            .when(_present(v1), F.create_map(F.lit(k1), v1))
+            .when(_present(v2), F.create_map(F.lit(k2), v2))
+            .otherwise(empty)
+        )
     entries = F.array(
         *[F.struct(F.lit(k).alias("key"), _c(c).cast("string").alias("value")) for k, c in tags.items()]
     )
@@ -177,3 +198,23 @@ def encode_lines(points: DataFrame, precision: str = "ns") -> DataFrame:
             stamp.cast("string"),
         ).alias("line")
     )
+
+
+def metric_lines(metric: str, rows: DataFrame, precision: str = "ns", time_col: str = "window_end") -> DataFrame:
+    """Line protocol straight from one metric's rows (same text as :func:`encode_lines`).
+
+    The tag keys are known when the plan is built, so they are written in key
+    order by plain string expressions, without building and sorting a map.
+    """
+    tags, field = METRIC_POINTS[metric]
+    divisor = PRECISION_DIVISORS[precision]
+    us = F.unix_micros(time_col)
+    stamp = (us * F.lit(1000) - F.pmod(us * F.lit(1000), F.lit(divisor))) / F.lit(divisor)
+    parts = [F.lit(metric.replace(",", "\\,").replace(" ", "\\ "))]
+    for key in sorted(tags):
+        v = F.col(tags[key]).cast("string")
+        parts.append(
+            F.when(_present(v), F.concat(F.lit("," + key + "="), escape_tag(v))).otherwise(F.lit(""))
+        )
+    parts += [F.lit(f" {field}="), F.col(field).cast("string"), F.lit("i "), stamp.cast("bigint").cast("string")]
+    return rows.select(F.concat(*parts).alias("line"))
