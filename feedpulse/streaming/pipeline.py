@@ -1,9 +1,9 @@
 """The continuous job: decode each topic once, then run the six metrics as streams.
 
-Stage 1 (one query per topic): log stream -> watermark -> drop copies of a
-``(partition, offset)`` -> decode -> Parquet file sink partitioned by ``status``
-(``valid`` rows are the typed feed, ``rejected`` rows the quarantine with their
-reason and value). The file sink commits each micro-batch exactly once.
+Stage 1 (one query per topic): log stream -> decode -> merge into a Parquet
+table partitioned by ``status`` and ``hour`` (``valid`` rows are the typed feed,
+``rejected`` rows the quarantine with their reason and value). The merge keeps
+each ``(partition, offset)`` once however late or often it arrives.
 
 Stage 2 (one query per metric, each with its own checkpoint): decoded feed
 stream -> windowed counts in update mode -> points -> ``foreachBatch`` into a
@@ -27,9 +27,11 @@ from feedpulse.functions.classify import post_type
 from feedpulse.functions.text import tokens
 from feedpulse.operators.decode import decode_messages, post_text
 from feedpulse.operators.points import metric_point_rows
-from feedpulse.operators.windows import duration_us
+from feedpulse.operators.windows import duration_us, floor_time
 from feedpulse.schemas import COMMENTS, FIELDS, POSTS, feed_schema
-from feedpulse.streaming.checkpoints import checkpoint_for
+from feedpulse.streaming.checkpoints import checkpoint_for, path_exists
+
+HOUR_US = 3_600_000_000
 
 DEFAULT_LATENESS = "10 minutes"
 JOB = "feed_metrics"
@@ -38,18 +40,12 @@ JOB = "feed_metrics"
 # --- stage 1: decode ------------------------------------------------------------
 
 
-def decoded_stream(log_stream: DataFrame, topic: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Decoded messages of a log stream, copies of a message dropped.
-
-    Copies of a log row carry the same timestamp, so de-duplicating on
-    ``(partition, offset, timestamp)`` under a watermark keeps state bounded.
-    """
-    deduped = log_stream.withWatermark("timestamp", lateness).dropDuplicates(
-        ["partition", "offset", "timestamp"]
-    )
-    decoded = decode_messages(deduped, topic, keep_value=True)
+def decoded_rows(log: DataFrame, topic: str) -> DataFrame:
+    """Decoded log rows in the layout of the decoded table (copies not removed)."""
+    decoded = decode_messages(log, topic, keep_value=True)
     return decoded.select(
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
+        F.date_format(floor_time(F.col("ts"), HOUR_US), "yyyy-MM-dd'T'HH").alias("hour"),
         "partition",
         "offset",
         "ts",
@@ -59,39 +55,60 @@ def decoded_stream(log_stream: DataFrame, topic: str, lateness: str = DEFAULT_LA
     )
 
 
+def merge_decoded(batch: DataFrame, topic: str, out_path: str) -> None:
+    """Decode one micro-batch and append the messages the table does not hold yet.
+
+    Copies of a log row share its timestamp and therefore its hour, so the
+    anti-join against existing rows reads only the hours the batch touches.
+    A replayed batch, a restart or a second run over the same log adds nothing,
+    and no message is dropped for arriving late.
+    """
+    spark = batch.sparkSession
+    rows = decoded_rows(batch, topic).distinct()
+    if path_exists(spark, out_path):
+        hours = [r.hour for r in rows.select("hour").distinct().collect()]
+        if not hours:
+            return
+        known = (
+            spark.read.schema(decoded_schema(topic))
+            .parquet(out_path)
+            .where(F.col("hour").isin(hours))
+            .select("hour", "partition", "offset")
+        )
+        rows = rows.join(known, ["hour", "partition", "offset"], "left_anti")
+    rows.write.mode("append").partitionBy("status", "hour").parquet(out_path)
+
+
 def start_decode(
     spark: SparkSession,
     log_stream: DataFrame,
     topic: str,
     out_path: str,
     *,
-    lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Write a topic's decoded stream to ``out_path`` (partitioned by status)."""
-    writer = (
-        decoded_stream(log_stream, topic, lateness)
-        .writeStream.format("parquet")
-        .option("path", out_path)
+    """Decode a topic's log stream into ``out_path`` (partitioned by status and hour)."""
+    return (
+        log_stream.writeStream.foreachBatch(lambda df, _id: merge_decoded(df, topic, out_path))
         .option("checkpointLocation", checkpoint or checkpoint_for(spark, JOB, f"decode_{topic}"))
-        .partitionBy("status")
-        .outputMode("append")
         .queryName(f"decode_{topic}")
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .start()
     )
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
 def decoded_schema(topic: str):
     schema = feed_schema(topic)
-    schema = schema.add("reason", "string").add("value", "string").add("status", "string")
+    for name in ("reason", "value", "status", "hour"):
+        schema = schema.add(name, "string")
     return schema
 
 
 def valid_feed_stream(spark: SparkSession, decoded_path: str, topic: str) -> DataFrame:
     """The typed feed of a decoded table, as a stream of committed files."""
     stream = spark.readStream.schema(decoded_schema(topic)).parquet(decoded_path)
-    return stream.where(F.col("status") == "valid").drop("status", "reason", "value")
+    return stream.where(F.col("status") == "valid").drop("status", "hour", "reason", "value")
 
 
 # --- stage 2: metrics -----------------------------------------------------------
@@ -224,7 +241,7 @@ def start_feed_job(
     files); each query keeps its own checkpoint under ``spark.checkpoint.dir``.
     """
     decoders = [
-        start_decode(spark, log_streams[t], t, f"{decoded_root}/{t}", lateness=lateness, trigger=trigger)
+        start_decode(spark, log_streams[t], t, f"{decoded_root}/{t}", trigger=trigger)
         for t in (COMMENTS, POSTS)
     ]
     return decoders + start_metric_queries(

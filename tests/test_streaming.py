@@ -33,7 +33,6 @@ def run_job(spark, inputs, work):
             file_log_stream(spark, inputs[topic], max_files_per_trigger=1),
             topic,
             os.path.join(work, "decoded", topic),
-            lateness=LATENESS,
             trigger=ONCE,
             checkpoint=os.path.join(work, "ckpt", f"decode_{topic}"),
         )
@@ -152,7 +151,7 @@ def test_comment_state_merge_is_idempotent(spark, data_dir, scratch_dir):
             part.coalesce(1).write.mode("append").parquet(inputs[t])
     q = start_decode(
         spark, file_log_stream(spark, inputs["comments"], max_files_per_trigger=1), "comments",
-        os.path.join(work, "decoded", "comments"), lateness=LATENESS, trigger=ONCE,
+        os.path.join(work, "decoded", "comments"), trigger=ONCE,
         checkpoint=os.path.join(work, "ckpt", "decode"),
     )
     q.awaitTermination()
@@ -170,3 +169,30 @@ def test_comment_state_merge_is_idempotent(spark, data_dir, scratch_dir):
     got = Counter(tuple(r) for r in read_state(spark, state).select(*cols).collect())
     want = Counter(tuple(r) for r in upsert_comment_state(spark, root).select(*cols).collect())
     assert got == want
+
+
+def test_decoded_tables_hold_each_message_once(spark, data_dir, scratch_dir):
+    from feedpulse.plans.ingest import ingest_comment_feed, quarantine_rejects
+    from feedpulse.streaming.pipeline import decoded_schema
+
+    root = os.path.join(data_dir, "odd")
+    src = os.path.join(scratch_dir, "in")
+    for part in time_chunks(spark, root, "comments"):
+        part.coalesce(1).write.mode("append").parquet(src)
+    out = os.path.join(scratch_dir, "decoded")
+    for run in ("a", "b"):  # the second run starts from scratch over the same log
+        start_decode(
+            spark, file_log_stream(spark, src, max_files_per_trigger=1), "comments", out,
+            trigger=ONCE, checkpoint=os.path.join(scratch_dir, f"ckpt-{run}"),
+        ).awaitTermination()
+    table = spark.read.schema(decoded_schema("comments")).parquet(out)
+    feed_cols = ingest_comment_feed(spark, root).columns
+    got = Counter(tuple(r) for r in table.where("status = 'valid'").select(*feed_cols).collect())
+    want = Counter(tuple(r) for r in ingest_comment_feed(spark, root).collect())
+    assert got == want
+    rej_cols = ["partition", "offset", "reason", "value"]
+    got = Counter(tuple(r) for r in table.where("status = 'rejected'").select(*rej_cols).collect())
+    want = Counter(
+        tuple(r) for r in quarantine_rejects(spark, root).where("topic = 'comments'").select(*rej_cols).collect()
+    )
+    assert got == want
