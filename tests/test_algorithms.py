@@ -155,3 +155,22 @@ def test_saved_model_scores_a_stream(spark, small, scratch_dir):
     q = scored.writeStream.format("memory").queryName("adult_scores").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("adult_scores").count() == spark.read.parquet(feed_dir).count()
+
+
+def test_arrival_lag_quantiles_rank_bound(spark, small):
+    from feedpulse.plans import log_health
+
+    lags = log_health._lags(spark, small).where(F.col("lag").isNotNull()).collect()
+    groups = {}
+    for r in lags:
+        groups.setdefault((r.topic, r.hour_start), []).append(r.lag)
+    got = log_health.arrival_lag_quantiles(spark, small).collect()
+    assert {(r.topic, r.hour_start) for r in got} == set(groups)
+    for r in got:
+        values = sorted(groups[(r.topic, r.hour_start)])
+        n = len(values)
+        assert r.messages == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-9]
+            assert ranks, "a percentile must be one of the lags"
+            assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
