@@ -82,7 +82,9 @@ def score(model: PipelineModel, messages: DataFrame) -> DataFrame:
 def nsfw_text_classifier(spark: SparkSession, root: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Adult-flag probability of every labelled message at or after ``cutoff``,
     from a model fitted on the messages before it."""
-    labelled = labelled_messages(spark, root)
+    # decoded and tokenized once: fitting and scoring make several passes, and a
+    # checkpoint in the shared folder also cuts the lineage back to the logs
+    labelled = labelled_messages(spark, root).checkpoint()
     at = F.lit(cutoff).cast("timestamp")
     model = fit_adult_model(labelled.where(F.col("ts") < at))
     return score(model, labelled.where(F.col("ts") >= at))
