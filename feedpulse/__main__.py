@@ -31,7 +31,8 @@ def available() -> dict:
             params = list(inspect.signature(fn).parameters.values())
             names = [p.name for p in params]
             rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[2:])
-            if names[:2] == ["spark", "root"] and rest_defaulted:
+            returns_frame = inspect.signature(fn).return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
+            if names[:2] == ["spark", "root"] and rest_defaulted and returns_frame:
                 found[fname] = fn
     return found
 
