@@ -19,8 +19,16 @@ from feedpulse.schemas import COMMENTS, FIELDS, POSTS, TOPICS
 from feedpulse.sources.tables import read_topic_log
 
 
+# Column order of the typed feeds: the text first, then the published attributes.
+FEED_COLUMNS = {
+    COMMENTS: ["body", "body_html", "subreddit_name_prefixed", "permalink", "link_permalink",
+               "link_author", "created_utc", "author", "over_18"],
+    POSTS: [n for n, _ in FIELDS[POSTS]],
+}
+
+
 def _feed(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    names = [n for n, _ in FIELDS[topic]]
+    names = FEED_COLUMNS[topic]
     feed = valid_messages(read_topic_log(spark, root, topic), topic, names)
     return feed.select("partition", "offset", "ts", *names)
 
@@ -122,10 +130,10 @@ def sliding_count_by_key(
 
 
 INGEST_COMMENT_FEED_SQL = f"""WITH {R.VALID_COMMENTS}
-SELECT * EXCLUDE (topic) FROM valid_comments"""
+SELECT "partition", "offset", ts, {', '.join(FEED_COLUMNS[COMMENTS])} FROM valid_comments"""
 
 INGEST_POST_FEED_SQL = f"""WITH {R.VALID_POSTS}
-SELECT * EXCLUDE (topic) FROM valid_posts"""
+SELECT "partition", "offset", ts, {', '.join(FEED_COLUMNS[POSTS])} FROM valid_posts"""
 
 QUARANTINE_REJECTS_SQL = f"""WITH {R.messages_cte(COMMENTS, 'comment_log')},
 {R.messages_cte(POSTS, 'post_log')},
