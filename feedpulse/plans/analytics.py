@@ -13,7 +13,8 @@ from pyspark.sql.window import Window
 
 from feedpulse.functions.classify import post_type
 from feedpulse.functions.text import tokens
-from feedpulse.operators.decode import activity, valid_messages
+from feedpulse.operators.coverage import sliding_distinct_counts
+from feedpulse.operators.decode import MESSAGE_KEY, activity, valid_messages
 from feedpulse.operators.sessions import sessions
 from feedpulse.operators.topk import top_k
 from feedpulse.operators.windows import add_us, duration_us, floor_time, windowed_agg
@@ -37,9 +38,13 @@ def _posts(spark, root, fields):
     return valid_messages(read_topic_log(spark, root, POSTS), POSTS, fields)
 
 
-def _both(spark, root, columns, with_text=False):
+def _both(spark, root, columns, with_text=False, distinct=True):
     return activity(
-        read_topic_log(spark, root, COMMENTS), read_topic_log(spark, root, POSTS), columns, with_text=with_text
+        read_topic_log(spark, root, COMMENTS),
+        read_topic_log(spark, root, POSTS),
+        columns,
+        with_text=with_text,
+        distinct=distinct,
     )
 
 
@@ -245,13 +250,16 @@ def user_session_windows(spark: SparkSession, root: str, gap: str = "10 minutes"
 def distinct_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct authors and valid messages per 30-minute window sliding every 10 seconds.
 
-    Built on the per-author window counts: one row per window and author, so
-    the distinct count is a plain count of non-null authors.
+    Each author's active panes are merged into runs and counted through a
+    difference array (see :mod:`feedpulse.operators.coverage`), so the work
+    grows with author-panes and windows, not with their product.
     """
-    per_author = feed_metrics.active_user(spark, root)
-    return per_author.groupBy("window_start", "window_end").agg(
-        F.count("username").alias("users"),
-        F.sum("activity_count").cast("bigint").alias("messages"),
+    feed = _both(spark, root, ["author"], distinct=False)
+    out = sliding_distinct_counts(
+        feed, "author", "ts", duration_us("30 minutes"), duration_us("10 seconds"), MESSAGE_KEY
+    )
+    return out.select(
+        "window_start", "window_end", F.col("keys").alias("users"), F.col("rows").alias("messages")
     )
 
 

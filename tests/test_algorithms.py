@@ -174,3 +174,38 @@ def test_arrival_lag_quantiles_rank_bound(spark, small):
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-9]
             assert ranks, "a percentile must be one of the lags"
             assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_sliding_distinct_counts_across_blocks(spark):
+    import random
+
+    from feedpulse.operators.coverage import sliding_distinct_counts
+
+    rng = random.Random(11)
+    slide, k = 10_000_000, 6
+    rows = []
+    for i in range(400):
+        t = rng.randrange(0, 3_000) * 1_000_000 + rng.choice([0, 999_999])
+        key = rng.choice(["a", "b", "c", None, "bot", "bot", "bot"])
+        rows.append((key, t, i))
+        if rng.random() < 0.1:
+            rows.append((key, t, i))  # a copy of the message
+    rows.append(("late", 9_000_000_000, 10_000))  # far after the rest
+    df = spark.createDataFrame(rows, "k string, us long, id long").select(
+        "k", F.timestamp_micros("us").alias("ts"), "id"
+    )
+    got = {
+        (r.window_start, r["keys"], r["rows"])
+        for r in sliding_distinct_counts(df, "k", "ts", k * slide, slide, ["id"], block=7)
+        .select(F.unix_micros("window_start").alias("window_start"), "keys", "rows")
+        .collect()
+    }
+    want = {}
+    for key, t, i in set(rows):
+        p = t // slide
+        for s in range(p - k + 1, p + 1):
+            keys, ids = want.setdefault(s * slide, (set(), set()))
+            ids.add(i)
+            if key is not None:
+                keys.add(key)
+    assert got == {(s, len(keys), len(ids)) for s, (keys, ids) in want.items()}
