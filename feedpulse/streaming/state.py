@@ -1,4 +1,4 @@
-"""Latest version of every comment or post, merged batch by batch.
+"""Per-key state kept from a stream, merged batch by batch (latest versions, sessions).
 
 Each micro-batch of decoded messages is merged into two Parquet tables, both
 partitioned by ``bucket``, a hash of the permalink:
@@ -18,7 +18,7 @@ number of buckets so that one bucket's history is a comfortable task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,23 +40,30 @@ def merge_versions(
     state_path: str,
     state_of: Callable[[DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
+    key: str = "permalink",
+    message: Sequence[str] = MESSAGE,
 ) -> None:
-    """Merge one batch of decoded messages (with ``permalink``) into history and state."""
+    """Merge one batch of decoded messages into history and state.
+
+    ``key`` groups the state (a permalink, an author); ``message`` identifies a
+    message, so that a message already in the history is not added again.
+    """
     spark = batch.sparkSession
+    message = list(message)
     rows = (
-        batch.where(F.col("permalink").isNotNull())
-        .dropDuplicates(MESSAGE)
-        .withColumn("bucket", bucket_of(F.col("permalink"), buckets))
+        batch.where(F.col(key).isNotNull())
+        .dropDuplicates(message)
+        .withColumn("bucket", bucket_of(F.col(key), buckets))
     )
     touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
     if not touched:
         return
     if path_exists(spark, history_path):
-        known = spark.read.parquet(history_path).where(F.col("bucket").isin(touched)).select("bucket", *MESSAGE)
-        rows = rows.join(known, ["bucket", *MESSAGE], "left_anti")
+        known = spark.read.parquet(history_path).where(F.col("bucket").isin(touched)).select("bucket", *message)
+        rows = rows.join(known, ["bucket", *message], "left_anti")
     rows.write.mode("append").partitionBy("bucket").parquet(history_path)
     history = spark.read.parquet(history_path).where(F.col("bucket").isin(touched))
-    state = state_of(history).withColumn("bucket", bucket_of(F.col("permalink"), buckets))
+    state = state_of(history).withColumn("bucket", bucket_of(F.col(key), buckets))
     (
         state.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -78,16 +85,56 @@ def start_state_merge(
     *,
     name: str,
     buckets: int = DEFAULT_BUCKETS,
+    key: str = "permalink",
+    message: Sequence[str] = MESSAGE,
     trigger: dict | None = None,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
     """Merge a stream of decoded messages into history and state tables."""
     return (
         feed_stream.writeStream.foreachBatch(
-            lambda df, _id: merge_versions(df, history_path, state_path, state_of, buckets)
+            lambda df, _id: merge_versions(df, history_path, state_path, state_of, buckets, key, message)
         )
         .option("checkpointLocation", checkpoint or checkpoint_for(spark, "state", name))
         .queryName(f"state_{name}")
         .trigger(**(trigger or {"processingTime": "1 minute"}))
         .start()
     )
+
+
+def start_session_merge(
+    spark: SparkSession,
+    comments: DataFrame,
+    posts: DataFrame,
+    history_path: str,
+    sessions_path: str,
+    gap_us: int = 600_000_000,
+    *,
+    buckets: int = DEFAULT_BUCKETS,
+    trigger: dict | None = None,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Keep the activity sessions of every author from the typed comment and post streams.
+
+    Each batch's messages join the author's history, and the sessions of the
+    touched author buckets are recomputed, so the table always equals the
+    sessions over everything read so far, including the still-open ones.
+    """
+    from feedpulse.operators.sessions import sessions
+
+    feed = comments.select(F.lit("comments").alias("topic"), "partition", "offset", "ts", "author").unionByName(
+        posts.select(F.lit("posts").alias("topic"), "partition", "offset", "ts", "author")
+    )
+    return start_state_merge(
+        spark,
+        feed,
+        history_path,
+        sessions_path,
+        lambda history: sessions(history, ["author"], "ts", gap_us),
+        name="sessions",
+        buckets=buckets,
+        key="author",
+        message=["topic", "partition", "offset"],
+        trigger=trigger,
+        checkpoint=checkpoint,
+    )

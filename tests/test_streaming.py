@@ -196,3 +196,35 @@ def test_decoded_tables_hold_each_message_once(spark, data_dir, scratch_dir):
         tuple(r) for r in quarantine_rejects(spark, root).where("topic = 'comments'").select(*rej_cols).collect()
     )
     assert got == want
+
+
+def test_streamed_sessions_equal_batch(spark, data_dir, scratch_dir):
+    from feedpulse.plans.analytics import user_session_windows
+    from feedpulse.streaming.pipeline import valid_feed_stream
+    from feedpulse.streaming.state import read_state, start_session_merge
+
+    root = os.path.join(data_dir, "sf0.001")
+    inputs = {t: os.path.join(scratch_dir, "in", t) for t in TOPICS}
+    chunks = {t: time_chunks(spark, root, t) for t in TOPICS}
+    work = os.path.join(scratch_dir, "job")
+
+    def run(parts):
+        for t in TOPICS:
+            for part in parts[t]:
+                part.coalesce(1).write.mode("append").parquet(inputs[t])
+            start_decode(
+                spark, file_log_stream(spark, inputs[t], max_files_per_trigger=1), t,
+                os.path.join(work, "decoded", t), trigger=ONCE, checkpoint=os.path.join(work, "ckpt", t),
+            ).awaitTermination()
+        feeds = [valid_feed_stream(spark, os.path.join(work, "decoded", t), t) for t in TOPICS]
+        start_session_merge(
+            spark, *feeds, os.path.join(work, "history"), os.path.join(work, "sessions"), buckets=4,
+            trigger=ONCE, checkpoint=os.path.join(work, "ckpt", "sessions"),
+        ).awaitTermination()
+
+    run({t: chunks[t][:2] for t in TOPICS})
+    run({t: chunks[t][2:] for t in TOPICS})
+    cols = ["author", "session_start", "session_end", "items"]
+    got = Counter(tuple(r) for r in read_state(spark, os.path.join(work, "sessions")).select(*cols).collect())
+    want = Counter(tuple(r) for r in user_session_windows(spark, root).select(*cols).collect())
+    assert got == want
