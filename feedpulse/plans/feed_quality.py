@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.operators.decode import valid_messages
+from feedpulse.operators.decode import activity, valid_messages
 from feedpulse.operators.windows import floor_time
 from feedpulse.plans import reference_sql as R
 from feedpulse.plans.log_health import log_rows
@@ -136,3 +136,89 @@ EDIT_HISTORY_SQL = f"""WITH {R.VALID_COMMENTS},
 {_edit_sql(COMMENTS, EDITED_FIELDS[COMMENTS])}
 UNION ALL
 {_edit_sql(POSTS, EDITED_FIELDS[POSTS])}"""
+
+
+def post_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """Per commented post: first and last comment, the span between them, and the
+    arrival hour with the most comments (earliest hour on ties).
+
+    Comments are counted per post and hour first (partial aggregation keeps a hot
+    thread spread out); each post then holds one row per hour with comments.
+    """
+    comments = valid_messages(read_topic_log(spark, root, COMMENTS), COMMENTS, ["link_permalink"]).where(
+        F.col("link_permalink").isNotNull()
+    )
+    hourly = comments.groupBy("link_permalink", floor_time(F.col("ts"), HOUR_US).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
+    peak_order = F.struct(F.col("n"), -F.unix_micros("hour"))
+    out = hourly.groupBy("link_permalink").agg(
+        F.sum("n").alias("comments"),
+        F.min("first").alias("first_comment_ts"),
+        F.max("last").alias("last_comment_ts"),
+        F.max_by(F.struct("hour", "n"), peak_order).alias("_peak"),
+    )
+    span = (F.unix_micros("last_comment_ts") - F.unix_micros("first_comment_ts")) / F.lit(1e6)
+    return out.select(
+        "link_permalink",
+        F.col("comments").cast("bigint").alias("comments"),
+        "first_comment_ts",
+        "last_comment_ts",
+        span.cast("double").alias("span_seconds"),
+        F.col("_peak.hour").alias("peak_hour"),
+        F.col("_peak.n").alias("peak_comments"),
+    )
+
+
+def community_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Per community and arrival hour: active authors, how many of them are new to the
+    community (their first message there falls in the hour) and how many return."""
+    feed = (
+        activity(read_topic_log(spark, root, COMMENTS), read_topic_log(spark, root, POSTS),
+                 ["author", "subreddit_name_prefixed"])
+        .where(F.col("author").isNotNull() & F.col("subreddit_name_prefixed").isNotNull())
+        .select(F.col("subreddit_name_prefixed").alias("subreddit"), "author",
+                floor_time(F.col("ts"), HOUR_US).alias("hour_start"))
+    )
+    active = feed.distinct()
+    firsts = feed.groupBy("subreddit", "author").agg(F.min("hour_start").alias("hour_start"))
+    counts = active.groupBy("subreddit", "hour_start").agg(F.count(F.lit(1)).alias("active_authors"))
+    new = firsts.groupBy("subreddit", "hour_start").agg(F.count(F.lit(1)).alias("new_authors"))
+    out = counts.join(new, ["subreddit", "hour_start"], "left")
+    return out.select(
+        "hour_start",
+        "subreddit",
+        "active_authors",
+        F.coalesce("new_authors", F.lit(0)).alias("new_authors"),
+        (F.col("active_authors") - F.coalesce("new_authors", F.lit(0))).alias("returning_authors"),
+    )
+
+
+POST_LIFETIME_SQL = f"""WITH {R.VALID_COMMENTS},
+hourly AS (
+  SELECT link_permalink, make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour, count(*) AS n,
+         min(ts) AS first, max(ts) AS last
+  FROM valid_comments WHERE link_permalink IS NOT NULL GROUP BY ALL
+),
+peaks AS (
+  SELECT link_permalink, hour AS peak_hour, n AS peak_comments FROM hourly
+  QUALIFY row_number() OVER (PARTITION BY link_permalink ORDER BY n DESC, hour) = 1
+)
+SELECT h.link_permalink, sum(n)::BIGINT AS comments, min(first) AS first_comment_ts, max(last) AS last_comment_ts,
+       (epoch_us(max(last)) - epoch_us(min(first))) / 1e6 AS span_seconds, any_value(peak_hour) AS peak_hour,
+       any_value(peak_comments) AS peak_comments
+FROM hourly h JOIN peaks p USING (link_permalink)
+GROUP BY h.link_permalink"""
+
+COMMUNITY_GROWTH_SQL = f"""WITH {R.VALID_BOTH},
+feed AS (
+  SELECT DISTINCT subreddit_name_prefixed AS subreddit, author,
+         make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour_start
+  FROM activity WHERE author IS NOT NULL AND subreddit_name_prefixed IS NOT NULL
+),
+firsts AS (SELECT subreddit, author, min(hour_start) AS hour_start FROM feed GROUP BY ALL),
+new AS (SELECT subreddit, hour_start, count(*) AS new_authors FROM firsts GROUP BY ALL),
+active AS (SELECT subreddit, hour_start, count(*) AS active_authors FROM feed GROUP BY ALL)
+SELECT hour_start, subreddit, active_authors, coalesce(new_authors, 0) AS new_authors,
+       active_authors - coalesce(new_authors, 0) AS returning_authors
+FROM active LEFT JOIN new USING (subreddit, hour_start)"""
