@@ -222,3 +222,36 @@ active AS (SELECT subreddit, hour_start, count(*) AS active_authors FROM feed GR
 SELECT hour_start, subreddit, active_authors, coalesce(new_authors, 0) AS new_authors,
        active_authors - coalesce(new_authors, 0) AS returning_authors
 FROM active LEFT JOIN new USING (subreddit, hour_start)"""
+
+
+def thread_reply_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Per commented post: comments in the first 10, 30 and 60 minutes after its first comment.
+
+    Comments join their thread's first-comment time on ``link_permalink``; a hot
+    thread's share of that join is split across tasks by adaptive execution's
+    skew-join handling, and the counts are partial aggregates.
+    """
+    comments = valid_messages(read_topic_log(spark, root, COMMENTS), COMMENTS, ["link_permalink"]).where(
+        F.col("link_permalink").isNotNull()
+    )
+    firsts = comments.groupBy("link_permalink").agg(F.min("ts").alias("first_comment_ts"))
+    since = (F.unix_micros("ts") - F.unix_micros("first_comment_ts")) / F.lit(60_000_000)
+    joined = comments.join(firsts, "link_permalink").select("link_permalink", "first_comment_ts", since.alias("_m"))
+
+    def within(minutes: int):
+        return F.count(F.when(F.col("_m") < minutes, True)).alias(f"first_{minutes}m")
+
+    return joined.groupBy("link_permalink", "first_comment_ts").agg(
+        within(10), within(30), within(60), F.count(F.lit(1)).alias("comments")
+    )
+
+
+THREAD_REPLY_VELOCITY_SQL = f"""WITH {R.VALID_COMMENTS},
+c AS (SELECT link_permalink, ts FROM valid_comments WHERE link_permalink IS NOT NULL),
+f AS (SELECT link_permalink, min(ts) AS first_comment_ts FROM c GROUP BY ALL)
+SELECT link_permalink, first_comment_ts,
+       count(*) FILTER (WHERE epoch_us(ts) - epoch_us(first_comment_ts) < 600000000) AS first_10m,
+       count(*) FILTER (WHERE epoch_us(ts) - epoch_us(first_comment_ts) < 1800000000) AS first_30m,
+       count(*) FILTER (WHERE epoch_us(ts) - epoch_us(first_comment_ts) < 3600000000) AS first_60m,
+       count(*) AS comments
+FROM c JOIN f USING (link_permalink) GROUP BY ALL"""

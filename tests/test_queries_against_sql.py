@@ -29,6 +29,7 @@ CASES = [
     (feed_quality.edit_history, feed_quality.EDIT_HISTORY_SQL),
     (feed_quality.post_lifetime, feed_quality.POST_LIFETIME_SQL),
     (feed_quality.community_growth, feed_quality.COMMUNITY_GROWTH_SQL),
+    (feed_quality.thread_reply_velocity, feed_quality.THREAD_REPLY_VELOCITY_SQL),
     (log_health.archive_topic_log, log_health.ARCHIVE_TOPIC_LOG_SQL),
     (log_health.offset_gap_report, log_health.OFFSET_GAP_REPORT_SQL),
     (log_health.consumer_lag, log_health.CONSUMER_LAG_SQL),
