@@ -16,9 +16,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -34,7 +33,6 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 CACHED_PIECES = 250_000
-ROWS_AT_ONCE = 256
 
 
 @lru_cache(maxsize=1)
@@ -89,7 +87,6 @@ class BytePairs:
         self.letters = dict(enumerate(byte_characters()))
         self.pieces: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
-        self.signs: dict[str, bytes] = {}
         byte_of = {letter: b for b, letter in enumerate(byte_characters())}
         size = self.tokenizer.get_vocab_size()
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
@@ -100,51 +97,45 @@ class BytePairs:
         self.packed = [i.to_bytes(4, "little") for i in range(size)]
         self.token_sizes = np.array([len(t) for t in self.token_bytes], np.int64)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _piece(self, piece: str) -> bytes | None:
-        """Ids of a piece after a blank; None if white space at its ends makes neighbours matter."""
-        word = piece.rstrip(punctuation)
-        if word.isalpha():  # one match of the pattern, perhaps one of signs behind it
-            if word != piece:
-                ids = self.pieces.get(word) or self._piece(word)
-                return ids + self._signs(piece[len(word) :])
-            letters = (" " + word).encode().decode("latin-1").translate(self.letters)
-            found = self.tokenizer.model.tokenize(letters)
-            return b"".join([self.packed[token.id] for token in found])
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            return None
-        return self._ids([" " + piece])[0]
-
-    def _signs(self, signs: str) -> bytes:
-        if signs not in self.signs:
-            if len(self.signs) > CACHED_PIECES:
-                self.signs.clear()
-            self.signs[signs] = self._ids([signs])[0]
-        return self.signs[signs]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Have all pieces at hand. Those unused since the cache last filled up are dropped."""
-        if len(self.pieces) > CACHED_PIECES:
+    def _whole(self, text: str) -> bytes:
+        """Ids of a text, each match of the split pattern by itself."""
+        return b"".join(
+            self.packed[token.id]
+            for match, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+            for token in self.tokenizer.model.tokenize(match)
+        )
+
+    def _new(self, piece: str) -> bytes | None:
+        """Ids of a piece behind a blank; None if white space at its ends makes neighbours matter."""
+        found = self.older.get(piece)
+        if found is None:
+            word = piece.rstrip(punctuation)
+            if word.isalpha():  # one match of the pattern, and one of the signs behind it
+                letters = (" " + word).encode().decode("latin-1").translate(self.letters)
+                found = b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(letters)])
+                if word != piece:
+                    found += self._whole(piece[len(word) :])
+            elif not piece or piece[0].isspace() or piece[-1].isspace():
+                return None
+            else:
+                found = self._whole(" " + piece)
+        if len(self.pieces) > CACHED_PIECES:  # those unused since the last time are forgotten
             self.pieces, self.older = {}, self.pieces
-        for piece in pieces - self.pieces.keys():
-            self.pieces[piece] = self.older[piece] if piece in self.older else self._piece(piece)
+        self.pieces[piece] = found
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         out = []
-        for low in range(0, len(texts), ROWS_AT_ONCE):
-            part = [text or "" for text in texts[low : low + ROWS_AT_ONCE]]
-            split = [text.split(" ") for text in part]
-            first = self._ids([pieces[0] for pieces in split])
-            rest = [pieces[1:] for pieces in split]
-            self._learn(set(chain.from_iterable(rest)))
-            for text, head, pieces in zip(part, first, rest):
-                ids = [head, *map(self.pieces.__getitem__, pieces)]
-                spaced = None in ids or text[: text.find(" ") + 1][-2:-1].isspace()
-                out.append(self._ids([text])[0] if spaced or text[:1] == " " else b"".join(ids))
+        for text in texts:
+            first, *pieces = (text or "").split(" ")
+            ids = list(map(self.pieces.get, pieces))
+            if None in ids:
+                ids = [self._new(p) if x is None else x for p, x in zip(pieces, ids)]
+            if None in ids or pieces and (not first or first[-1].isspace()):
+                out.append(self._whole(text))
+            else:
+                out.append(self._whole(first) + b"".join(ids))
         return out
 
     def decode(self, ids: bytes | None) -> bytes:
@@ -176,18 +167,23 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: bytes, text: str = "text", spans: bool = False
+    docs: DataFrame,
+    tokenizer: bytes,
+    text: str = "text",
+    spans: bool = False,
+    finish: Callable[[bytes], bytes] | None = None,
 ) -> DataFrame:
     """Replace ``text`` by ``token_ids`` (binary: little-endian unsigned 32-bit integers).
 
     With ``spans``, arrays ``char_start`` and ``char_end`` tell each token's characters.
+    ``finish`` may repack each text's ids before they leave the task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batch: pa.RecordBatch) -> Iterator[list]:
         pairs = load(shared.value)
         ids = pairs.encode(batch.column(text).to_pylist())
-        columns = [pa.array(ids, pa.binary())]
+        columns = [pa.array(map(finish, ids) if finish else ids, pa.binary())]
         if spans:
             found = [pairs.spans(x) for x in ids]
             columns += [pa.array([x[k] for x in found], pa.list_(pa.int32())) for k in (0, 1)]

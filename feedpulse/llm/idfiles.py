@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.bytepairs import encode_texts, read_tokenizer
-from feedpulse.llm.tables import map_rows, read_documents, shared_folder, stored
+from feedpulse.llm.tables import read_documents, shared_folder, stored
 
 LONGEST_CODE = 16
 STRETCH = 256
@@ -119,15 +119,10 @@ def write_id_files(docs: DataFrame, tokenizer: bytes, folder: str, end_id: int =
     spark = docs.sparkSession
     end = np.uint32(end_id).tobytes()
 
-    def narrow(batch: pa.RecordBatch) -> Iterator[list]:
-        ids = [
-            np.frombuffer(x + end, "<u4").astype("<u2").tobytes()
-            for x in batch.column("token_ids").to_pylist()
-        ]
-        yield [pa.array(ids, pa.binary())]
+    def narrow(ids: bytes) -> bytes:
+        return np.frombuffer(ids + end, "<u4").astype("<u2").tobytes()
 
-    encoded = encode_texts(docs.select("doc_id", "text"), tokenizer)
-    encoded = stored(map_rows(encoded, narrow, "token_ids binary", reads=["token_ids"]))
+    encoded = stored(encode_texts(docs.select("doc_id", "text"), tokenizer, finish=narrow))
     lengths = code_lengths(_id_counts(encoded, 1 << 16))
     shared = spark.sparkContext.broadcast(lengths)
 
