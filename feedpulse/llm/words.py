@@ -16,7 +16,6 @@ import pyarrow as pa
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
 PIECE = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_SHINGLE_SALT = 0x5851F42D4C957F2D
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -92,20 +91,33 @@ def hashed_words(texts: pa.Array, separators: bytes = BLANKS) -> tuple[np.ndarra
     return np.concatenate(found), np.searchsorted(np.concatenate(starts_at), rows)
 
 
-def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all runs of ``size`` words; of the whole sequence if it is shorter."""
-    if len(words) == 0:
-        return words
-    size = min(size, len(words))
-    count = len(words) - size + 1
-    total = np.full(count, size, np.uint64)
+def shingle_runs(
+    texts: pa.Array, size: int, separators: bytes = BLANKS
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words, and each row's bounds among them.
+
+    A row with fewer words has one run, the whole sequence.
+    """
+    words, rows = hashed_words(texts, separators)
+    counts = np.diff(rows)
+    runs = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
+    bounds = np.concatenate([[0], np.cumsum(runs)])
+    first = np.arange(bounds[-1]) + np.repeat(rows[:-1] - bounds[:-1], runs)
+    length = np.repeat(np.minimum(counts, size), runs)
+    factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+    total = length.astype(np.uint64)
+    padded = np.append(words, np.zeros(size, np.uint64))
+    short = length.min(initial=size) < size
     for at in range(size):
-        total += mix(words[at : at + count] + np.uint64((at + 1) * _SHINGLE_SALT % 2**64))
-    return mix(total)
+        word = padded[first + at] * factors[at]
+        total += np.where(at < length, word, np.uint64(0)) if short else word
+    return mix(total), bounds
 
 
 def shingle_sets(texts: pa.Array, size: int, separators: bytes = BLANKS):
     """Yield each row's sorted distinct shingle hashes (empty for a text without words)."""
-    words, rows = hashed_words(texts, separators)
-    for low, high in zip(rows[:-1], rows[1:]):
-        yield np.unique(shingle_hashes(words[low:high], size))
+    runs, bounds = shingle_runs(texts, size, separators)
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        found = runs[low:high]
+        found.sort()
+        yield found[np.append(True, found[1:] != found[:-1])] if len(found) else found
