@@ -81,28 +81,56 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def min_label_components(memberships: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Connected components of a bipartite ``item, group`` membership graph.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as ``src, dst``.
 
-    Items start labelled by themselves; each round a group takes the smallest
-    label of its items and each item the smallest label of its groups. No item
-    pairs are formed, so a large group costs one aggregate row, not its square.
-    Returns ``item, label`` with the smallest item of each component as label.
+    Each round points every node's larger neighbours, then its smaller ones, at the
+    smallest node it knows; paths shrink by a constant factor, so a chain of n nodes takes
+    about log n rounds. Runs until nothing changes. Returns ``node, label`` for all
+    endpoints, with the smallest node of the component as label. Loops and null ends are
+    allowed; null ends are left out.
     """
-    members = memberships.select("item", "group").distinct().checkpoint()
-    labels = members.select("item").distinct().select("item", F.col("item").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        group_labels = members.join(labels, "item").groupBy("group").agg(F.min("label").alias("_gl"))
-        new = (
-            members.join(group_labels, "group")
-            .groupBy("item")
-            .agg(F.min("_gl").alias("label"))
-            .join(labels.withColumnRenamed("label", "_old"), "item")
-            .select("item", F.least("label", "_old").alias("label"), "_old")
-            .checkpoint()
-        )
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.select("item", "label")
-        if changed == 0:
+    edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct().checkpoint()
+    links = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
+    ).distinct()
+    before = None
+    while True:
+        links = _to_smallest(links, larger=True)
+        links = _to_smallest(links, larger=False).checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels
+        before = state
+    labels = links.select(F.col("high").alias("node"), F.col("low").alias("label"))
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+
+
+def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """Link each node's larger (or smaller) neighbours to the smallest of them and itself."""
+    pairs = links.select(F.col("high").alias("node"), F.col("low").alias("other"))
+    if larger:
+        pairs = pairs.union(links.select("low", "high"))
+    smallest = pairs.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+    found = pairs.join(smallest, "node")
+    if larger:
+        found = found.where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+    else:
+        found = found.select(F.col("other").alias("high"), F.col("least").alias("low")).union(
+            smallest.select("node", "least")
+        )
+    return found.where("high <> low").distinct()
+
+
+def min_label_components(memberships: DataFrame) -> DataFrame:
+    """Connected components of a bipartite ``item, group`` membership graph.
+
+    Each item is linked with the smallest item of its groups, never with every other, so a
+    large group costs one row for each member. Returns ``item, label`` with the smallest
+    item of each component as label.
+    """
+    members = memberships.select("item", "group").distinct()
+    smallest = members.groupBy("group").agg(F.min("item").alias("first"))
+    edges = members.join(smallest, "group").select(F.col("item").alias("src"), F.col("first").alias("dst"))
+    return connected_components(edges).select(F.col("node").alias("item"), "label")
