@@ -59,12 +59,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hashed_words(texts: pa.Array, separators: bytes = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each row where its words begin and end."""
+    found, rows, _, _ = located_words(texts, separators)
+    return found, rows
+
+
+def located_words(texts: pa.Array, separators: bytes = BLANKS) -> tuple[np.ndarray, ...]:
+    """As ``hashed_words``, with the first and last-plus-one byte of each word in the column."""
     data, rows = text_bytes(texts)
     solid_byte = np.ones(256, bool)
     solid_byte[list(separators)] = False
     edge = np.zeros(len(data) + 1, bool)
     edge[rows] = True
-    found, starts_at, low = [], [], 0
+    found, starts_at, ends_at, low = [], [], [], 0
     while low < len(data):
         high = min(low + PIECE, len(data))
         while high < len(data) and not edge[high] and solid_byte[data[high - 1]]:
@@ -85,10 +91,13 @@ def hashed_words(texts: pa.Array, separators: bytes = BLANKS) -> tuple[np.ndarra
         np.cumsum(_byte_values()[piece] * power[: len(piece)], out=sums[1:])
         found.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
         starts_at.append(starts + low)
+        ends_at.append(ends + low)
         low = high
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64)
-    return np.concatenate(found), np.searchsorted(np.concatenate(starts_at), rows)
+        none = np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(rows), np.int64), none, none
+    starts = np.concatenate(starts_at)
+    return np.concatenate(found), np.searchsorted(starts, rows), starts, np.concatenate(ends_at)
 
 
 def shingle_runs(
