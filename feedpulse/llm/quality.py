@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.language import held_out
-from feedpulse.llm.tables import map_rows, read_documents
+from feedpulse.llm.tables import map_rows, read_documents, smallest_hashed
 from feedpulse.llm.words import BLANKS, hashed_words, mix
 
 #: Largest number of labelled texts that the fit gathers.
@@ -70,12 +70,8 @@ def learn_weights(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndar
 
 def train_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> np.ndarray:
     """Fit on ``doc_id, text, label`` rows; rows without a label don't count."""
-    rows = (
-        labelled.where(F.col(label).isNotNull())
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRAINING_TEXTS)
-        .select(text, F.col(label).cast("int").alias("label"))
-    )
+    known = labelled.where(F.col(label).isNotNull())
+    rows = smallest_hashed(known, TRAINING_TEXTS).select(text, F.col(label).cast("int").alias("label"))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -45,6 +46,15 @@ def map_rows(
     return rows.mapInArrow(run, StructType(kept + new.fields))
 
 
+def smallest_hashed(docs: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows with the smallest hashed ``doc_id``: a sample that stays the same.
+
+    Numbers are chosen first, so no text is sorted.
+    """
+    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi").limit(count)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A new path below ``spark.checkpoint.dir``, which driver and executors share.
 
