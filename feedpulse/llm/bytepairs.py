@@ -32,7 +32,7 @@ from feedpulse.llm.tables import map_rows, read_documents
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-CACHED_PIECES = 250_000
+CACHED_PIECES = 150_000
 
 
 @lru_cache(maxsize=1)

@@ -32,11 +32,11 @@ NOT_LETTERS = bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80), 0xC2,
 CODES = 1 << 16
 SWITCH = 12.0
 UNUSED = -1e4
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of rows of about 12 MB, at least one row each."""
+    """Runs of rows of about 8 MB, at least one row each."""
     _, rows = text_bytes(texts)
     low = 0
     while low < len(texts):
@@ -45,8 +45,8 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
         low = high
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Trigram codes of all bytes, word starts and ends, and each row's first word."""
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Trigram codes of all bytes, word starts and ends, each row's first word, and the bytes."""
     data, rows = text_bytes(pc.utf8_lower(texts))
     letter = np.ones(256, bool)
     letter[list(NOT_LETTERS)] = False
@@ -60,12 +60,13 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     back = np.where(solid, data, 0).astype(np.uint32)
     codes = back * np.uint32(0x9E3779B1)
-    before = back.copy()
-    before[starts] = 0  # the letter before a word is its edge
+    # letters before a word's first count as none
     codes[1:] += np.where(first[1:], 0, back[:-1]) * np.uint32(0x85EBCA77)
     codes[2:] += np.where(first[2:] | first[1:-1], 0, back[:-2]) * np.uint32(0xC2B2AE3D)
     codes ^= codes >> np.uint32(15)
-    return ((codes * np.uint32(0x2C1B3C6D)) >> np.uint32(16)).astype(np.int64), starts, ends, np.searchsorted(starts, rows), data
+    codes *= np.uint32(0x2C1B3C6D)
+    codes >>= np.uint32(16)
+    return codes.astype(np.uint16), starts, ends, np.searchsorted(starts, rows), data
 
 
 def _scripts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -83,7 +84,7 @@ class Languages:
         self.names = sorted(counts)
         totals = np.array([counts[name] for name in self.names], float).reshape(len(self.names), CODES)
         logs = np.log((totals + 0.5) / (totals.sum(axis=1, keepdims=True) + 0.5 * CODES))
-        self.scores = np.ascontiguousarray((logs - logs.max(axis=0)).T, np.float32)
+        self.scores = (logs - logs.max(axis=0)).astype(np.float32)
         used = np.array([scripts[name] for name in self.names], float).reshape(len(self.names), -1)
         shares = used / np.maximum(used.sum(axis=1, keepdims=True), 1)
         ruled_out = shares < 1e-3
@@ -96,7 +97,7 @@ class Languages:
         if not len(starts):
             return starts, starts, ends, rows
         bounds = np.stack([starts, np.minimum(ends, len(codes) - 1)], axis=1).reshape(-1)
-        words = np.add.reduceat(self.scores[codes], bounds, axis=0)[::2]
+        words = np.stack([np.add.reduceat(scores[codes], bounds)[::2] for scores in self.scores], axis=1)
         words += self.script_scores[_scripts(data, starts)]
         return self._best_path(words, rows), starts, ends, rows
 
@@ -157,11 +158,10 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
                 total = totals.setdefault(name, np.zeros(CODES + len(SCRIPTS), np.int64))
                 for part in _slices(batch.column(0).filter(pc.equal(labels, name))):
                     codes, starts, ends, _, data = _trigrams(part)
-                    inside = np.repeat(ends - starts, 1).sum()
                     mask = np.zeros(len(codes) + 1, np.int8)
                     mask[starts] += 1
                     mask[ends] -= 1
-                    seen = codes[np.cumsum(mask[:-1]) > 0] if inside else codes[:0]
+                    seen = codes[np.cumsum(mask[:-1], dtype=np.int8) > 0]
                     total[:CODES] += np.bincount(seen, minlength=CODES)
                     total[CODES:] += np.bincount(_scripts(data, starts), minlength=len(SCRIPTS))
         for name, total in totals.items():
