@@ -32,15 +32,17 @@ NOT_LETTERS = bytes([*range(0x41), *range(0x5B, 0x61), *range(0x7B, 0x80), 0xC2,
 CODES = 1 << 16
 SWITCH = 12.0
 UNUSED = -1e4
+#: Bytes of text whose trigrams are held at once, and whose paths are found side by side.
+SCORED_BYTES = 2 << 20
 SLICE_BYTES = 8 << 20
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of rows of about 8 MB, at least one row each."""
+def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Runs of rows of about ``size`` bytes, at least one row each."""
     _, rows = text_bytes(texts)
     low = 0
     while low < len(texts):
-        high = max(low + 1, int(np.searchsorted(rows, rows[low] + SLICE_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(rows, rows[low] + size, "right")) - 1)
         yield texts[low:high]
         low = high
 
@@ -93,13 +95,24 @@ class Languages:
 
     def label(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Label of each word, word starts and ends (bytes of the lower-cased rows), first words."""
+        found = [(np.zeros((0, len(self.names)), np.float32), *[np.zeros(0, np.int64)] * 3)]
+        words = data = 0
+        for part in _slices(texts, SCORED_BYTES):
+            scores, starts, ends, rows, size = self._word_scores(part)
+            found.append((scores, starts + data, ends + data, rows[:-1] + words))
+            words, data = words + len(starts), data + size
+        scores, starts, ends, rows = (np.concatenate(x) for x in zip(*found))
+        rows = np.append(rows, words)
+        return self._best_path(scores, rows) if words else starts, starts, ends, rows
+
+    def _word_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
         codes, starts, ends, rows, data = _trigrams(texts)
         if not len(starts):
-            return starts, starts, ends, rows
+            return np.zeros((0, len(self.names)), np.float32), starts, ends, rows, len(data)
         bounds = np.stack([starts, np.minimum(ends, len(codes) - 1)], axis=1).reshape(-1)
         words = np.stack([np.add.reduceat(scores[codes], bounds)[::2] for scores in self.scores], axis=1)
         words += self.script_scores[_scripts(data, starts)]
-        return self._best_path(words, rows), starts, ends, rows
+        return words, starts, ends, rows, len(data)
 
     def _best_path(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The best label sequence of every row, all rows side by side, longest first."""
@@ -131,7 +144,7 @@ class Languages:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score of each text."""
         names, scores = [], []
-        for part in _slices(texts):
+        for part in _slices(texts, SLICE_BYTES):
             has_letter = pc.match_substring_regex(part.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
             if not self.names:
                 names += ["und"] * len(part)
@@ -156,7 +169,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
             labels = batch.column(1)
             for name in pc.unique(labels).to_pylist():
                 total = totals.setdefault(name, np.zeros(CODES + len(SCRIPTS), np.int64))
-                for part in _slices(batch.column(0).filter(pc.equal(labels, name))):
+                for part in _slices(batch.column(0).filter(pc.equal(labels, name)), SCORED_BYTES):
                     codes, starts, ends, _, data = _trigrams(part)
                     mask = np.zeros(len(codes) + 1, np.int8)
                     mask[starts] += 1

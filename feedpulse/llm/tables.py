@@ -42,6 +42,7 @@ def map_rows(
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(name) for name in names] + columns, names + new.names
                 )
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, StructType(kept + new.fields))
 
