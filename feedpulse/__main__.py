@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
+    parser.add_argument("--checkpoints", help="shared folder for intermediate results")
     args = parser.parse_args(argv)
     queries = available()
     if args.query == "list":
@@ -53,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a query name from 'list' and a folder of tables")
     spark = SparkSession.builder.appName(f"feedpulse-{args.query}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if args.checkpoints or spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(args.checkpoints or spark.conf.get("spark.checkpoint.dir"))
     df = queries[args.query](spark, args.tables)
     if args.out:
         df.write.mode("overwrite").format(args.format).save(args.out)

@@ -47,8 +47,12 @@ def parse_object(value: Column | str, keys: Iterable[str]) -> Column:
 def is_single_object(value: Column | str, parsed: Column) -> Column:
     """True when ``value`` is exactly one JSON object (given its ``parse_object``)."""
     value = _col(value)
+    # "{...}]{}" passes as an array's only element; as a field's value it does not parse
+    as_field = F.try_parse_json(F.concat(F.lit('{"m":'), value, F.lit("}")))
+    whole = ~F.rlike(value, F.lit(r"\}\s*\]")) | as_field.isNotNull()
     return F.coalesce(
         (F.size(parsed) == 1)
+        & whole
         & F.get(parsed, 0).isNotNull()
         & F.endswith(F.rtrim(value, F.lit(JSON_WHITESPACE)), F.lit("}")),
         F.lit(False),

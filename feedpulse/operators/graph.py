@@ -24,7 +24,7 @@ def pagerank(
 
     Nodes are all endpoints. A node without out-edges spreads its rank evenly
     over all nodes. Ranks are positive and sum to 1. Iterates until the L1
-    change is below ``tol`` (or ``max_iter``); returns ``node, rank``.
+    change is below ``tol``, and fails after ``max_iter`` rounds; returns ``node, rank``.
     """
     spark = edges.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -77,8 +77,8 @@ def pagerank(
         ).collect()[0]
         ranks = new.select("node", "_out", "rank")
         if delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

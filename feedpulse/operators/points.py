@@ -209,7 +209,8 @@ def metric_lines(metric: str, rows: DataFrame, precision: str = "ns", time_col:
     tags, field = METRIC_POINTS[metric]
     divisor = PRECISION_DIVISORS[precision]
     us = F.unix_micros(time_col)
-    stamp = (us * F.lit(1000) - F.pmod(us * F.lit(1000), F.lit(divisor))) / F.lit(divisor)
+    ns = us * F.lit(1000)
+    stamp = F.call_function("div", ns - F.pmod(ns, F.lit(divisor)), F.lit(divisor))
     parts = [F.lit(metric.replace(",", "\\,").replace(" ", "\\ "))]
     for key in sorted(tags):
         v = F.col(tags[key]).cast("string")

@@ -9,9 +9,10 @@ and maxima combine this way.
 
 Partitioning. The pane aggregate is a hash aggregate with a map-side partial
 step, so a hot key is pre-combined before any shuffle and is spread over tasks by
-``(key, pane)``. The pane rows are then hash-partitioned by key alone: each key
+``(key, pane)``. The pane rows are then hash-partitioned by key and time block: each key
 holds at most one row per pane, a number bounded by the time span and not by
-data volume. Expanding panes into windows and merging them then needs no further
+data volume; long time spans are cut into blocks, so no task holds a key's whole
+history. Expanding panes into windows and merging them then needs no further
 exchange, because a key-partitioned input already satisfies the grouping by
 ``(key, window)``; the largest shuffle of the direct form (rows x windows) is gone.
 
@@ -27,6 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Length of a time block, in window lengths: one pane in so many lies in two blocks.
+BLOCK_LENGTHS = 8
+
 _UNITS_US = {
     "microsecond": 1,
     "millisecond": 1_000,
@@ -89,6 +93,8 @@ def windowed_agg(
     min_cols = dict(min_cols or {})
     keys = list(keys)
     if length_us % slide_us:
+        if message_keys:
+            df = df.select(*keys, *min_cols.values(), time_col, *message_keys).distinct()
         return direct_windows(
             df, time_col, keys, length, slide, count_name=count_name,
             weight_col=weight_col, min_cols=min_cols,
@@ -123,15 +129,23 @@ def windowed_agg(
             # An explicit partition count: the stage below multiplies rows by n, so
             # it must not be sized (and coalesced) by its small pane input.
             parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            panes = panes.repartition(max(parts, 1), *keys)
+            # A pane goes to each time block in which one of its windows starts, so a
+            # busy key is split by time and every window still meets in one task.
+            pane_us = F.unix_micros("_pane")
+            block_us = BLOCK_LENGTHS * length_us
+            first, last = (F.floor(us / block_us) for us in (pane_us - F.lit((n - 1) * slide_us), pane_us))
+            panes = panes.withColumn("_block", F.explode(F.sequence(first, last)))
+            panes = panes.repartition(max(parts, 1), *keys, "_block")
+        else:
+            panes, block_us = panes.withColumn("_block", F.lit(0)), None
         pane_us = F.unix_micros("_pane")
         starts = F.sequence(pane_us - F.lit((n - 1) * slide_us), pane_us, F.lit(slide_us))
-        spread = panes.select(*keys, "_n", *min_cols, F.explode(starts).alias("_start"))
+        spread = panes.select(*keys, "_block", "_n", *min_cols, F.explode(starts).alias("_start"))
+        if block_us:
+            spread = spread.where(F.floor(F.col("_start") / block_us) == F.col("_block"))
         spread = spread.withColumn("window_start", F.timestamp_micros("_start"))
-        # the carried minimum as the least of a (tiny) set: an object-hash
-        # aggregate, where min over strings would sort the expanded rows
-        windows = spread.groupBy(*keys, "window_start").agg(
-            F.sum("_n").alias("_n"), *[F.array_min(F.collect_set(c)).alias(c) for c in min_cols]
+        windows = spread.groupBy(*keys, "_block", "window_start").agg(
+            F.sum("_n").alias("_n"), *[F.min(c).alias(c) for c in min_cols]
         )
     return windows.select(
         "window_start",

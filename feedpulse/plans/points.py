@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators import metrics
@@ -23,6 +23,10 @@ POST_COLUMNS = [
 ]
 
 
+#: Nanoseconds since 1970 fit a long up to here, the longest window's end included.
+LAST_POINT_SECOND = 9_223_370_000
+
+
 def metric_feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Valid comments and posts with every column the six metrics read."""
     comments = valid_messages(read_topic_log(spark, root, COMMENTS), COMMENTS, COMMENT_COLUMNS)
@@ -45,12 +49,25 @@ def all_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
 def created_time(feed: DataFrame) -> DataFrame:
     """Messages timed by ``created_utc`` rounded down to whole seconds.
 
-    Messages without a numeric creation time are left out; so are values beyond
-    the range of a timestamp, which no real item can have.
+    Messages without a creation time, or with one whose windows no point time can hold,
+    are left out here and listed by :func:`unplaced_messages`.
     """
     seconds = F.floor(F.col("created_utc"))
-    in_range = F.col("created_utc").between(-6.2e10, 2.5e11)
-    return feed.where(in_range).withColumn("ts", F.timestamp_seconds(seconds))
+    return feed.where(_has_point_time()).withColumn("ts", F.timestamp_seconds(seconds))
+
+
+def _has_point_time() -> Column:
+    return F.coalesce(F.col("created_utc").between(-LAST_POINT_SECOND, LAST_POINT_SECOND), F.lit(False))
+
+
+def unplaced_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Valid messages that a backfill by creation time cannot place: ``topic, created_utc, n``."""
+    feeds = zip(("comments", "posts"), metric_feeds(spark, root))
+    parts = [
+        feed.where(~_has_point_time()).groupBy(F.lit(topic).alias("topic"), "created_utc").agg(F.count("*").alias("n"))
+        for topic, feed in feeds
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def backfill_metrics_event_time(spark: SparkSession, root: str) -> DataFrame:
@@ -172,15 +189,15 @@ ALL_METRICS_STREAM_SQL = f"""{_ALL_SOURCES}
 _EVENT_TIME = f"""{R.VALID_BOTH},
 ev_comments AS (
   SELECT * REPLACE (make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000) AS ts)
-  FROM valid_comments WHERE created_utc BETWEEN -6.2e10 AND 2.5e11
+  FROM valid_comments WHERE created_utc BETWEEN -9223370000 AND 9223370000
 ),
 ev_posts AS (
   SELECT * REPLACE (make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000) AS ts)
-  FROM valid_posts WHERE created_utc BETWEEN -6.2e10 AND 2.5e11
+  FROM valid_posts WHERE created_utc BETWEEN -9223370000 AND 9223370000
 ),
 ev_activity AS (
   SELECT * REPLACE (make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000) AS ts)
-  FROM activity WHERE created_utc BETWEEN -6.2e10 AND 2.5e11
+  FROM activity WHERE created_utc BETWEEN -9223370000 AND 9223370000
 )"""
 
 BACKFILL_METRICS_EVENT_TIME_SQL = f"""WITH {_EVENT_TIME}

@@ -24,20 +24,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A topic log: ``value, topic, partition, offset, timestamp``.
-
-    Decoding JSON is the most CPU-heavy step of every query, and a scan yields
-    one task per file split or row group. When that gives fewer tasks than the
-    cluster has cores (a small, freshly compacted log), the rows are spread
-    round-robin first; a large log already has many more splits than cores and
-    is read as is, without a shuffle.
+def read_log(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
+    """A topic log: ``value, topic, partition, offset, timestamp``, read as it is stored.
+
+    ``spread`` deals the rows round-robin over so many partitions first. That ships every
+    message, and helps only where a log of few row groups meets many idle cores.
     """
     log = spark.read.schema(LOG_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        log = log.repartition(cores)
-    return log
+    return log.repartition(spread) if spread else log
 
 
 def read_topic_log(spark: SparkSession, root: str, topic: str) -> DataFrame:

@@ -21,6 +21,12 @@ def checkpoint_for(spark: SparkSession, job: str, name: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{name}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` where it is missing, so that a stream can watch it before the first file."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
     jvm = spark.sparkContext._jvm

@@ -29,11 +29,12 @@ from feedpulse.operators.decode import decode_messages, post_text
 from feedpulse.operators.points import metric_point_rows
 from feedpulse.operators.windows import duration_us, floor_time
 from feedpulse.schemas import COMMENTS, FIELDS, POSTS, feed_schema
-from feedpulse.streaming.checkpoints import checkpoint_for, path_exists
+from feedpulse.streaming.checkpoints import checkpoint_for, make_folder, path_exists
 
 HOUR_US = 3_600_000_000
 
 DEFAULT_LATENESS = "10 minutes"
+DEFAULT_TRIGGER = "10 seconds"
 JOB = "feed_metrics"
 
 
@@ -64,7 +65,14 @@ def merge_decoded(batch: DataFrame, topic: str, out_path: str) -> None:
     and no message is dropped for arriving late.
     """
     spark = batch.sparkSession
-    rows = decoded_rows(batch, topic).distinct()
+    rows = decoded_rows(batch, topic).distinct().persist()
+    try:
+        _append_new(spark, rows, topic, out_path)
+    finally:
+        rows.unpersist()
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, topic: str, out_path: str) -> None:
     if path_exists(spark, out_path):
         hours = [r.hour for r in rows.select("hour").distinct().collect()]
         if not hours:
@@ -93,7 +101,7 @@ def start_decode(
         log_stream.writeStream.foreachBatch(lambda df, _id: merge_decoded(df, topic, out_path))
         .option("checkpointLocation", checkpoint or checkpoint_for(spark, JOB, f"decode_{topic}"))
         .queryName(f"decode_{topic}")
-        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .trigger(**(trigger or {"processingTime": DEFAULT_TRIGGER}))
         .start()
     )
 
@@ -107,6 +115,7 @@ def decoded_schema(topic: str):
 
 def valid_feed_stream(spark: SparkSession, decoded_path: str, topic: str) -> DataFrame:
     """The typed feed of a decoded table, as a stream of committed files."""
+    make_folder(spark, decoded_path)
     stream = spark.readStream.schema(decoded_schema(topic)).parquet(decoded_path)
     return stream.where(F.col("status") == "valid").drop("status", "hour", "reason", "value")
 
@@ -219,13 +228,27 @@ def start_metric_queries(
             .foreachBatch(sink)
             .option("checkpointLocation", ckpt)
             .queryName(f"metric_{name}")
-            .trigger(**(trigger or {"processingTime": "1 second"}))
+            .trigger(**(trigger or {"processingTime": DEFAULT_TRIGGER}))
             .start()
         )
         queries.append(q)
     return queries
 
 
+def late_rows(queries: list[StreamingQuery]) -> dict[str, int]:
+    """Window rows that came after the watermark and were left out, by query name.
+
+    A backfill over the stored logs counts them; progress reports reach back as far as
+    ``spark.sql.streaming.numRecentProgressUpdates``.
+    """
+    return {
+        q.name: sum(
+            state["numRowsDroppedByWatermark"] for report in q.recentProgress for state in report["stateOperators"]
+        )
+        for q in queries
+    }
+
+
 def start_feed_job(
     spark: SparkSession,
     log_streams: dict[str, DataFrame],

@@ -14,6 +14,7 @@ and time, so the store ends with one value per point.
 
 from __future__ import annotations
 
+import base64
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable
@@ -61,9 +62,19 @@ def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def http_transport(timeout: float = 30.0) -> Transport:
+def write_request(url: str, body: bytes, login: tuple[str, str] | None = None) -> urllib.request.Request:
+    """The request of one write; a login goes into its header, never into the URL."""
+    request = urllib.request.Request(url, data=body, method="POST")
+    if login:
+        request.add_header("Authorization", "Basic " + base64.b64encode(":".join(login).encode()).decode())
+    return request
+
+
+def http_transport(timeout: float = 30.0, login: tuple[str, str] | None = None) -> Transport:
+    """Posts to the database, as user and password if ``login`` names them."""
+
     def send(url: str, body: bytes) -> None:
-        req = urllib.request.Request(url, data=body, method="POST")
+        req = write_request(url, body, login)
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             if resp.status >= 300:
                 raise OSError(f"write to {url} failed with HTTP {resp.status}")
@@ -83,10 +94,11 @@ class HttpLineSink:
         retention_policy: str | None = None,
         chunk_lines: int = 5000,
         transport: Transport | None = None,
+        login: tuple[str, str] | None = None,
     ):
         self.precision = precision
         self.chunk_lines = chunk_lines
-        self.transport = transport or http_transport()
+        self.transport = transport or http_transport(login=login)
         params = {"db": database, "precision": precision}
         if consistency:
             params["consistency"] = consistency

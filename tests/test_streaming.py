@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from feedpulse.plans import points
 from feedpulse.schemas import TOPICS
 from feedpulse.sources.tables import read_topic_log
-from feedpulse.streaming.pipeline import start_decode, start_metric_queries
-from feedpulse.streaming.sinks import HttpLineSink, LineFileSink, read_line_files
+from feedpulse.streaming.pipeline import late_rows, start_decode, start_feed_job, start_metric_queries
+from feedpulse.streaming.sinks import HttpLineSink, LineFileSink, read_line_files, write_request
 from feedpulse.streaming.sources import file_log_stream
 
 ONCE = {"availableNow": True}
@@ -228,3 +228,25 @@ def test_streamed_sessions_equal_batch(spark, data_dir, scratch_dir):
     got = Counter(tuple(r) for r in read_state(spark, os.path.join(work, "sessions")).select(*cols).collect())
     want = Counter(tuple(r) for r in user_session_windows(spark, root).select(*cols).collect())
     assert got == want
+
+
+def test_whole_job_starts_on_empty_folders(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    logs = {t: file_log_stream(spark, os.path.join(root, table)) for t, table in
+            (("comments", "comment_log*"), ("posts", "post_log*"))}
+    points_of = LineFileSink(os.path.join(scratch_dir, "points"))
+    decoded = os.path.join(scratch_dir, "decoded")
+    for _ in range(2):  # the second start picks up what the first decoded
+        queries = start_feed_job(spark, logs, decoded, points_of.write, lateness=LATENESS, trigger=ONCE)
+        for query in queries:
+            query.awaitTermination()
+    assert set(late_rows(queries[2:]).values()) == {0}
+    lines = {row.line for row in read_line_files(spark, points_of.path).collect()}
+    assert lines == {row.line for row in points.sink_timeseries(spark, root).collect()}
+
+
+def test_login_goes_into_the_header_only():
+    # A made-up login for the test.
+    request = write_request("http://tsdb.invalid/write?db=x", b"line", ("reader", "made-up"))
+    assert request.get_header("Authorization") == "Basic cmVhZGVyOm1hZGUtdXA="
+    assert "made-up" not in request.full_url
