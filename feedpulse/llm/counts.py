@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedpulse.llm.tables import slices
+
 BLOCK = 1 << 14
 
 
@@ -24,7 +26,7 @@ def hashed_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.uint32)
-        for batch in batches:
+        for batch in slices(batches):
             found = tokens(batch.column(0)) & np.uint64(size - 1)
             for low in range(0, len(found), size):
                 total += np.bincount(found[low : low + size].astype(np.int64), minlength=size).astype(np.uint32)

@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.counts import hashed_counts
-from feedpulse.llm.tables import read_documents, stored
+from feedpulse.llm.tables import read_documents, slices, stored
 from feedpulse.llm.words import hashed_words, mix, shingle_runs
 
 WORDS = 5
 PERCENT = 80
 RARITY_BITS = 22
 FILTER_BITS = 22
-ROWS_AT_ONCE = 1000
 
 
 def _line_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -58,17 +57,11 @@ def _distinct_by_rarity(runs, sizes, counts) -> tuple[np.ndarray, np.ndarray, np
     return line, np.arange(len(keys)) - first[line], (keys & np.uint64((1 << 44) - 1)).astype(np.int64)
 
 
-def _each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for low in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch.slice(low, ROWS_AT_ONCE)
-
-
 def _described(docs: DataFrame, rarity) -> DataFrame:
     """``doc_id, line, size, digest, prefix`` of each line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _each_slice(batches):
+        for batch in slices(batches):
             row, number, runs, sizes = _line_runs(batch.column("text"))
             if not len(row):
                 continue
@@ -97,7 +90,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, rarity) -> DataFrame:
     marks = docs.sparkSession.sparkContext.broadcast(hashed_counts(wanted, "at", hashed, FILTER_BITS) > 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _each_slice(batches):
+        for batch in slices(batches):
             row, number, runs, sizes = _line_runs(batch.column("text"))
             doc = batch.column("doc_id").take(pa.array(row))
             at = key(doc.fill_null(-1).to_numpy(), number) & np.uint64(len(marks.value) - 1)

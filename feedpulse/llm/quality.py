@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.language import held_out
-from feedpulse.llm.tables import map_rows, read_documents, smallest_hashed
+from feedpulse.llm.tables import map_rows, read_documents, slices, smallest_hashed
 from feedpulse.llm.words import BLANKS, hashed_words, mix
 
 #: Largest number of labelled texts that the fit gathers.
@@ -101,10 +101,13 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text: str = "text") -> D
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batch: pa.RecordBatch) -> Iterator[list]:
-        total = np.full(len(batch), shared.value[-1], float)
-        for ids, row, share in _features(batch.column(text)):
-            total += np.bincount(row, shared.value[ids] * share, len(batch))
-        yield [pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))]
+        scores = [np.zeros(0)]
+        for part in slices([batch]):
+            total = np.full(len(part), shared.value[-1], float)
+            for ids, row, share in _features(part.column(text)):
+                total += np.bincount(row, shared.value[ids] * share, len(part))
+            scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        yield [pa.array(np.concatenate(scores))]
 
     return map_rows(docs, score, "score double", reads=[text])
 

@@ -17,6 +17,14 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bound what a task holds at once."""
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.slice(low, rows)
+        pa.default_memory_pool().release_unused()
+
+
 def map_rows(
     rows: DataFrame,
     make: Callable[[pa.RecordBatch], Iterator[list]],
