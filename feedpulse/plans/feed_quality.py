@@ -224,26 +224,32 @@ SELECT hour_start, subreddit, active_authors, coalesce(new_authors, 0) AS new_au
 FROM active LEFT JOIN new USING (subreddit, hour_start)"""
 
 
-def thread_reply_velocity(spark: SparkSession, root: str) -> DataFrame:
+def thread_reply_velocity(spark: SparkSession, root: str, shares: int = 16) -> DataFrame:
     """Per commented post: comments in the first 10, 30 and 60 minutes after its first comment.
 
-    Comments join their thread's first-comment time on ``link_permalink``; a hot
-    thread's share of that join is split across tasks by adaptive execution's
-    skew-join handling, and the counts are partial aggregates.
+    Each thread's comments are dealt out to ``shares`` parts, and each part meets its own
+    copy of the thread's first time, so a hot thread is counted by many tasks; the parts'
+    counts are added up last.
     """
-    comments = valid_messages(read_topic_log(spark, root, COMMENTS), COMMENTS, ["link_permalink"]).where(
-        F.col("link_permalink").isNotNull()
+    comments = (
+        valid_messages(read_topic_log(spark, root, COMMENTS), COMMENTS, ["link_permalink"])
+        .where(F.col("link_permalink").isNotNull())
+        .withColumn("_share", F.pmod(F.xxhash64("partition", "offset"), F.lit(shares)).cast("int"))
     )
     firsts = comments.groupBy("link_permalink").agg(F.min("ts").alias("first_comment_ts"))
+    firsts = firsts.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     since = (F.unix_micros("ts") - F.unix_micros("first_comment_ts")) / F.lit(60_000_000)
-    joined = comments.join(firsts, "link_permalink").select("link_permalink", "first_comment_ts", since.alias("_m"))
+    thread = ["link_permalink", "first_comment_ts"]
+    joined = comments.join(firsts, ["link_permalink", "_share"]).select(*thread, "_share", since.alias("_m"))
 
     def within(minutes: int):
         return F.count(F.when(F.col("_m") < minutes, True)).alias(f"first_{minutes}m")
 
-    return joined.groupBy("link_permalink", "first_comment_ts").agg(
+    parts = joined.groupBy(*thread, "_share").agg(
         within(10), within(30), within(60), F.count(F.lit(1)).alias("comments")
     )
+    counts = ["first_10m", "first_30m", "first_60m", "comments"]
+    return parts.groupBy(*thread).agg(*[F.sum(n).alias(n) for n in counts])
 
 
 THREAD_REPLY_VELOCITY_SQL = f"""WITH {R.VALID_COMMENTS},

@@ -59,24 +59,18 @@ def offset_gap_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _group_partitions(spark: SparkSession, root: str, commits: DataFrame) -> DataFrame:
-    """Each consumer group with its topic and every partition present in that topic's log."""
-    groups = commits.select("group_id", "topic").distinct()
-    parts = message_positions(spark, root).select("topic", "partition").distinct()
-    return groups.join(parts, "topic")
-
-
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
-    """Lag of every consumer group on every partition of its topic at the end of the log."""
+    """Lag of every consumer group on every partition of its topic at the end of the log.
+
+    One pass over each log gives its partitions and their ends.
+    """
     commits = read_offsets(spark, table_path(root, CONSUMER_OFFSETS))
     latest = commits.groupBy("group_id", "topic", "partition").agg(
         F.max_by("offset", "commit_ts").alias("committed_offset"),
         F.max("commit_ts").alias("last_commit_ts"),
     )
-    ends = message_positions(spark, root).groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("end_offset")
-    )
-    rows = _group_partitions(spark, root, commits).join(ends, ["topic", "partition"])
+    ends = log_rows(spark, root).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    rows = commits.select("group_id", "topic").distinct().join(ends, "topic")
     rows = rows.join(latest, ["group_id", "topic", "partition"], "left")
     return rows.select(
         "group_id",
@@ -99,10 +93,9 @@ def resume_after_stop(
 
     A partition resumes at the group's last commit made by ``stop_ts``; without
     one the group starts at the latest offset and reads only what arrives from
-    ``restart_ts``. The group-partition list (groups x partitions) is tiny;
-    adaptive execution measures it after its shuffle and broadcasts it, so each
-    message is matched in its scan task and counted by a partial aggregate and a
-    hot partition never lands in one task.
+    ``restart_ts``. One pass over each log does: every message meets the groups of
+    its topic and their resume offsets, short lists that Spark broadcasts once it knows
+    their size, and partial aggregates count it, so a hot partition never lands in one task.
     """
     stop = F.lit(stop_ts).cast("timestamp")
     restart = F.lit(restart_ts).cast("timestamp")
@@ -112,28 +105,16 @@ def resume_after_stop(
         .groupBy("group_id", "topic", "partition")
         .agg(F.max_by("offset", "commit_ts").alias("committed_offset"))
     )
-    plan = _group_partitions(spark, root, commits).join(
-        resumed, ["group_id", "topic", "partition"], "left"
-    )
-    msgs = message_positions(spark, root)
-    read = msgs.join(plan, ["topic", "partition"]).where(
-        F.when(F.col("committed_offset").isNotNull(), F.col("offset") >= F.col("committed_offset"))
-        .otherwise(F.col("timestamp") >= restart)
-    )
-    counts = read.groupBy("group_id", "topic", "partition").agg(
-        F.min("offset").alias("first_offset"),
-        F.count(F.lit(1)).alias("messages_read"),
-        F.count(F.when(F.col("timestamp") < restart, True)).alias("backlog"),
-    )
-    out = plan.join(counts, ["group_id", "topic", "partition"], "left")
-    return out.select(
-        "group_id",
-        "topic",
-        "partition",
-        "committed_offset",
-        "first_offset",
-        F.coalesce("messages_read", F.lit(0)).alias("messages_read"),
-        F.coalesce("backlog", F.lit(0)).alias("backlog"),
+    groups = commits.select("group_id", "topic").distinct()
+    rows = message_positions(spark, root).join(groups, "topic")
+    rows = rows.join(resumed, ["group_id", "topic", "partition"], "left")
+    is_read = F.when(
+        F.col("committed_offset").isNotNull(), F.col("offset") >= F.col("committed_offset")
+    ).otherwise(F.col("timestamp") >= restart)
+    return rows.groupBy("group_id", "topic", "partition", "committed_offset").agg(
+        F.min(F.when(is_read, F.col("offset"))).alias("first_offset"),
+        F.count(F.when(is_read, True)).alias("messages_read"),
+        F.count(F.when(is_read & (F.col("timestamp") < restart), True)).alias("backlog"),
     )
 
 

@@ -154,10 +154,19 @@ def points_scalar(spark: SparkSession, root: str, measurement: str = "m") -> Dat
 def points_rename(
     spark: SparkSession, root: str, source: str = "comment_rate", new_name: str = "comment_rate_v2"
 ) -> DataFrame:
-    """Ready-made points of one measurement passed on under a new name."""
-    comments, posts = metric_feeds(spark, root)
-    rows = metrics.all_metrics(comments, posts)
-    return P.rename_points(points_of_metrics({source: rows[source]}), source, new_name)
+    """Ready-made points of one measurement passed on under a new name.
+
+    Only the columns of that metric are decoded and shuffled.
+    """
+    rows = {
+        "trending_post": feed_metrics.trending_post,
+        "active_user": feed_metrics.active_user,
+        "comment_rate": feed_metrics.comment_rate,
+        "post_rate": feed_metrics.post_rate,
+        "type_count": feed_metrics.type_count,
+        "word_frequency": feed_metrics.word_frequency,
+    }[source](spark, root)
+    return P.rename_points(points_of_metrics({source: rows}), source, new_name)
 
 
 def points_custom(

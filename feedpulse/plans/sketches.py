@@ -5,15 +5,15 @@ Distinct authors per sliding window use HyperLogLog sketches: one sketch per
 30-minute window unions the sketches of its 180 panes. State and shuffle size
 depend on the number of panes, not on the number of messages or authors.
 
-Heavy hitters are counted exactly with a hash aggregate that combines map-side
-and spills to disk, so per-task memory stays bounded; exact counts satisfy the
-approximation bounds with zero error. The per-window total they are compared
-with is a one-row-per-window aggregate that adaptive execution broadcasts once
-it has measured it.
+Heavy hitters come from a frequent-items sketch per window, whose size follows from
+the allowed error and not from the number of distinct words or authors. While a
+window has fewer distinct keys than the sketch has slots, its counts are exact.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +59,19 @@ def approx_distinct_authors(
     )
 
 
-def _heavy_hitters(counts: DataFrame, window_cols: list[str], key: str, phi: float) -> DataFrame:
-    # One total per window: adaptive execution measures this side after its
-    # shuffle and broadcasts it; the counts' exchange is reused, not recomputed.
-    totals = counts.groupBy(*window_cols).agg(F.sum("approx_count").alias("_total"))
-    joined = counts.join(totals, window_cols)
-    return joined.where(F.col("approx_count") >= F.lit(phi) * F.col("_total")).drop("_total")
+def _heavy_hitters(rows: DataFrame, key: str, phi: float, eps: float) -> DataFrame:
+    """``window_start, item, count`` of the keys with at least ``phi`` of a window's rows.
+
+    The sketch never counts a key too low, and by at most 3.5 / slots of the window's rows
+    too high; so many slots are taken that this stays within ``eps``.
+    """
+    slots = 2 ** math.ceil(math.log2(3.5 / eps))
+    most = math.ceil(1 / (phi - eps))  # no more keys than this can reach the share
+    found = rows.groupBy("window_start").agg(
+        F.expr(f"approx_top_k({key}, {most}, {slots * 3 // 4})").alias("_top"), F.count(key).alias("_total")
+    )
+    hits = found.select("window_start", "_total", F.inline("_top"))
+    return hits.where(F.col("count") >= F.lit(phi) * F.col("_total"))
 
 
 def approx_top_words(
@@ -72,19 +79,17 @@ def approx_top_words(
 ) -> DataFrame:
     """Words making up at least ``phi`` of an hour's word occurrences.
 
-    ``eps`` bounds the allowed error of ``approx_count``; counts here are exact.
+    ``approx_count`` is off by at most ``eps`` of them.
     """
     width = duration_us(window)
     words = _feed(spark, root, [], with_text=True).select(
         floor_time(F.col("ts"), width).alias("window_start"), F.explode(tokens("text")).alias("word")
     )
-    counts = words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("approx_count"))
-    hits = _heavy_hitters(counts, ["window_start"], "word", phi)
-    return hits.select(
+    return _heavy_hitters(words, "word", phi, eps).select(
         "window_start",
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(width)).alias("window_end"),
-        "word",
-        "approx_count",
+        F.col("item").alias("word"),
+        F.col("count").alias("approx_count"),
     )
 
 
@@ -94,15 +99,12 @@ def approx_author_heavy_hitters(
     """Authors with at least ``phi`` of a 30-minute window's messages (bot spotting)."""
     width = duration_us(window)
     feed = _feed(spark, root, ["author"]).where(F.col("author").isNotNull())
-    counts = feed.groupBy(floor_time(F.col("ts"), width).alias("window_start"), F.col("author").alias("username")).agg(
-        F.count(F.lit(1)).alias("approx_count")
-    )
-    hits = _heavy_hitters(counts, ["window_start"], "username", phi)
-    return hits.select(
+    authors = feed.select(floor_time(F.col("ts"), width).alias("window_start"), "author")
+    return _heavy_hitters(authors, "author", phi, eps).select(
         "window_start",
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(width)).alias("window_end"),
-        "username",
-        "approx_count",
+        F.col("item").alias("username"),
+        F.col("count").alias("approx_count"),
     )
 
 
