@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from feedpulse.plans import points
 from feedpulse.schemas import TOPICS
 from feedpulse.sources.tables import read_topic_log
-from feedpulse.streaming.pipeline import late_rows, start_decode, start_feed_job, start_metric_queries
+from feedpulse.streaming.__main__ import launch
+from feedpulse.streaming.pipeline import late_rows, start_decode, start_metric_queries
 from feedpulse.streaming.sinks import HttpLineSink, LineFileSink, read_line_files, write_request
 from feedpulse.streaming.sources import file_log_stream
 
@@ -232,16 +233,14 @@ def test_streamed_sessions_equal_batch(spark, data_dir, scratch_dir):
 
 def test_whole_job_starts_on_empty_folders(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "sf0.001")
-    logs = {t: file_log_stream(spark, os.path.join(root, table)) for t, table in
-            (("comments", "comment_log*"), ("posts", "post_log*"))}
-    points_of = LineFileSink(os.path.join(scratch_dir, "points"))
+    written = os.path.join(scratch_dir, "points")
     decoded = os.path.join(scratch_dir, "decoded")
     for _ in range(2):  # the second start picks up what the first decoded
-        queries = start_feed_job(spark, logs, decoded, points_of.write, lateness=LATENESS, trigger=ONCE)
+        queries = launch([decoded, "--logs", root, "--points", written, "--lateness", LATENESS, "--once"])
         for query in queries:
             query.awaitTermination()
     assert set(late_rows(queries[2:]).values()) == {0}
-    lines = {row.line for row in read_line_files(spark, points_of.path).collect()}
+    lines = {row.line for row in read_line_files(spark, written).collect()}
     assert lines == {row.line for row in points.sink_timeseries(spark, root).collect()}
 
 
