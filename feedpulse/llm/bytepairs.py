@@ -32,7 +32,7 @@ from feedpulse.llm.tables import map_rows, read_documents
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-CACHED_PIECES = 150_000
+CACHED_PIECES = 500_000
 
 
 @lru_cache(maxsize=1)
@@ -71,6 +71,23 @@ def tokenizer_from_ranks(ranks: bytes) -> Tokenizer:
     return tokenizer
 
 
+class _Recent(dict):
+    """Results of ``make`` for the keys asked for lately; others are made when asked for."""
+
+    def __init__(self, make: Callable[[str], bytes | None]):
+        super().__init__()
+        self.make = make
+        self.older: dict[str, bytes | None] = {}
+
+    def __missing__(self, key: str) -> bytes | None:
+        found = self.older[key] if key in self.older else self.make(key)
+        if len(self) >= CACHED_PIECES:  # those unused since the last time are forgotten
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
 class BytePairs:
     """Encodes and decodes with one tokenizer file, given as its content.
 
@@ -85,8 +102,8 @@ class BytePairs:
         else:
             self.tokenizer = tokenizer_from_ranks(content)
         self.letters = dict(enumerate(byte_characters()))
-        self.pieces: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
+        self.pieces = _Recent(self._piece)
+        self.signs = _Recent(self._whole)
         byte_of = {letter: b for b, letter in enumerate(byte_characters())}
         size = self.tokenizer.get_vocab_size()
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
@@ -105,33 +122,24 @@ class BytePairs:
             for token in self.tokenizer.model.tokenize(match)
         )
 
-    def _new(self, piece: str) -> bytes | None:
+    def _piece(self, piece: str) -> bytes | None:
         """Ids of a piece behind a blank; None if white space at its ends makes neighbours matter."""
-        found = self.older.get(piece)
-        if found is None:
-            word = piece.rstrip(punctuation)
-            if word.isalpha():  # one match of the pattern, and one of the signs behind it
-                letters = (" " + word).encode().decode("latin-1").translate(self.letters)
-                found = b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(letters)])
-                if word != piece:
-                    found += self._whole(piece[len(word) :])
-            elif not piece or piece[0].isspace() or piece[-1].isspace():
+        word = piece.rstrip(punctuation)
+        if not word.isalpha():
+            if not piece or piece[0].isspace() or piece[-1].isspace():
                 return None
-            else:
-                found = self._whole(" " + piece)
-        if len(self.pieces) > CACHED_PIECES:  # those unused since the last time are forgotten
-            self.pieces, self.older = {}, self.pieces
-        self.pieces[piece] = found
-        return found
+            return self._whole(" " + piece)
+        if word != piece:  # one match of the pattern, and one of the signs behind it
+            return self.pieces[word] + self.signs[piece[len(word) :]]
+        letters = (" " + word).encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(letters)])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         out = []
         for text in texts:
             first, *pieces = (text or "").split(" ")
-            ids = list(map(self.pieces.get, pieces))
-            if None in ids:
-                ids = [self._new(p) if x is None else x for p, x in zip(pieces, ids)]
+            ids = list(map(self.pieces.__getitem__, pieces))
             if None in ids or pieces and (not first or first[-1].isspace()):
                 out.append(self._whole(text))
             else:
