@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.counts import hashed_counts
 from feedpulse.llm.tables import read_documents, slices, stored
-from feedpulse.llm.words import hashed_words, mix, shingle_runs
+from feedpulse.llm.words import hashed_words, mix, shingle_runs, word_runs
 
 WORDS = 5
 PERCENT = 80
@@ -39,9 +39,9 @@ def _line_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     lines = split.flatten()
     row = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
     number = np.arange(len(lines)) - (split.offsets.to_numpy()[:-1] - split.offsets[0].as_py())[row]
-    runs, bounds = shingle_runs(lines, WORDS)
-    words = np.diff(hashed_words(lines)[1])
-    kept = words >= WORDS
+    words, rows = hashed_words(lines)
+    runs, bounds = word_runs(words, rows, WORDS)
+    kept = np.diff(rows) >= WORDS
     return row[kept], number[kept], runs[np.repeat(kept, np.diff(bounds))], np.diff(bounds)[kept]
 
 
@@ -140,12 +140,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = lines.groupBy("digest", "size").agg(F.min(at).alias("first"), F.count("*").alias("n"))
     copies = lines.join(firsts.where("n > 1"), ["digest", "size"]).select(at, "first").where("at <> first")
 
-    spread = lines.select(at, "size", "digest", F.posexplode("prefix").alias("place", "token"))
+    spread = lines.select("digest", F.explode("prefix").alias("token"))
     mixed = stored(
         spread.groupBy("token")
-        .agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.min(F.struct("at", "size", "place", "digest")).alias("one"))
+        .agg(F.min("digest").alias("low"), F.max("digest").alias("high"))
         .where("low <> high")
-        .select("token", "one")
+        .select("token")
     )
     marks = docs.sparkSession.sparkContext.broadcast(
         hashed_counts(mixed, "token", lambda x: mix(x.to_numpy().view(np.uint64)), FILTER_BITS) > 0
@@ -153,16 +153,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = mix(batch.column("prefix").flatten().to_numpy().view(np.uint64))
+            token = batch.column("prefix").flatten()
             sizes = pc.list_value_length(batch.column("prefix")).to_numpy()
-            known = marks.value[(tokens & np.uint64(len(marks.value) - 1)).astype(np.int64)]
-            rows = np.bincount(np.repeat(np.arange(len(batch)), sizes), known, len(batch)) > 0
-            yield batch.filter(pa.array(rows))
-
-    some = lines.mapInArrow(meeting, lines.schema).select(at, "size", "digest", F.posexplode("prefix").alias("place", "token"))
+            line = np.repeat(np.arange(len(batch)), sizes)
+            place = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            hashed = mix(token.to_numpy().view(np.uint64)) & np.uint64(len(marks.value) - 1)
+            known = marks.value[hashed.astype(np.int64)]
+            columns = [batch.column(name).take(pa.array(line[known])) for name in ("doc_id", "line", "size", "digest")]
+            columns += [pa.array(place[known], pa.int32()), token.filter(pa.array(known))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "size", "digest", "place", "token"])
+
+    some = lines.mapInArrow(meeting, "doc_id long, line int, size int, digest long, place int, token long")
     # equal lines share all their runs: the first of them stands for the others
-    some = some.groupBy("token", "digest", "size", "place").agg(F.min("at").alias("at"))
-    meets = stored(some.join(mixed, "token").select("token", F.struct("at", "size", "place", "digest").alias("own"), "one"))
+    some = some.join(mixed, "token").groupBy("token", "digest", "size", "place").agg(F.min(at).alias("at"))
+    some = stored(some.select("token", F.struct("at", "size", "place", "digest").alias("own")))
+    meets = stored(some.join(some.groupBy("token").agg(F.min("own").alias("one")), "token"))
     sets = stored(_sets_of(docs, meets.select("own.at").distinct(), rarity))
     pairs = meets.where("own.digest <> one.digest").where(_can_match("one", "own"))
     near = stored(_matched(pairs.select(F.col("one.at").alias("early"), F.col("own.at").alias("late")).distinct(), sets))

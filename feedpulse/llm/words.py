@@ -107,7 +107,11 @@ def shingle_runs(
 
     A row with fewer words has one run, the whole sequence.
     """
-    words, rows = hashed_words(texts, separators)
+    return word_runs(*hashed_words(texts, separators), size)
+
+
+def word_runs(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``shingle_runs``, from the hashed words of each row."""
     counts = np.diff(rows)
     runs = np.where(counts > 0, np.maximum(counts - size + 1, 1), 0)
     bounds = np.concatenate([[0], np.cumsum(runs)])
