@@ -64,6 +64,16 @@ def test_base_score_follows_the_counts(spark):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_score_follows_the_order_of_words_with_equal_counts_and_letters(spark):
+    texts = [(i, "one bat two bear " * 100, False) for i in range(400)]
+    texts += [(900, "one bat two bear " * 5, True), (901, "one bear two bat " * 5, True)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")
+    found = likelihood.text_likelihood(docs, read_tokenizer("byte_bpe_50k.json")).where("held_out")
+    score = {row.doc_id: (row.score, row.base_score) for row in found.collect()}
+    assert score[900][1] == pytest.approx(score[901][1])
+    assert score[900][0] > score[901][0] + 3
+
+
 def test_forest_tells_secrets_from_other_strings(spark):
     # Made-up strings for the test; none is a real credential.
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
