@@ -74,6 +74,16 @@ def test_score_follows_the_order_of_words_with_equal_counts_and_letters(spark):
     assert score[900][0] > score[901][0] + 3
 
 
+def test_attention_model_learns_from_every_text(spark):
+    texts = [(i, f"word{i} and more") for i in range(likelihood.FIRST_TEXTS + 300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    tokenizer = read_tokenizer("byte_bpe_50k.json")
+    model = likelihood.train_model(docs, tokenizer)
+    ends = model.seen[model.start]
+    more = likelihood.Subwords(tokenizer).ids(b"more")[-1]
+    assert ends == model.seen[more] == len(texts)
+
+
 def test_forest_tells_secrets_from_other_strings(spark):
     # Made-up strings for the test; none is a real credential.
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
