@@ -49,6 +49,40 @@ def hashed_counts(
     return counts.reshape(-1)
 
 
+def hashed_sums(
+    rows: DataFrame, column: str, weigh: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, float]], bits: int
+) -> tuple[np.ndarray, float]:
+    """As ``hashed_counts`` for weighted tokens, and the weight of all rows.
+
+    ``weigh`` returns tokens, the weight of each, and the weight of its rows together.
+    """
+    size = 1 << bits
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, all_rows = np.zeros(size), np.zeros(BLOCK)
+        for batch in slices(batches):
+            found, weights, own = weigh(batch.column(0))
+            total += np.bincount((found & np.uint64(size - 1)).astype(np.int64), weights, size)
+            all_rows[0] += own
+        blocks = np.concatenate([total, all_rows]).reshape(-1, BLOCK).astype(np.float32)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), pa.array([blocks[i].tobytes() for i in used], pa.binary())],
+            ["block", "sums"],
+        )
+
+    def add(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.float32).astype(float) for x in group.column("sums"))
+        return pa.table({"block": group.column("block")[:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+    schema = "block int, sums binary"
+    summed = rows.select(column).mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema)
+    sums = np.zeros((size // BLOCK + 1, BLOCK), np.float32)
+    for row in summed.collect():  # at most size / BLOCK + 1 rows
+        sums[row.block] = np.frombuffer(row.sums, np.float32)
+    return sums[:-1].reshape(-1), float(sums[-1, 0])
+
+
 def _narrow(counts: np.ndarray) -> bytes:
     """Counts in the smallest of three widths; the length tells which."""
     top = int(counts.max())

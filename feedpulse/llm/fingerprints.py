@@ -7,9 +7,10 @@ in order and hashed. Equal texts give equal fingerprints. Of a partly changed te
 subsets still agree, and the likeness is the largest share of agreeing subsets among those
 of one size.
 
-Document frequencies come from all documents, in hashed buckets of fixed number. A text
-without lexicon terms is taken by all of its terms. Null counts as the empty text, and all
-empty texts are alike.
+Document frequencies come from all documents, in hashed buckets of fixed number. Copies and
+near copies count as one document together, so a large group of them keeps its terms. A text
+without lexicon terms is taken by all of its terms, and so is its edited form. Null counts
+as the empty text, and all empty texts are alike.
 """
 
 from __future__ import annotations
@@ -21,14 +22,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm.counts import hashed_counts
+from feedpulse.llm.counts import hashed_counts, hashed_sums
 from feedpulse.llm.tables import read_documents
-from feedpulse.llm.words import hashed_words, mix
+from feedpulse.llm.words import hashed_words, mix, shingle_runs
 
 #: Words are split at ASCII characters that are no letters or digits.
 NOT_WORDS = bytes(b for b in range(128) if not chr(b).isalnum())
 IDF_BAND = (3.0, 14.0)
 BUCKET_BITS = 20
+#: Near copies share most runs of so many words, and so the smallest hash of at least one of
+#: ``DRAWS`` orders.
+RUN_WORDS = 5
+DRAWS = 4
+GROUP_BITS = 22
 SUBSETS = 16
 #: Every size keeps a quarter of the one before.
 SIZES = 7
@@ -42,18 +48,33 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words[:0], *found]), np.repeat(np.arange(len(texts)), sizes)
 
 
+def _groups(texts: pa.Array) -> np.ndarray:
+    """``DRAWS`` hashes of each text; near copies have at least one in common."""
+    runs, bounds = shingle_runs(texts, RUN_WORDS, NOT_WORDS)
+    some = np.diff(bounds) > 0
+    out = np.zeros((len(texts), DRAWS), np.uint64)
+    for draw in range(DRAWS if some.any() else 0):
+        salt = np.uint64(0xD1B54A32D192ED03 * (draw + 1) % 2**64)
+        out[some, draw] = mix(np.minimum.reduceat(mix(runs ^ salt), bounds[:-1][some]) ^ salt)
+    return out
+
+
 class Lexicon:
     """Which terms lie in the band, and fingerprints of texts over it."""
 
-    def __init__(self, counts: np.ndarray, documents: int, band: tuple[float, float] = IDF_BAND):
+    def __init__(self, counts: np.ndarray, documents: float, band: tuple[float, float] = IDF_BAND):
         idf = np.log(max(documents, 1) / np.maximum(counts, 1))
         self.inside = (idf >= band[0]) & (idf <= band[1])
 
-    def fingerprints(self, texts: pa.Array) -> np.ndarray:
-        """One row of 16-bit hashes for each text: by size, then by subset; 0 if it has no term."""
+    def fingerprints(self, texts: pa.Array, some: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """One row of 16-bit hashes for each text: by size, then by subset; 0 if it has no term.
+
+        Also which texts were taken by their lexicon terms only; ``some`` sets that.
+        """
         terms, row = _terms(texts)
         kept = self.inside[(terms & np.uint64(len(self.inside) - 1)).astype(np.int64)]
-        some = np.bincount(row, kept, len(texts)) > 0
+        if some is None:
+            some = np.bincount(row, kept, len(texts)) > 0
         kept |= ~some[row]
         terms, row = terms[kept], row[kept]
         out = np.zeros((len(texts), SIZES, SUBSETS), np.uint16)
@@ -65,7 +86,7 @@ class Lexicon:
             total = np.bincount(row * SIZES + depth, value, len(texts) * SIZES).reshape(-1, SIZES)
             total = np.cumsum(total[:, ::-1], axis=1)[:, ::-1].astype(np.uint64)
             out[:, :, subset] = np.where(total > 0, mix(total) % np.uint64(0xFFFF) + np.uint64(1), 0)
-        return out
+        return out, some
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -78,9 +99,21 @@ def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def learn_lexicon(docs: DataFrame, text: str = "text", band: tuple[float, float] = IDF_BAND) -> Lexicon:
-    """Document frequencies of all terms of all documents."""
-    counts = hashed_counts(docs, text, lambda texts: _terms(texts)[0], BUCKET_BITS)
-    return Lexicon(counts, docs.count(), band)
+    """Document frequencies of all terms of all documents.
+
+    A document weighs one divided by the size of its group of near copies.
+    """
+    sizes = docs.sparkSession.sparkContext.broadcast(
+        hashed_counts(docs, text, lambda texts: _groups(texts).reshape(-1), GROUP_BITS).astype(np.uint32)
+    )
+
+    def weigh(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, float]:
+        terms, row = _terms(texts)
+        groups = (_groups(texts) & np.uint64(len(sizes.value) - 1)).astype(np.int64)
+        weights = 1 / sizes.value[groups].max(axis=1, initial=1)
+        return terms, weights[row], weights.sum()
+
+    return Lexicon(*hashed_sums(docs, text, weigh, BUCKET_BITS), band)
 
 
 def _bucket(at: Column, cuts: list) -> Column:
@@ -140,8 +173,8 @@ def edited_fingerprints(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                     for text, size, after in zip(texts, sizes, texts[1:])
                 ]
                 lexicon = shared.value
-                prints = lexicon.fingerprints(part.column("text"))
-                changed = lexicon.fingerprints(pa.array(edited, pa.string()))
+                prints, some = lexicon.fingerprints(part.column("text"))
+                changed, _ = lexicon.fingerprints(pa.array(edited, pa.string()), some[:-1])
                 own = ~part.column("guest").to_numpy()[:-1]
                 columns = [
                     part.column("doc_id").combine_chunks()[:-1],

@@ -50,6 +50,25 @@ def test_next_document_and_equal_texts_in_fingerprints(spark):
     assert found[5].fingerprint == found[2].fingerprint != found[1].fingerprint
 
 
+def test_large_group_of_near_copies_keeps_its_terms(spark):
+    own = lambda i: [f"w{i}x{k}" for k in range(60)]
+    texts = [(i, " ".join([*own(0)[:30], f"edit{i}", *own(0)[31:]] if i % 3 == 0 else own(i))) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = fingerprints.edited_fingerprints(docs, fingerprints.learn_lexicon(docs)).collect()
+    assert min(row.near_edited for row in found if row.doc_id % 3 == 0) > 0.2
+    near = spark.createDataFrame([row for row in texts if row[0] % 3 == 0], "doc_id long, text string")
+    found = fingerprints.edited_fingerprints(near, fingerprints.learn_lexicon(docs)).collect()
+    assert min(row.near_next for row in found) > 0.5
+
+
+def test_text_of_common_words_and_its_edited_form_use_the_same_terms(spark):
+    common = " ".join(f"common{k}" for k in range(60))
+    texts = [(i, common if i == 50 else "".join(f"w{i}x{k} " for k in range(300)) + common) for i in range(100)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = fingerprints.edited_fingerprints(docs, fingerprints.learn_lexicon(docs)).where("doc_id = 50").first()
+    assert found.near_edited > 0.2
+
+
 def test_base_score_follows_the_counts(spark):
     texts = {3: "A b a", 4: "b c", 5: None, 6: "new a"}
     docs = spark.createDataFrame([(k, v, k == 6) for k, v in texts.items()], "doc_id long, text string, held_out boolean")
