@@ -2,7 +2,8 @@
 
 Lines are compared as sets of five-word runs; from a similarity of 0.8 on, the later one
 goes. Later means a larger document number, then a later line. A line counts as a match
-even if it is itself removed. Lines of fewer than five words always stay.
+even if it is itself removed. A line of fewer than five words is one run as a whole, so it
+goes if an earlier line has the same words. Lines without a word always stay.
 
 Similar lines share one of their rarest runs (the prefix), so lines meet by prefix run only
 if that run belongs to lines of different sets. Each line is first checked with the earliest
@@ -34,14 +35,14 @@ FILTER_BITS = 22
 
 
 def _line_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Document row and number of each line of five or more words, its runs and their bounds."""
+    """Document row and number of each line with words, its runs and their number."""
     split = pc.split_pattern(texts.fill_null(""), "\n")
     lines = split.flatten()
     row = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
     number = np.arange(len(lines)) - (split.offsets.to_numpy()[:-1] - split.offsets[0].as_py())[row]
     words, rows = hashed_words(lines)
     runs, bounds = word_runs(words, rows, WORDS)
-    kept = np.diff(rows) >= WORDS
+    kept = np.diff(rows) > 0
     return row[kept], number[kept], runs[np.repeat(kept, np.diff(bounds))], np.diff(bounds)[kept]
 
 

@@ -58,8 +58,8 @@ def test_lines_go_if_an_earlier_one_matches(spark, rows):
     for doc, text in sorted(rows):
         kept = []
         for line in (text or "").split("\n"):
-            if len(WORD.findall(line)) >= 5:
-                found = runs(line)
+            found = runs(line)
+            if found:
                 if not any(alike(found, old) for old in seen):
                     kept.append(line)
                 seen.append(found)
