@@ -47,15 +47,17 @@ def _line_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _distinct_by_rarity(runs, sizes, counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Line, place and 44-bit token of each line's distinct runs, rarest first."""
-    line = np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64)
+    """Line, place and 64-bit token of each line's distinct runs, rarest first."""
+    line = np.repeat(np.arange(len(sizes)), sizes)
     rarity = np.minimum(np.log2(counts[(runs & np.uint64(len(counts) - 1)).astype(np.int64)] + 1.0) * 8, 255)
-    keys = line << np.uint64(44) | rarity.astype(np.uint64) << np.uint64(36) | runs >> np.uint64(28)
-    keys.sort()
-    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-    line = (keys >> np.uint64(44)).astype(np.int64)
+    token = rarity.astype(np.uint64) << np.uint64(56) | runs >> np.uint64(8)
+    order = np.lexsort((token, line))
+    line, token = line[order], token[order]
+    if len(line):
+        new = np.append(True, (line[1:] != line[:-1]) | (token[1:] != token[:-1]))
+        line, token = line[new], token[new]
     first = np.searchsorted(line, np.arange(len(sizes)))
-    return line, np.arange(len(keys)) - first[line], (keys & np.uint64((1 << 44) - 1)).astype(np.int64)
+    return line, np.arange(len(line)) - first[line], token.view(np.int64)
 
 
 def _described(docs: DataFrame, rarity) -> DataFrame:

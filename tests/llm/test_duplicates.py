@@ -72,6 +72,13 @@ def test_lines_go_if_an_earlier_one_matches(spark, rows):
     assert {row.doc_id: row.text for row in found.collect()} == expected
 
 
+def test_more_lines_at_once_than_fit_a_key(spark):
+    count = (1 << 20) + 5
+    text = "\n".join(f"a b c d {i}" for i in range(count)) + "\na b c d 7"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [tuple(row) for row in lines.repeated_lines(docs).collect()] == [(1, count)]
+
+
 def test_words_inside_benchmark_windows(spark, rows):
     items = [(1, "Zz y1 x " * 6), (2, "short item"), (3, None), (4, "..."), (5, rows[20][1]), (5, rows[20][1])]
     texts = [*rows, (900, "so a SHORT, item! here"), (901, "pre " + "zz y1 x " * 5 + "end"), (902, "zz y1 x zz")]
