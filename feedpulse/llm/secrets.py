@@ -1,7 +1,7 @@
 """Finds credentials in texts and sorts out strings that only look like them.
 
 A candidate is a run of 16 or more letters, digits and the signs of encoded keys, with a
-digit in it. A random forest learns from labelled findings what tells secrets from other
+digit in it, or any value that the text assigns to a credential's name. A random forest learns from labelled findings what tells secrets from other
 strings: length, changes between kinds of characters, how much of it is words of the same
 text, whether it belongs to a path, and the words around it.
 
@@ -26,13 +26,21 @@ from pyspark.sql import functions as F
 CANDIDATE = re.compile(r"[A-Za-z0-9+/=_\-]{16,}")
 WORD = re.compile(r"[A-Za-z]{3,}")
 SECRET_NAMES = ("token", "key", "secret", "password", "passwd", "auth", "credential")
+#: A name, and a value in quotes or up to the next blank, quote or assignment.
+ASSIGNED = re.compile(
+    rf"(?:{'|'.join(SECRET_NAMES)})[\w\-]{{0,40}}[\"']?\s{{0,20}}[:=]{{1,2}}>?\s{{0,20}}"
+    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|((?:[^\s"'&,;]|[&,;](?!["']?[\w\-]{1,60}["']?[:=]))+))""",
+    re.IGNORECASE,
+)
+#: Signs that follow a value without quotes and are no part of it.
+CLOSING = ",;.)]}>\"'"
 NEIGHBOUR_BUCKETS = 8
 FINDINGS = "doc_id long, start int, value string, before string, after string, features array<double>"
 
 
 def _kinds(value: str) -> np.ndarray:
     codes = np.frombuffer(value.encode("latin-1", "replace"), np.uint8)
-    return np.select([codes < 48, codes < 58, codes < 91, codes >= 97], [0, 1, 2, 3], 0)
+    return np.select([codes < 48, codes < 58, codes < 65, codes < 91, codes < 97, codes < 123], [0, 1, 0, 2, 0, 3], 0)
 
 
 def describe(text: str, start: int, end: int) -> list[float]:
@@ -50,7 +58,7 @@ def describe(text: str, start: int, end: int) -> list[float]:
         hashed[zlib.crc32(word.encode()) % NEIGHBOUR_BUCKETS] += 1
     return [
         float(len(value)),
-        float((kinds[1:] != kinds[:-1]).mean()),
+        float((kinds[1:] != kinds[:-1]).sum() / max(len(kinds) - 1, 1)),
         *(float((kinds == kind).mean()) for kind in range(4)),
         float(-(shares * np.log2(shares)).sum()),
         covered / len(value),
@@ -60,16 +68,29 @@ def describe(text: str, start: int, end: int) -> list[float]:
     ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order."""
+    found = {m.span() for m in CANDIDATE.finditer(text) if any(c.isdigit() for c in m.group())}
+    at = 0
+    while m := ASSIGNED.search(text, at):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(m.group(3).rstrip(CLOSING))
+        if end > start:
+            found.add((start, end))
+        at = max(start, m.start() + 1)  # a value may hold further names
+    return sorted(found)
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Every candidate in ``doc_id, text`` rows with its place, surroundings and features."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (doc, m.start(), m.group(), text[max(0, m.start() - 30) : m.start()], text[m.end() : m.end() + 30], describe(text, m.start(), m.end()))
+                (doc, start, text[start:end], text[max(0, start - 30) : start], text[end : end + 30], describe(text, start, end))
                 for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                for m in CANDIDATE.finditer(text or "")
-                if any(c.isdigit() for c in m.group())
+                for start, end in candidate_spans(text or "")
             ]
             columns = list(zip(*rows)) or [[]] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names)

@@ -103,6 +103,14 @@ def test_attention_model_learns_from_every_text(spark):
     assert ends == model.seen[more] == len(texts)
 
 
+def test_values_assigned_to_credential_names_are_candidates(spark):
+    # Made-up strings for the test; none is a real credential.
+    text = """password = "p4$s w!" and secret: hunter!, {"api_key":'abcdefghijklmnopqrstuvwx'} token=x"""
+    found = secrets.find_candidates(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [row.value for row in found] == ["p4$s w!", "hunter!", "abcdefghijklmnopqrstuvwx", "x"]
+    assert all(math.isfinite(x) for row in found for x in row.features)
+
+
 def test_forest_tells_secrets_from_other_strings(spark):
     # Made-up strings for the test; none is a real credential.
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
