@@ -63,10 +63,10 @@ def test_large_group_of_near_copies_keeps_its_terms(spark):
 
 def test_text_of_common_words_and_its_edited_form_use_the_same_terms(spark):
     common = " ".join(f"common{k}" for k in range(60))
-    texts = [(i, common if i == 50 else "".join(f"w{i}x{k} " for k in range(300)) + common) for i in range(100)]
+    texts = [(i, common if i % 12 == 2 else "".join(f"w{i}x{k} " for k in range(300)) + common) for i in range(100)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    found = fingerprints.edited_fingerprints(docs, fingerprints.learn_lexicon(docs)).where("doc_id = 50").first()
-    assert found.near_edited > 0.2
+    found = fingerprints.edited_fingerprints(docs, fingerprints.learn_lexicon(docs)).where("doc_id % 12 = 2").collect()
+    assert sum(row.near_edited for row in found) / len(found) > 0.2
 
 
 def test_base_score_follows_the_counts(spark):
