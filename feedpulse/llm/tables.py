@@ -64,6 +64,19 @@ def smallest_hashed(docs: DataFrame, count: int) -> DataFrame:
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi").limit(count)
 
 
+def join_uneven(rows: DataFrame, table: DataFrame, key: str, heavy: str, spread: str, parts: int = 64) -> DataFrame:
+    """Join rows with a table of one row a key, where a few keys may hold many of the rows.
+
+    ``heavy`` is a flag of the table. It must be true for a bounded number of keys only, since
+    these are broadcast. Their rows are spread over ``parts`` tasks by the column ``spread``.
+    """
+    often = table.where(heavy).select(key, F.lit(parts).alias("_parts"))
+    part = F.pmod(F.xxhash64(spread), F.coalesce("_parts", F.lit(1))).cast("int")
+    dealt = rows.join(F.broadcast(often), key, "left").withColumn("_part", part).drop("_parts")
+    copies = F.explode(F.sequence(F.lit(0), F.when(F.col(heavy), parts - 1).otherwise(0)))
+    return dealt.join(table.withColumn("_part", copies).drop(heavy), [key, "_part"]).drop("_part")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A new path below ``spark.checkpoint.dir``, which driver and executors share.
 
