@@ -18,20 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.schemas import COMMENTS, POSTS
 from feedpulse.streaming.pipeline import DEFAULT_LATENESS, start_feed_job
-from feedpulse.streaming.sinks import HttpLineSink, LineFileSink
+from feedpulse.streaming.sinks import LineFileSink, database_sink
 from feedpulse.streaming.sources import file_log_stream, kafka_log_stream
 
 LOG_FILES = {COMMENTS: "comment_log*", POSTS: "post_log*"}
 
 
-def database_sink(url: str | None, database: str) -> HttpLineSink:
-    """The database that ``url`` or the environment names, with the environment's login."""
-    env = os.environ
-    url = url or f"http://{env.get('INFLUXDB_HOST', 'localhost')}:{env.get('INFLUXDB_PORT', '8086')}"
-    user = env.get("INFLUXDB_USERNAME")
-    return HttpLineSink(url, database, login=(user, env.get("INFLUXDB_PASSWORD", "")) if user else None)
-
-
 def launch(argv: list[str] | None = None) -> list[StreamingQuery]:
     """Start all queries as the arguments say."""
     parser = argparse.ArgumentParser(prog="feedpulse.streaming", description=__doc__.splitlines()[0])

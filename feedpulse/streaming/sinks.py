@@ -10,21 +10,31 @@ and time, so the store ends with one value per point.
   line-protocol write endpoint and raises on any failed write, which fails the
   batch instead of losing points. The transport is a parameter, so tests run
   without a server.
+* :class:`PointTable` keeps the points themselves in a Parquet table.
+
+The last two can also replace all points of a time range.
 """
 
 from __future__ import annotations
 
 import base64
+import os
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedpulse.operators.points import METRIC_POINTS, encode_lines
+from feedpulse.streaming.checkpoints import path_exists
+from feedpulse.streaming.replacing import finish_replacing, overwrite_partitions, replace_partitions
 
-from feedpulse.operators.points import encode_lines
+#: Sends a body to a URL and returns the answer, if there is one.
+Transport = Callable[[str, bytes], bytes | None]
 
-Transport = Callable[[str, bytes], None]
+HOUR_NS = 3_600_000_000_000
 
 
 class LineFileSink:
@@ -73,11 +83,12 @@ def write_request(url: str, body: bytes, login: tuple[str, str] | None = None) -
 def http_transport(timeout: float = 30.0, login: tuple[str, str] | None = None) -> Transport:
     """Posts to the database, as user and password if ``login`` names them."""
 
-    def send(url: str, body: bytes) -> None:
+    def send(url: str, body: bytes) -> bytes:
         req = write_request(url, body, login)
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             if resp.status >= 300:
                 raise OSError(f"write to {url} failed with HTTP {resp.status}")
+            return resp.read()
 
     return send
 
@@ -105,6 +116,7 @@ class HttpLineSink:
         if retention_policy:
             params["rp"] = retention_policy
         self.url = f"{base_url.rstrip('/')}/write?{urllib.parse.urlencode(params)}"
+        self.query_url = f"{base_url.rstrip('/')}/query?{urllib.parse.urlencode({'db': database})}"
 
     def write(self, points: DataFrame, batch_id: int, scope: str = "points") -> None:
         url, chunk_lines, transport = self.url, self.chunk_lines, self.transport
@@ -115,6 +127,18 @@ class HttpLineSink:
 
         encode_lines(points, self.precision).foreachPartition(send)
 
+    def replace(self, points: DataFrame, start_ns: int, end_ns: int) -> None:
+        """Delete all metric points of ``[start_ns, end_ns)``, then write ``points``.
+
+        A failed deletion or write raises; replacing again completes it.
+        """
+        for measurement in METRIC_POINTS:
+            delete = f'DELETE FROM "{measurement}" WHERE time >= {start_ns} AND time < {end_ns}'
+            answer = self.transport(self.query_url, urllib.parse.urlencode({"q": delete}).encode())
+            if b'"error"' in (answer or b""):  # the database reports errors with status 200
+                raise OSError(f"{delete} failed: {answer.decode(errors='replace')}")
+        self.write(points, 0)
+
 
 class _PartitionSender:
     def __init__(self, url: str, chunk_lines: int, transport: Transport):
@@ -129,3 +153,76 @@ class _PartitionSender:
                 chunk = []
         if chunk:
             self.transport(self.url, "\n".join(chunk).encode("utf-8"))
+
+
+class PointTable:
+    """Metric points in Parquet files by writing query, batch and hour.
+
+    A batch that is written again replaces itself. Where several batches hold a point, the
+    one with the highest number counts.
+    """
+
+    KEYS = ("scope", "batch_id", "hour")
+    SCHEMA = (
+        T.StructType()
+        .add("measurement", "string")
+        .add("tags", T.MapType(T.StringType(), T.StringType()))
+        .add("field", "string")
+        .add("value", "long")
+        .add("time_ns", "long")
+        .add("scope", "string")
+        .add("batch_id", "long")
+        .add("hour", "long")
+    )
+    #: Batch number of replaced points; whatever a stream writes later counts more.
+    REPLACED = -1
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def write(self, points: DataFrame, batch_id: int, scope: str = "points") -> None:
+        overwrite_partitions(self._placed(points, F.lit(scope), batch_id), self.path, self.KEYS)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stored points: ``measurement, tags, field, value, time_ns``."""
+        point = Window.partitionBy("measurement", F.array_sort(F.map_entries("tags")), "field", "time_ns")
+        rows = self._rows(spark).where("time_ns IS NOT NULL").withColumn("latest", F.max("batch_id").over(point))
+        return rows.where("batch_id = latest").select(self.SCHEMA.names[:5])
+
+    def replace(self, points: DataFrame, start_ns: int, end_ns: int) -> None:
+        """Put ``points`` in place of everything stored in ``[start_ns, end_ns)``.
+
+        Only partitions of the hours in that range are rewritten. If this is cut off,
+        replacing again completes it.
+        """
+        spark = points.sparkSession
+        finish_replacing(spark, self.path, self.SCHEMA, self.KEYS)
+        rows = self._placed(points, F.col("measurement"), self.REPLACED)
+        if path_exists(spark, self.path):
+            touched = self._rows(spark).where(F.col("hour").between(start_ns // HOUR_NS, (end_ns - 1) // HOUR_NS))
+            kept = touched.where((F.col("time_ns") < start_ns) | (F.col("time_ns") >= end_ns))
+            # a partition is only replaced by rows, so each gets one without a point
+            marks = touched.select(*self.KEYS).distinct()
+            rows = rows.unionByName(kept).unionByName(marks, allowMissingColumns=True)
+        replace_partitions(rows, self.path, self.KEYS)
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.SCHEMA).parquet(self.path)
+
+    def _placed(self, points: DataFrame, scope: F.Column, batch_id: int) -> DataFrame:
+        hour = F.expr(f"(time_ns - pmod(time_ns, {HOUR_NS})) div {HOUR_NS}")
+        placed = points.select(
+            *self.SCHEMA.names[:5], scope.alias("scope"), F.lit(batch_id).cast("long").alias("batch_id"), hour.alias("hour")
+        )
+        return placed.hint("rebalance", "scope", "hour")
+
+
+def database_sink(url: str | None = None, database: str = "reddit_stats") -> HttpLineSink:
+    """The database that ``url`` or the environment names, with the environment's login.
+
+    Reads ``INFLUXDB_HOST``, ``INFLUXDB_PORT``, ``INFLUXDB_USERNAME`` and ``INFLUXDB_PASSWORD``.
+    """
+    env = os.environ
+    url = url or f"http://{env.get('INFLUXDB_HOST', 'localhost')}:{env.get('INFLUXDB_PORT', '8086')}"
+    user = env.get("INFLUXDB_USERNAME")
+    return HttpLineSink(url, database, login=(user, env.get("INFLUXDB_PASSWORD", "")) if user else None)
