@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,11 @@ from feedpulse.sources.tables import COMMENT_ITEMS, POST_ITEMS, read_items, tabl
 _TYPES = {"string": T.StringType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
 
+def adult_filter_is_on() -> bool:
+    """Whether the setting ``NSFW_FILTER`` of the environment is exactly 1."""
+    return os.environ.get("NSFW_FILTER") == "1"
+
+
 def without_adult(items: DataFrame) -> DataFrame:
     """Drop items whose ``over_18`` is true; false and null stay."""
     return items.where(~F.coalesce(F.col("over_18"), F.lit(False)))
@@ -32,20 +39,23 @@ def project_item(items: DataFrame, topic: str) -> list[Column]:
     return cols
 
 
-def publish_items(items: DataFrame, topic: str, nsfw_filter: bool = False) -> DataFrame:
-    """``topic, value``: one JSON message per item, nulls written as JSON null."""
-    if nsfw_filter:
+def publish_items(items: DataFrame, topic: str, nsfw_filter: bool | None = None) -> DataFrame:
+    """``topic, value``: one JSON message per item, nulls written as JSON null.
+
+    Adult items are dropped with ``nsfw_filter``, which defaults to the environment's setting.
+    """
+    if adult_filter_is_on() if nsfw_filter is None else nsfw_filter:
         items = without_adult(items)
     value = F.to_json(F.struct(*project_item(items, topic)), {"ignoreNullFields": "false"})
     return items.select(F.lit(topic).alias("topic"), value.alias("value"))
 
 
-def publish_comment_items(spark: SparkSession, root: str, nsfw_filter: bool = False) -> DataFrame:
+def publish_comment_items(spark: SparkSession, root: str, nsfw_filter: bool | None = None) -> DataFrame:
     """Polled comments as messages of topic comments with the nine published keys."""
     return publish_items(read_items(spark, table_path(root, COMMENT_ITEMS)), COMMENTS, nsfw_filter)
 
 
-def publish_post_items(spark: SparkSession, root: str, nsfw_filter: bool = False) -> DataFrame:
+def publish_post_items(spark: SparkSession, root: str, nsfw_filter: bool | None = None) -> DataFrame:
     """Polled posts as messages of topic posts with the 23 published keys."""
     return publish_items(read_items(spark, table_path(root, POST_ITEMS)), POSTS, nsfw_filter)
 
@@ -82,7 +92,7 @@ def project_post_items(spark: SparkSession, root: str) -> DataFrame:
     return project_items(read_items(spark, table_path(root, POST_ITEMS)), POSTS)
 
 
-def publish_all_items(spark: SparkSession, root: str, nsfw_filter: bool = False) -> DataFrame:
+def publish_all_items(spark: SparkSession, root: str, nsfw_filter: bool | None = None) -> DataFrame:
     """Messages of both topics, ``topic, value``, ready for the Kafka sink or ``write_messages``."""
     return publish_comment_items(spark, root, nsfw_filter).unionByName(
         publish_post_items(spark, root, nsfw_filter)

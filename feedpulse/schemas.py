@@ -97,6 +97,24 @@ OFFSETS_SCHEMA = T.StructType(
 _SPARK_TYPES = {"string": T.StringType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
 
+# Attributes of a polled item that are not published.
+_UNPUBLISHED = {
+    COMMENTS: {"score": T.LongType(), "stickied": T.BooleanType(), "distinguished": T.StringType(),
+               "edited": T.DoubleType(), "retrieved_at": T.TimestampType()},
+    POSTS: {"score": T.LongType(), "stickied": T.BooleanType(), "distinguished": T.StringType(),
+            "edited": T.DoubleType(), "num_comments": T.LongType(), "upvote_ratio": T.DoubleType(),
+            "retrieved_at": T.TimestampType()},
+}
+
+
+def item_schema(topic: str) -> T.StructType:
+    """Schema of a topic's polled items; the author is an object with a name."""
+    kinds = {"id": T.StringType(), "name": T.StringType()}
+    kinds |= {name: _SPARK_TYPES[kind] for name, kind in FIELDS[topic]} | _UNPUBLISHED[topic]
+    kinds["author"] = T.StructType().add("name", T.StringType())
+    return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
+
+
 def feed_schema(topic: str) -> T.StructType:
     """Schema of decoded messages of one topic: position, arrival time, attributes."""
     return T.StructType(

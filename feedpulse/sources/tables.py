@@ -16,6 +16,7 @@ COMMENT_ITEMS = "comment_items"
 POST_ITEMS = "post_items"
 CONSUMER_OFFSETS = "consumer_offsets"
 
+ITEM_TABLES = {COMMENTS: COMMENT_ITEMS, POSTS: POST_ITEMS}
 LOG_TABLES = {COMMENTS: COMMENT_LOG, POSTS: POST_LOG}
 
 
@@ -24,6 +25,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """The same location for a stream, which reads single files through a pattern only."""
+    return f"{root.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_log(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
     """A topic log: ``value, topic, partition, offset, timestamp``, read as it is stored.
 
