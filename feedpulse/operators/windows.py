@@ -16,8 +16,8 @@ history. Expanding panes into windows and merging them then needs no further
 exchange, because a key-partitioned input already satisfies the grouping by
 ``(key, window)``; the largest shuffle of the direct form (rows x windows) is gone.
 
-Streaming uses :func:`direct_windows`, Spark's ``window`` grouping, whose state
-store holds one row per open window and key.
+Windows whose length is no multiple of the slide use :func:`direct_windows`, Spark's own
+``window`` grouping.
 """
 
 from __future__ import annotations

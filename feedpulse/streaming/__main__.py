@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.schemas import COMMENTS, POSTS
-from feedpulse.streaming.pipeline import DEFAULT_LATENESS, start_feed_job
+from feedpulse.streaming.pipeline import start_feed_job
 from feedpulse.streaming.sinks import LineFileSink, database_sink
 from feedpulse.streaming.sources import file_log_stream, kafka_log_stream
 
@@ -33,7 +33,6 @@ def launch(argv: list[str] | None = None) -> list[StreamingQuery]:
     parser.add_argument("--database-url")
     parser.add_argument("--database", default="reddit_stats")
     parser.add_argument("--points", help="write line files to this folder instead of the database")
-    parser.add_argument("--lateness", default=DEFAULT_LATENESS, help="how long windows wait for late messages")
     parser.add_argument("--once", action="store_true", help="stop after what is there now")
     parser.add_argument("--checkpoints", help="shared folder for the queries' progress")
     args = parser.parse_args(argv)
@@ -48,7 +47,7 @@ def launch(argv: list[str] | None = None) -> list[StreamingQuery]:
     }
     sink = LineFileSink(args.points) if args.points else database_sink(args.database_url, args.database)
     trigger = {"availableNow": True} if args.once else None
-    return start_feed_job(spark, logs, args.decoded, sink.write, lateness=args.lateness, trigger=trigger)
+    return start_feed_job(spark, logs, args.decoded, sink.write, trigger=trigger)
 
 
 if __name__ == "__main__":

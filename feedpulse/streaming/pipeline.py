@@ -6,13 +6,13 @@ table partitioned by ``status`` and ``hour`` (``valid`` rows are the typed feed,
 each ``(partition, offset)`` once however late or often it arrives.
 
 Stage 2 (one query per metric, each with its own checkpoint): decoded feed
-stream -> windowed counts in update mode -> points -> ``foreachBatch`` into a
-time-series sink. A point is keyed by measurement, tags and time, so a window
-updated by later batches, or a batch replayed after a failure, overwrites the
-point it wrote before.
+stream -> counts by key and pane, added to a table (:mod:`feedpulse.streaming.panes`)
+-> windows that changed -> points -> a time-series sink. A point is keyed by
+measurement, tags and time, so a window updated by later batches, or a batch
+replayed after a failure, overwrites the point it wrote before.
 
-Time is the log timestamp by default (arrival); windows close when the
-watermark, the latest arrival minus ``lateness``, passes their end.
+Time is the log timestamp (arrival). No window is ever closed: a partition that
+lags behind the others still corrects the points of its messages.
 """
 
 from __future__ import annotations
@@ -25,15 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.functions.classify import post_type
 from feedpulse.functions.text import tokens
+from feedpulse.operators import metrics
 from feedpulse.operators.decode import decode_messages, post_text
 from feedpulse.operators.points import metric_point_rows
-from feedpulse.operators.windows import duration_us, floor_time
+from feedpulse.operators.windows import floor_time
 from feedpulse.schemas import COMMENTS, FIELDS, POSTS, feed_schema
 from feedpulse.streaming.checkpoints import checkpoint_for, make_folder, path_exists
+from feedpulse.streaming.panes import Counted, add_batch
 
 HOUR_US = 3_600_000_000
 
-DEFAULT_LATENESS = "10 minutes"
 DEFAULT_TRIGGER = "10 seconds"
 JOB = "feed_metrics"
 
@@ -123,80 +124,25 @@ def valid_feed_stream(spark: SparkSession, decoded_path: str, topic: str) -> Dat
 # --- stage 2: metrics -----------------------------------------------------------
 
 
-def stream_window_counts(
-    df: DataFrame,
-    keys: list[str],
-    length: str,
-    slide: str | None = None,
-    *,
-    time_col: str = "ts",
-    lateness: str = DEFAULT_LATENESS,
-    count_name: str = "count",
-    min_cols: dict[str, str] | None = None,
-) -> DataFrame:
-    """Streaming count per sliding window and key (update mode).
-
-    Each row is spread over the starts of the windows holding it with a
-    generator instead of a ``length/slide``-way expand. The watermark sits on
-    the window start, delayed by ``length + lateness``: a window then closes when
-    the newest arrival is ``lateness`` past its end, as with a watermark on time.
-    """
-    length_us = duration_us(length)
-    slide_us = duration_us(slide) if slide else length_us
-    lateness_us = duration_us(lateness)
-    min_cols = dict(min_cols or {})
-    n = length_us // slide_us
-    us = F.unix_micros(time_col)
-    pane = us - F.pmod(us, F.lit(slide_us))
-    starts = F.sequence(pane - F.lit((n - 1) * slide_us), pane, F.lit(slide_us))
-    spread = df.select(*keys, *min_cols.values(), F.explode(starts).alias("_s")).withColumn(
-        "window_start", F.timestamp_micros("_s")
-    )
-    delay = f"{length_us + lateness_us} microseconds"
-    agg = spread.withWatermark("window_start", delay).groupBy("window_start", *keys).agg(
-        F.count(F.lit(1)).alias(count_name), *[F.min(src).alias(out) for out, src in min_cols.items()]
-    )
-    return agg.select(
-        "window_start",
-        F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_us)).alias("window_end"),
-        *keys,
-        count_name,
-        *min_cols,
-    )
-
-
-def metric_streams(
-    comments: DataFrame, posts: DataFrame, lateness: str = DEFAULT_LATENESS
-) -> dict[str, DataFrame]:
-    """The six metrics over typed comment and post streams."""
-
-    def w(df, keys, length, slide=None, **kw):
-        return stream_window_counts(df, keys, length, slide, lateness=lateness, **kw)
-
+def streamed_metrics(comments: DataFrame, posts: DataFrame) -> dict[str, Counted]:
+    """What each of the six metrics counts in typed comment and post streams."""
     authors = comments.select("ts", F.col("author").alias("username")).unionByName(
         posts.select("ts", F.col("author").alias("username"))
     )
     texts = comments.select("ts", F.col("body").alias("text")).unionByName(
         posts.select("ts", post_text().alias("text"))
     )
-    words = texts.select("ts", F.explode(tokens("text")).alias("word"))
-    trending = w(
-        comments.select("ts", F.col("link_permalink").alias("permalink"), "subreddit_name_prefixed"),
-        ["permalink"], "30 minutes", "30 seconds", count_name="comment_count",
-        min_cols={"subreddit": "subreddit_name_prefixed"},
-    )
-    rates = {
-        name: w(df.select("ts", F.col("subreddit_name_prefixed").alias("subreddit")), ["subreddit"], "60 seconds", "30 seconds")
-        for name, df in (("comment_rate", comments), ("post_rate", posts))
-    }
+    subreddit = F.col("subreddit_name_prefixed").alias("subreddit")
+    trending = comments.select("ts", F.col("link_permalink").alias("permalink"), subreddit)
     return {
-        "trending_post": trending,
-        "active_user": w(authors, ["username"], "30 minutes", "10 seconds", count_name="activity_count"),
-        **rates,
-        "type_count": w(posts.select("ts", post_type().alias("type")), ["type"], "60 seconds", "10 seconds"),
-        # words above the threshold only: a count only grows, so a filtered-out
-        # update is always superseded by a later one or stays below the bar
-        "word_frequency": w(words, ["word"], "10 seconds").where(F.col("count") > 5),
+        "trending_post": Counted(trending, ["permalink"], metrics.TRENDING_WINDOW, "comment_count", ("subreddit",)),
+        "active_user": Counted(authors, ["username"], metrics.ACTIVE_USER_WINDOW, "activity_count"),
+        "comment_rate": Counted(comments.select("ts", subreddit), ["subreddit"], metrics.RATE_WINDOW),
+        "post_rate": Counted(posts.select("ts", subreddit), ["subreddit"], metrics.RATE_WINDOW),
+        "type_count": Counted(posts.select("ts", post_type().alias("type")), ["type"], metrics.TYPE_WINDOW),
+        "word_frequency": Counted(
+            texts.select("ts", F.explode(tokens("text")).alias("word")), ["word"], (metrics.WORD_WINDOW,)
+        ),
     }
 
 
@@ -205,7 +151,6 @@ def start_metric_queries(
     decoded_root: str,
     write_points: Callable[[DataFrame, int, str], None],
     *,
-    lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
     checkpoint_prefix: str | None = None,
 ) -> list[StreamingQuery]:
@@ -213,19 +158,24 @@ def start_metric_queries(
 
     ``write_points(points, batch_id, metric)`` receives each batch's updated
     points in long form (measurement, tags, field, value, time_ns); a sink's
-    ``write`` method fits.
+    ``write`` method fits. The panes of a metric lie beside its checkpoint and belong
+    to it: keep or delete both.
     """
     comments = valid_feed_stream(spark, f"{decoded_root}/{COMMENTS}", COMMENTS)
     posts = valid_feed_stream(spark, f"{decoded_root}/{POSTS}", POSTS)
     queries = []
-    for name, rows in metric_streams(comments, posts, lateness).items():
-        def sink(batch: DataFrame, batch_id: int, _name=name) -> None:
-            write_points(metric_point_rows(_name, batch), batch_id, _name)
-
+    for name, counted in streamed_metrics(comments, posts).items():
         ckpt = f"{checkpoint_prefix}/{name}" if checkpoint_prefix else checkpoint_for(spark, JOB, name)
+
+        def sink(batch: DataFrame, batch_id: int, _name=name, _counted=counted, _panes=f"{ckpt}-panes") -> None:
+            windows = add_batch(batch, _counted, _panes, batch_id)
+            if windows is not None:
+                # a count only grows, so words that are still rare have no point yet
+                frequent = windows.where(F.col("count") > metrics.WORD_MIN_COUNT) if _name == "word_frequency" else windows
+                write_points(metric_point_rows(_name, frequent), batch_id, _name)
+
         q = (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(sink)
+            counted.rows.writeStream.foreachBatch(sink)
             .option("checkpointLocation", ckpt)
             .queryName(f"metric_{name}")
             .trigger(**(trigger or {"processingTime": DEFAULT_TRIGGER}))
@@ -235,27 +185,12 @@ def start_metric_queries(
     return queries
 
 
-def late_rows(queries: list[StreamingQuery]) -> dict[str, int]:
-    """Window rows that came after the watermark and were left out, by query name.
-
-    A backfill over the stored logs counts them; progress reports reach back as far as
-    ``spark.sql.streaming.numRecentProgressUpdates``.
-    """
-    return {
-        q.name: sum(
-            state["numRowsDroppedByWatermark"] for report in q.recentProgress for state in report["stateOperators"]
-        )
-        for q in queries
-    }
-
-
 def start_feed_job(
     spark: SparkSession,
     log_streams: dict[str, DataFrame],
     decoded_root: str,
     write_points: Callable[[DataFrame, int, str], None],
     *,
-    lateness: str = DEFAULT_LATENESS,
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Start the whole job: one decode query per topic, then the six metric queries.
@@ -267,6 +202,4 @@ def start_feed_job(
         start_decode(spark, log_streams[t], t, f"{decoded_root}/{t}", trigger=trigger)
         for t in (COMMENTS, POSTS)
     ]
-    return decoders + start_metric_queries(
-        spark, decoded_root, write_points, lateness=lateness, trigger=trigger
-    )
+    return decoders + start_metric_queries(spark, decoded_root, write_points, trigger=trigger)

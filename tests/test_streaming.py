@@ -11,12 +11,12 @@ from feedpulse.plans import points
 from feedpulse.schemas import TOPICS
 from feedpulse.sources.tables import read_topic_log
 from feedpulse.streaming.__main__ import launch
-from feedpulse.streaming.pipeline import late_rows, start_decode, start_metric_queries
+from feedpulse.streaming.panes import Counted, add_batch
+from feedpulse.streaming.pipeline import start_decode, start_metric_queries
 from feedpulse.streaming.sinks import HttpLineSink, LineFileSink, read_line_files, write_request
 from feedpulse.streaming.sources import file_log_stream
 
 ONCE = {"availableNow": True}
-LATENESS = "3 hours"
 
 
 def time_chunks(spark, root, topic):
@@ -43,7 +43,6 @@ def run_job(spark, inputs, work):
         spark,
         os.path.join(work, "decoded"),
         sink.write,
-        lateness=LATENESS,
         trigger=ONCE,
         checkpoint_prefix=os.path.join(work, "ckpt", "metrics"),
     ):
@@ -72,6 +71,37 @@ def test_stream_equals_batch_across_restart(spark, data_dir, scratch_dir):
     assert got == want
 
 
+def test_a_partition_that_lags_an_hour_corrects_stored_windows(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    inputs = {t: os.path.join(scratch_dir, "in", t) for t in TOPICS}
+    work = os.path.join(scratch_dir, "job")
+    late = F.expr("partition = 0 AND timestamp < '2026-05-02 15:00'")
+    for rows_of in (lambda log: log.where(~late), lambda log: log.where(late)):
+        for t in TOPICS:
+            rows_of(read_topic_log(spark, root, t)).coalesce(1).write.mode("append").parquet(inputs[t])
+        run_job(spark, inputs, work)
+    assert read_topic_log(spark, root, "comments").where(late).count() > 0
+    got = Counter(r.line for r in read_line_files(spark, os.path.join(work, "points")).collect())
+    want = Counter(r.line for r in points.sink_timeseries(spark, root).collect())
+    assert got == want
+
+
+def test_a_repeated_batch_counts_once(spark, scratch_dir):
+    rows = spark.createDataFrame([(5, "a"), (5, None), (70, "a"), (4000, "b")], "s long, name string")
+    rows = rows.select(F.timestamp_seconds("s").alias("ts"), "name")
+    counted, panes = Counted(rows, ["name"], ("60 seconds", "30 seconds")), os.path.join(scratch_dir, "panes")
+
+    def changed(batch, batch_id):
+        found = add_batch(batch, counted, panes, batch_id).select("name", F.unix_seconds("window_end"), "count")
+        return sorted((name or "", end, count) for name, end, count in found.collect())
+
+    first = [("", 30, 1), ("", 60, 1), ("a", 30, 1), ("a", 60, 1), ("a", 90, 1), ("a", 120, 1), ("b", 4020, 1), ("b", 4050, 1)]
+    assert changed(rows, 0) == first
+    assert changed(rows, 0) == first
+    assert changed(rows.where("name = 'a'").limit(1), 1) == [("a", 30, 2), ("a", 60, 2)]
+    assert add_batch(rows.limit(0), counted, panes, 2) is None
+
+
 def test_http_sink_chunks_and_fails_loudly(spark, scratch_dir):
     record = os.path.join(scratch_dir, "requests")
     os.makedirs(record)
@@ -236,10 +266,9 @@ def test_whole_job_starts_on_empty_folders(spark, data_dir, scratch_dir):
     written = os.path.join(scratch_dir, "points")
     decoded = os.path.join(scratch_dir, "decoded")
     for _ in range(2):  # the second start picks up what the first decoded
-        queries = launch([decoded, "--logs", root, "--points", written, "--lateness", LATENESS, "--once"])
+        queries = launch([decoded, "--logs", root, "--points", written, "--once"])
         for query in queries:
             query.awaitTermination()
-    assert set(late_rows(queries[2:]).values()) == {0}
     lines = {row.line for row in read_line_files(spark, written).collect()}
     assert lines == {row.line for row in points.sink_timeseries(spark, root).collect()}
 
