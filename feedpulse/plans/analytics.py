@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from feedpulse.functions.classify import post_type
 from feedpulse.functions.text import tokens
+from feedpulse.functions.urls import url_path
 from feedpulse.operators.coverage import sliding_distinct_counts
 from feedpulse.operators.decode import MESSAGE_KEY, activity, valid_messages
 from feedpulse.operators.sessions import sessions
@@ -48,11 +49,6 @@ def _both(spark, root, columns, with_text=False, distinct=True):
     )
 
 
-def url_path(url) -> F.Column:
-    """A URL without its scheme and host (text without a scheme is kept as is)."""
-    return F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "")
-
-
 def latest(cols: list[str]) -> F.Column:
     """The struct of ``cols`` from the version with the greatest (ts, partition, offset)."""
     return F.max_by(F.struct(*cols), F.struct("ts", "partition", "offset"))
