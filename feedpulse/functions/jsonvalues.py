@@ -14,6 +14,8 @@ and a second value or trailing text breaks the array.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -47,9 +49,10 @@ def parse_object(value: Column | str, keys: Iterable[str]) -> Column:
 def is_single_object(value: Column | str, parsed: Column) -> Column:
     """True when ``value`` is exactly one JSON object (given its ``parse_object``)."""
     value = _col(value)
-    # "{...}]{}" passes as an array's only element; as a field's value it does not parse
-    as_field = F.try_parse_json(F.concat(F.lit('{"m":'), value, F.lit("}")))
-    whole = ~F.rlike(value, F.lit(r"\}\s*\]")) | as_field.isNotNull()
+    # "{...}]{}" passes as an array's only element; as a field's value it does not parse.
+    # Few messages hold such brackets, so few are parsed again.
+    as_field = F.from_json(F.concat(F.lit('{"m":'), value, F.lit("}")), _text_of("m"), STRICT_JSON_OPTIONS)
+    whole = ~F.contains(value, F.lit("]")) | ~F.rlike(value, F.lit(r"\}\s*\]")) | as_field["m"].isNotNull()
     return F.coalesce(
         (F.size(parsed) == 1)
         & whole
@@ -77,9 +80,25 @@ def is_number(t: Column) -> Column:
     return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def as_text(v: Column, t: Column) -> Column:
-    """JSON string as text, a number as its JSON text; anything else is null."""
-    return F.when(is_string(t) | is_number(t), F.variant_get(v, "$", "string"))
+def as_text(v: Column, t: Column, value: Column, key: str) -> Column:
+    """JSON string as text, a number as the message ``value`` spells it; anything else is null."""
+    return F.when(is_string(t), F.variant_get(v, "$", "string")).when(is_number(t), number_text(value, key))
+
+
+def number_text(value: Column, key: str) -> Column:
+    """The number under a top-level key as it was sent, such as ``5.0`` or ``1e3``.
+
+    Parsers give numbers in their own spelling, but leave strings alone: numbers under this
+    name are put in quotes first. Inside a JSON string the name's own quotes are escaped, so
+    nothing matches there.
+    """
+    name = re.escape(json.dumps(key, ensure_ascii=False))
+    quoted = F.regexp_replace(value, rf"({name}\s*:\s*)(-?[0-9][0-9.eE+\-]*)", '$1"$2"')
+    return F.from_json(quoted, _text_of(key), STRICT_JSON_OPTIONS)[key]
+
+
+def _text_of(key: str) -> T.StructType:
+    return T.StructType().add(key, T.StringType())
 
 
 def as_double(v: Column, t: Column) -> Column:

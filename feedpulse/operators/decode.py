@@ -113,7 +113,7 @@ def decode_messages(
     def typed(k: str) -> Column:
         kind = types[k]
         if kind == "string":
-            return J.as_text(v(k), t(k))
+            return J.as_text(v(k), t(k), F.col("value"), k)
         if kind == "double":
             return J.as_double(v(k), t(k))
         return J.as_flag(v(k), t(k))
@@ -125,7 +125,7 @@ def decode_messages(
         "ts",
         reason.alias("reason"),
         *[typed(k).alias(k) for k in fields],
-        *[J.as_text(v(k), t(k)).alias(f"_key_{i}") for i, k in enumerate(extra_keys)],
+        *[J.as_text(v(k), t(k), F.col("value"), k).alias(f"_key_{i}") for i, k in enumerate(extra_keys)],
     ]
     if keep_value:
         out.append("value")

@@ -125,4 +125,28 @@ def test_copies_count_once_and_resends_stay(spark):
 def test_parse_happens_once(spark):
     df = valid_messages(log(spark, "comments", [COMMENT]), "comments", ["author"])
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(") == 1
+    # the parse of the whole message; the others run only for odd brackets and for numbers as text
+    assert plan.count("from_json(ArrayType(") == 1
+
+
+@pytest.mark.parametrize("number", ["5.0", "1.50", "1e3", "-1E+2", "0", "-0.0", "12345678901234567890123456789012345678901234"])
+def test_numbers_keep_the_spelling_of_the_message(spark, number):
+    # a made-up comment that names its author by number, and mentions other numbers under that name
+    value = COMMENT.replace('"u1"', number).replace('"hi"', r'"\"author\": 7"')[:-1] + ', "edited": {"author": 8.00}}'
+    row = decode_messages(log(spark, "comments", [value]), "comments", ["author", "body"], extra_keys=["author"]).first()
+    assert (row.reason, row.author, row._key_0, row.body) == (None, number, number, '"author": 7')
+
+
+@pytest.mark.parametrize(
+    "extra, reason",
+    [
+        ('"x": [{"k": 1, "k": 2}]}', None),
+        ('"x": {"k": 1, "k": 2}}', None),
+        ('"x": [{"k": 1} ]}', None),
+        ('"x": [{"k": 1}]}]{}', "malformed"),
+        ('"x": 1} ],[{}', "malformed"),
+    ],
+)
+def test_brackets_and_repeated_keys_inside_values(spark, extra, reason):
+    row = decode_messages(log(spark, "comments", [f"{COMMENT[:-1]}, {extra}"]), "comments", []).first()
+    assert row.reason == reason
