@@ -15,6 +15,7 @@ POST_LOG = "post_log"
 COMMENT_ITEMS = "comment_items"
 POST_ITEMS = "post_items"
 CONSUMER_OFFSETS = "consumer_offsets"
+COMMENT_ARCHIVE = "comment_archive"
 
 ITEM_TABLES = {COMMENTS: COMMENT_ITEMS, POSTS: POST_ITEMS}
 LOG_TABLES = {COMMENTS: COMMENT_LOG, POSTS: POST_LOG}

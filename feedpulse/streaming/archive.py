@@ -19,8 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from feedpulse.operators.windows import floor_time
 from feedpulse.schemas import LOG_SCHEMA
 from feedpulse.streaming.checkpoints import checkpoint_for, path_exists
+from feedpulse.streaming.replacing import finish_replacing
 
 ARCHIVE_KEY = ["topic", "partition", "offset"]
+ARCHIVE_PARTS = ["topic", "hour"]
 HOUR_US = 3_600_000_000
 
 
@@ -41,19 +43,19 @@ def merge_into_archive(batch: DataFrame, path: str) -> None:
     spark = batch.sparkSession
     rows = archive_rows(batch).dropDuplicates(ARCHIVE_KEY)
     if path_exists(spark, path):
-        touched = [(r.topic, r.hour) for r in rows.select("topic", "hour").distinct().collect()]
-        if touched:
-            existing = read_archive(spark, path).select("topic", "hour", "partition", "offset")
-            cond = F.lit(False)
-            for topic, hour in touched:
-                cond = cond | ((F.col("topic") == topic) & (F.col("hour") == hour))
-            rows = rows.join(existing.where(cond), ["topic", "hour", "partition", "offset"], "left_anti")
-    rows.write.mode("append").partitionBy("topic", "hour").parquet(path)
+        finish_replacing(spark, path, _archive_schema(), ARCHIVE_PARTS)
+        hours = [row.hour for row in rows.select("hour").distinct().collect()]
+        existing = read_archive(spark, path).where(F.col("hour").isin(hours))
+        rows = rows.join(existing.select(*ARCHIVE_KEY, "hour"), [*ARCHIVE_KEY, "hour"], "left_anti")
+    rows.write.mode("append").partitionBy(*ARCHIVE_PARTS).parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(LOG_SCHEMA.fields + [T.StructField("hour", T.StringType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(_archive_schema()).parquet(path)
+
+
+def _archive_schema() -> T.StructType:
+    return T.StructType(LOG_SCHEMA.fields + [T.StructField("hour", T.StringType())])
 
 
 def start_archive(

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("comment_log", "post_log", "comment_items", "post_items", "consumer_offsets")
+TABLES = ("comment_log", "post_log", "comment_items", "post_items", "consumer_offsets", "comment_archive")
 
 
 def duck_rows(sql: str, root: str, columns: list[str]) -> list[tuple]:
