@@ -8,9 +8,8 @@ subsets still agree, and the likeness is the largest share of agreeing subsets a
 of one size.
 
 Document frequencies come from all documents, in hashed buckets of fixed number. Copies and
-near copies count as one document together, so a large group of them keeps its terms. A text
-without lexicon terms is taken by all of its terms, and so is its edited form. Null counts
-as the empty text, and all empty texts are alike.
+near copies count as one document together, so a large group of them keeps its terms. Null
+counts as the empty text, and all empty texts are alike.
 """
 
 from __future__ import annotations
@@ -66,27 +65,25 @@ class Lexicon:
         idf = np.log(max(documents, 1) / np.maximum(counts, 1))
         self.inside = (idf >= band[0]) & (idf <= band[1])
 
-    def fingerprints(self, texts: pa.Array, some: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """One row of 16-bit hashes for each text: by size, then by subset; 0 if it has no term.
+    def fingerprints(self, texts: pa.Array) -> np.ndarray:
+        """One row of 16-bit hashes for each text, by size and subset; 0 if it has no term.
 
-        Also which texts were taken by their lexicon terms only; ``some`` sets that.
+        The first ``SIZES`` sizes are those of the lexicon, the others those of all terms.
         """
         terms, row = _terms(texts)
         kept = self.inside[(terms & np.uint64(len(self.inside) - 1)).astype(np.int64)]
-        if some is None:
-            some = np.bincount(row, kept, len(texts)) > 0
-        kept |= ~some[row]
-        terms, row = terms[kept], row[kept]
-        out = np.zeros((len(texts), SIZES, SUBSETS), np.uint16)
+        out = np.zeros((len(texts), 2 * SIZES, SUBSETS), np.uint16)
         for subset in range(SUBSETS):
             draw = mix(terms + np.uint64(0x9E3779B97F4A7C15 * (subset + 1) % 2**64))
             # a term is in all subsets up to its depth; sums of 32-bit values stay exact in doubles
             depth = np.minimum(-np.frexp((draw >> np.uint64(12)).astype(float) / 2.0**52)[1] // 2, SIZES - 1)
-            value = (mix(draw) >> np.uint64(32)).astype(float) + 1
-            total = np.bincount(row * SIZES + depth, value, len(texts) * SIZES).reshape(-1, SIZES)
-            total = np.cumsum(total[:, ::-1], axis=1)[:, ::-1].astype(np.uint64)
-            out[:, :, subset] = np.where(total > 0, mix(total) % np.uint64(0xFFFF) + np.uint64(1), 0)
-        return out, some
+            value, place = (mix(draw) >> np.uint64(32)).astype(float) + 1, row * SIZES + depth
+            for part, values in enumerate((value * kept, value)):
+                total = np.bincount(place, values, len(texts) * SIZES).reshape(-1, SIZES)
+                total = np.cumsum(total[:, ::-1], axis=1)[:, ::-1].astype(np.uint64)
+                hashed = np.where(total > 0, mix(total) % np.uint64(0xFFFF) + np.uint64(1), 0)
+                out[:, part * SIZES : (part + 1) * SIZES, subset] = hashed
+        return out
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -95,7 +92,9 @@ def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     agree = ((left == right) & present).sum(axis=2)
     present = present.sum(axis=2)
     shares = np.where(present >= SUBSETS // 2, agree / np.maximum(present, 1), 0.0)
-    return np.where((left == right).all(axis=(1, 2)), 1.0, shares.max(axis=1))
+    known = (left[:, :SIZES] > 0).any(axis=(1, 2)) & (right[:, :SIZES] > 0).any(axis=(1, 2))
+    best = np.where(known, shares[:, :SIZES].max(axis=1), shares[:, SIZES:].max(axis=1))
+    return np.where((left == right).all(axis=(1, 2)), 1.0, best)
 
 
 def learn_lexicon(docs: DataFrame, text: str = "text", band: tuple[float, float] = IDF_BAND) -> Lexicon:
@@ -173,8 +172,8 @@ def edited_fingerprints(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                     for text, size, after in zip(texts, sizes, texts[1:])
                 ]
                 lexicon = shared.value
-                prints, some = lexicon.fingerprints(part.column("text"))
-                changed, _ = lexicon.fingerprints(pa.array(edited, pa.string()), some[:-1])
+                prints = lexicon.fingerprints(part.column("text"))
+                changed = lexicon.fingerprints(pa.array(edited, pa.string()))
                 own = ~part.column("guest").to_numpy()[:-1]
                 columns = [
                     part.column("doc_id").combine_chunks()[:-1],

@@ -52,7 +52,9 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
     data, rows = text_bytes(pc.utf8_lower(texts))
     letter = np.ones(256, bool)
     letter[list(NOT_LETTERS)] = False
-    solid = letter[data]
+    solid, inner = letter[data], (data & 0xC0) == 0x80
+    for _ in range(3):  # the later bytes of a character are a letter if its first one is
+        solid[1:] &= ~inner[1:] | solid[:-1]
     edge = np.zeros(len(data) + 1, bool)
     edge[rows] = True
     broken = ~(solid[1:] & solid[:-1]) | edge[1 : len(data)]
@@ -86,8 +88,8 @@ class Languages:
         self.names = sorted(counts)
         totals = np.array([counts[name] for name in self.names], float).reshape(len(self.names), CODES)
         logs = np.log((totals + 0.5) / (totals.sum(axis=1, keepdims=True) + 0.5 * CODES))
-        self.scores = (logs - logs.max(axis=0)).astype(np.float32)
-        used = np.array([scripts[name] for name in self.names], float).reshape(len(self.names), -1)
+        self.scores = (logs - logs.max(axis=0, initial=-np.inf)).astype(np.float32)
+        used = np.array([scripts[name] for name in self.names], float).reshape(len(self.names), len(SCRIPTS))
         shares = used / np.maximum(used.sum(axis=1, keepdims=True), 1)
         ruled_out = shares < 1e-3
         ruled_out[:, ruled_out.all(axis=0)] = False  # a script that none uses rules out none
@@ -205,17 +207,40 @@ def identify_languages(docs: DataFrame, languages: Languages, text: str = "text"
     return map_rows(docs, predict, "lang_pred string, score double", reads=[text], keeps_read=True)
 
 
+def spans_of(texts: pa.Array, languages: Languages) -> list[list[tuple[str, str]]]:
+    """Each text's stretches of one language: language and lower-cased stretch, in order."""
+    out = []
+    for part in _slices(texts, SLICE_BYTES):
+        if not languages.names:
+            out += [[] for _ in range(len(part))]
+            continue
+        labels, starts, ends, rows = languages.label(part)
+        data = text_bytes(pc.utf8_lower(part))[0]
+        for first, last in zip(rows[:-1], rows[1:]):
+            cuts = [first, *(np.flatnonzero(np.diff(labels[first:last])) + 1 + first), last]
+            out.append([
+                (languages.names[labels[low]], data[starts[low] : ends[high - 1]].tobytes().decode())
+                for low, high in zip(cuts, cuts[1:])
+                if high > low
+            ])
+    return out
+
+
 def language_spans(text: str | None, languages: Languages) -> list[tuple[str, str]]:
-    """The text's stretches of one language: language and lower-cased stretch, in order."""
-    column = pa.array([text], pa.string())
-    labels, starts, ends, _ = languages.label(column)
-    data = text_bytes(pc.utf8_lower(column))[0].tobytes()
-    cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
-    return [
-        (languages.names[labels[low]], data[starts[low] : ends[high - 1]].decode())
-        for low, high in zip(cuts, cuts[1:])
-        if high > low
-    ]
+    """The same for a single text."""
+    return spans_of(pa.array([text], pa.string()), languages)[0]
+
+
+def label_spans(docs: DataFrame, languages: Languages, text: str = "text") -> DataFrame:
+    """Add ``spans``, the stretches of one language in each text; none without a letter."""
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
+    kind = pa.list_(pa.struct([("lang", pa.string()), ("text", pa.string())]))
+
+    def label(batch: pa.RecordBatch) -> Iterator[list]:
+        found = spans_of(batch.column(text), shared.value)
+        yield [pa.array([[{"lang": lang, "text": part} for lang, part in row] for row in found], kind)]
+
+    return map_rows(docs, label, "spans array<struct<lang:string,text:string>>", reads=[text], keeps_read=True)
 
 
 def held_out(parts: int, left_out: int, key: str = "doc_id"):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -29,6 +30,28 @@ def test_mixed_text_is_cut_into_spans_and_odd_texts_are_undetermined(spark, smal
     assert found == {1: "und", 2: "und", 3: "und", 4: "de"}
 
 
+def test_signs_and_emoji_belong_to_no_span(spark, small):
+    docs = language.read_documents(spark, small)
+    learned = language.learn_languages(docs)
+    text = docs.where("lang = 'en' AND n_chars > 400").first().text[:200]
+    found = language.language_spans(f"“{text}” 🦊", learned)
+    assert [name for name, _ in found] == ["en"]
+    assert found[0][1][0].isalpha() and found[0][1][-1].isalpha()
+    rows = spark.createDataFrame([(1, f"“{text}” 🦊"), (2, None), (3, "“”"), (1, "")], "spans int, text string")
+    labelled = language.label_spans(rows.withColumnRenamed("spans", "id"), learned).collect()
+    assert [[tuple(span) for span in row.spans] for row in labelled] == [found, [], [], []]
+
+
+def test_without_labels_every_language_is_undetermined(spark):
+    schema = "doc_id long, text string, lang string"
+    for rows in ([], [(1, "some text", None), (2, None, "en")]):
+        docs = spark.createDataFrame(rows, schema)
+        learned = language.learn_languages(docs)
+        found = language.identify_languages(docs, learned).collect()
+        assert [(row.lang_pred, row.score) for row in found] == [("und", 0.0)] * len(rows)
+        assert language.label_spans(docs, learned).where("size(spans) > 0").count() == 0
+
+
 def test_quality_of_held_out_texts(spark, small):
     labels = spark.read.parquet(f"{small}/labels.parquet")
     found = quality.document_quality(spark, small).join(labels, "doc_id").where("held_out").collect()
@@ -50,6 +73,22 @@ def test_next_document_and_equal_texts_in_fingerprints(spark):
     assert found[5].fingerprint == found[2].fingerprint != found[1].fingerprint
 
 
+def test_an_edited_text_equals_the_document_of_the_same_text(spark):
+    common = [f"common{k}" for k in range(40)]
+    texts = [(i, " ".join(common + [f"w{i}x{k}" for k in range(40)])) for i in range(60)] + [(99, " ".join(common))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    lexicon = fingerprints.learn_lexicon(docs)
+    edited = fingerprints.edited_fingerprints(docs, lexicon).select("doc_id", "edited", "edited_fingerprint").collect()
+    again = spark.createDataFrame([(row.doc_id, row.edited) for row in edited], "doc_id long, text string")
+    found = {row.doc_id: row.fingerprint for row in fingerprints.edited_fingerprints(again, lexicon).collect()}
+    assert found == {row.doc_id: row.edited_fingerprint for row in edited}
+
+
+def test_an_empty_table_has_no_fingerprints(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert fingerprints.edited_fingerprints(docs, fingerprints.learn_lexicon(docs)).count() == 0
+
+
 def test_large_group_of_near_copies_keeps_its_terms(spark):
     own = lambda i: [f"w{i}x{k}" for k in range(60)]
     texts = [(i, " ".join([*own(0)[:30], f"edit{i}", *own(0)[31:]] if i % 3 == 0 else own(i))) for i in range(300)]
@@ -120,3 +159,22 @@ def test_forest_tells_secrets_from_other_strings(spark):
     scored = secrets.confirm_secrets(found.where("doc_id >= 40"), labelled).collect()
     assert len(scored) >= 40
     assert all((row.probability >= 0.5) == (len(row.value) == 40) for row in scored)
+
+
+def test_long_texts_of_names_and_hashes_take_seconds(spark):
+    # Made-up strings for the test; none is a real credential.
+    hashes = " ".join(hashlib.sha1(str(i).encode()).hexdigest() for i in range(4000))
+    docs = spark.createDataFrame([(1, "key=" * 250_000), (2, "key='" * 50_000), (3, hashes)], "doc_id long, text string")
+    began = time.monotonic()
+    found = Counter(row.doc_id for row in secrets.find_candidates(docs).select("doc_id").collect())
+    assert time.monotonic() - began < 20
+    assert found[1] == 1 and found[3] == 4000
+
+
+def test_secrets_of_held_out_documents(spark, small):
+    found = secrets.document_secrets(spark, small)
+    known = secrets.find_candidates(language.read_documents(spark, small)).select("doc_id", "start", secrets.assigned_to_name().alias("named"))
+    rows = found.join(known, ["doc_id", "start"]).where("crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 3 = 1").collect()
+    right = sum(row.named and row.is_secret for row in rows)
+    assert right > 0.9 * sum(row.is_secret for row in rows)
+    assert right > 0.9 * sum(row.named for row in rows)
