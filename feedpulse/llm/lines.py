@@ -10,8 +10,8 @@ if that run belongs to lines of different sets. Each line is first checked with
 line at the run; only those that stay unmatched are checked with all earlier ones, under
 bounds on size and position. Nothing is capped, and no group is gathered in one task.
 
-Null texts stay null. Rows without a number come before all others. Rows that repeat a
-number are one document with the same lines.
+Null texts stay null. Rows without a number come before all others. Rows with the same number
+and different texts are documents of their own; those that repeat a text too are one document.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.counts import hashed_counts
-from feedpulse.llm.tables import read_documents, slices, stored
+from feedpulse.llm.tables import map_rows, read_documents, slices, stored
 from feedpulse.llm.words import hashed_words, mix, shingle_runs, word_runs
 
 WORDS = 5
@@ -61,7 +61,7 @@ def _distinct_by_rarity(runs, sizes, counts) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _described(docs: DataFrame, rarity) -> DataFrame:
-    """``doc_id, line, size, digest, prefix`` of each line."""
+    """``doc_id, row, line, size, digest, prefix`` of each line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -75,15 +75,15 @@ def _described(docs: DataFrame, rarity) -> DataFrame:
             kept = place < (size - -(-size * PERCENT // 100) + 1)[line]
             offsets = np.append(0, np.cumsum(np.bincount(line[kept], minlength=len(row)))).astype(np.int32)
             columns = [
-                batch.column("doc_id").take(pa.array(row)),
+                *(batch.column(name).take(pa.array(row)) for name in ("doc_id", "row")),
                 pa.array(number, pa.int32()),
                 pa.array(size, pa.int32()),
                 pa.array(digest.view(np.int64)),
                 pa.ListArray.from_arrays(offsets, token[kept]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "size", "digest", "prefix"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "size", "digest", "prefix"])
 
-    return docs.mapInArrow(run, "doc_id long, line int, size int, digest long, prefix array<long>")
+    return docs.mapInArrow(run, "doc_id long, row long, line int, size int, digest long, prefix array<long>")
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, rarity) -> DataFrame:
@@ -103,11 +103,12 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, rarity) -> DataFrame:
             line, _, token = _distinct_by_rarity(runs[np.repeat(kept, sizes)], sizes[kept], rarity.value)
             offsets = np.append(0, np.cumsum(np.bincount(line))).astype(np.int32)
             place = pa.StructArray.from_arrays(
-                [doc.filter(pa.array(kept)), pa.array(number[kept], pa.int32())], ["doc_id", "line"]
+                [doc.filter(pa.array(kept)), batch.column("row").take(pa.array(row[kept])), pa.array(number[kept], pa.int32())],
+                ["doc_id", "row", "line"],
             )
             yield pa.RecordBatch.from_arrays([place, pa.ListArray.from_arrays(offsets, token)], ["at", "tokens"])
 
-    return docs.mapInArrow(run, "at struct<doc_id:long,line:int>, tokens array<long>")
+    return docs.mapInArrow(run, "at struct<doc_id:long,row:long,line:int>, tokens array<long>")
 
 
 def _matched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -134,11 +135,14 @@ def _can_match(early: str, late: str):
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line`` (from 0) of each line that an earlier one matches."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    """``doc_id, row, line`` (from 0) of each line that an earlier one matches.
+
+    ``row`` is the hash of the text, which tells rows with the same number apart.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("row"), "text")
     counts = hashed_counts(docs, "text", lambda texts: shingle_runs(texts, WORDS)[0], RARITY_BITS)
     rarity = docs.sparkSession.sparkContext.broadcast(counts)
-    at = F.struct("doc_id", "line").alias("at")
+    at = F.struct("doc_id", "row", "line").alias("at")
     lines = stored(_described(docs, rarity))
     firsts = lines.groupBy("digest", "size").agg(F.min(at).alias("first"), F.count("*").alias("n"))
     copies = lines.join(firsts.where("n > 1"), ["digest", "size"]).select(at, "first").where("at <> first")
@@ -162,11 +166,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             place = np.arange(len(line)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             hashed = mix(token.to_numpy().view(np.uint64)) & np.uint64(len(marks.value) - 1)
             known = marks.value[hashed.astype(np.int64)]
-            columns = [batch.column(name).take(pa.array(line[known])) for name in ("doc_id", "line", "size", "digest")]
+            columns = [batch.column(name).take(pa.array(line[known])) for name in ("doc_id", "row", "line", "size", "digest")]
             columns += [pa.array(place[known], pa.int32()), token.filter(pa.array(known))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "size", "digest", "place", "token"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "line", "size", "digest", "place", "token"])
 
-    some = lines.mapInArrow(meeting, "doc_id long, line int, size int, digest long, place int, token long")
+    some = lines.mapInArrow(meeting, "doc_id long, row long, line int, size int, digest long, place int, token long")
     # equal lines share all their runs: the first of them stands for the others
     some = some.join(mixed, "token").groupBy("token", "digest", "size", "place").agg(F.min(at).alias("at"))
     some = stored(some.select("token", F.struct("at", "size", "place", "digest").alias("own")))
@@ -183,12 +187,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The same rows and columns with repeated lines cut out of ``text``."""
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("_gone"))
-    number = F.col("doc_id").cast("long")
-    joined = docs.join(gone.withColumnRenamed("doc_id", "_doc"), number.eqNullSafe(F.col("_doc")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.concat_ws("\n", kept))
-    return joined.withColumn("text", F.when(F.col("text").isNotNull(), text)).select(docs.columns)
+    gone = repeated_lines(docs).groupBy("doc_id", "row").agg(F.collect_list("line").alias("_gone"))
+    gone = gone.withColumnsRenamed({"doc_id": "_doc", "row": "_row"})
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_row"))
+
+    def cut(batch: pa.RecordBatch) -> Iterator[list]:
+        texts = batch.column("text").to_pylist()
+        for at, lines in enumerate(batch.column("_gone")):
+            if lines.is_valid:
+                drop = set(lines.values.to_pylist())
+                texts[at] = "\n".join(line for number, line in enumerate(texts[at].split("\n")) if number not in drop)
+        yield [pa.array(texts, pa.string())]
+
+    joined = docs.join(gone, same, "left").drop("_doc", "_row")
+    return map_rows(joined, cut, "text string", reads=["text", "_gone"]).select(docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:

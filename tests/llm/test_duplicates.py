@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 from feedpulse.llm import contamination, lines, similar
@@ -76,7 +77,25 @@ def test_more_lines_at_once_than_fit_a_key(spark):
     count = (1 << 20) + 5
     text = "\n".join(f"a b c d {i}" for i in range(count)) + "\na b c d 7"
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    assert [tuple(row) for row in lines.repeated_lines(docs).collect()] == [(1, count)]
+    assert [tuple(row) for row in lines.repeated_lines(docs).select("doc_id", "line").collect()] == [(1, count)]
+
+
+def test_rows_without_or_with_the_same_number_keep_lines_of_their_own(spark):
+    often = "this line stands in every one of the texts"
+    texts = [(None, "x"), (None, "y"), (7, "x"), (7, "z"), (8, "w")]
+    rows = [(doc, f"{often}\nonly text {at}{name} holds these words\n{often}") for at, (doc, name) in enumerate(texts)]
+    found = lines.remove_repeated_lines(spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string")).collect()
+    assert sum(often in row.text for row in found) == 1
+    for at, (doc, name) in enumerate(texts):
+        assert sum(row.doc_id == doc and f"only text {at}{name} holds" in row.text for row in found) == 1 + (at == 4)
+
+
+def test_many_repeated_lines_in_one_text_are_cut_at_once(spark):
+    text = "\n".join(["one line of six words here"] * 100_000)
+    found = lines.remove_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    began = time.monotonic()
+    assert [row.text for row in found.collect()] == ["one line of six words here"]
+    assert time.monotonic() - began < 20
 
 
 def test_words_inside_benchmark_windows(spark, rows):
