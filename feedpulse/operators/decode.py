@@ -162,6 +162,13 @@ def valid_messages(log: DataFrame, topic: str, fields: Sequence[str]) -> DataFra
     return valid_rows(log, topic, fields).distinct()
 
 
+def first_messages(comments: DataFrame, columns: list[str]) -> DataFrame:
+    """``ts`` and ``columns`` of each comment's first message; one without a permalink is its own."""
+    alone = F.when(F.isnull("permalink"), F.struct("partition", "offset"))
+    sent = F.struct("ts", "partition", "offset")
+    return comments.groupBy("permalink", alone).agg(F.min_by(F.struct("ts", *columns), sent).alias("first")).select("first.*")
+
+
 def rejected_messages(log: DataFrame, topic: str) -> DataFrame:
     """Rejected messages of one topic: ``topic, partition, offset, reason, value``."""
     decoded = decode_messages(log, topic, fields=[], keep_value=True)

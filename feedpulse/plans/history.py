@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.operators.decode import valid_messages
+from feedpulse.operators.decode import first_messages, valid_messages
 from feedpulse.plans import reference_sql as R
 from feedpulse.schemas import COMMENTS
 from feedpulse.sources.tables import COMMENT_ARCHIVE, read_log, table_path
@@ -39,8 +39,7 @@ def author_retention(spark: SparkSession, root: str) -> DataFrame:
     A comment that was sent again counts once, by its first message.
     """
     comments = archived_comments(spark, root, ["permalink", "author"])
-    alone = F.when(F.isnull("permalink"), F.struct("partition", "offset"))
-    first = comments.groupBy("permalink", alone).agg(F.min_by("author", sent()).alias("author"), F.min("ts").alias("ts"))
+    first = first_messages(comments, ["author"])
     week = F.floor((F.unix_seconds("ts") - FIRST_MONDAY_S) / WEEK_S)
     authors = first.where("author IS NOT NULL").groupBy("author").agg(F.collect_set(week).alias("weeks"))
     pairs = authors.select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))
