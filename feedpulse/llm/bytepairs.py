@@ -87,6 +87,10 @@ class _Recent(dict):
         self[key] = found
         return found
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
 
 class BytePairs:
     """Encodes and decodes with one tokenizer file, given as its content.
@@ -180,11 +184,13 @@ def encode_texts(
     text: str = "text",
     spans: bool = False,
     finish: Callable[[bytes], bytes] | None = None,
+    keep_pieces: bool = True,
 ) -> DataFrame:
     """Replace ``text`` by ``token_ids`` (binary: little-endian unsigned 32-bit integers).
 
     With ``spans``, arrays ``char_start`` and ``char_end`` tell each token's characters.
-    ``finish`` may repack each text's ids before they leave the task.
+    ``finish`` may repack each text's ids before they leave the task. Without ``keep_pieces``
+    the Python processes, which later jobs use again, give the memory of encoded pieces back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -198,7 +204,12 @@ def encode_texts(
         yield columns
 
     added = "token_ids binary" + ", char_start array<int>, char_end array<int>" * spans
-    return map_rows(docs, encode, added, reads=[text])
+    def forget() -> None:
+        pairs = load(shared.value)
+        pairs.pieces.forget()
+        pairs.signs.forget()
+
+    return map_rows(docs, encode, added, reads=[text], done=None if keep_pieces else forget)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: bytes, ids: str = "token_ids") -> DataFrame:

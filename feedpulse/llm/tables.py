@@ -31,11 +31,12 @@ def map_rows(
     added: str,
     reads: list[str],
     keeps_read: bool = False,
+    done: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Add the columns ``added`` (a schema as text) that ``make`` yields for each Arrow batch.
 
     Columns in ``reads`` are dropped unless ``keeps_read``; columns named like an added one
-    are replaced.
+    are replaced. ``done`` is called at the end of each partition.
     """
     new = StructType.fromDDL(added)
     gone = {name.lower() for name in new.names}
@@ -51,6 +52,8 @@ def map_rows(
                     [batch.column(name) for name in names] + columns, names + new.names
                 )
             pa.default_memory_pool().release_unused()
+        if done:
+            done()
 
     return rows.mapInArrow(run, StructType(kept + new.fields))
 
