@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document (little-endian unsigned 32-bit integers) and their number."""
-    encoded = encode_texts(docs.drop("n_chars"), read_tokenizer("byte_bpe_50k.tiktoken"))
+    encoded = encode_texts(docs.drop("n_chars"), read_tokenizer("byte_bpe_50k.tiktoken"), keep_pieces=False)
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
