@@ -39,7 +39,8 @@ def rows() -> list[tuple[int | None, str | None]]:
     return [*enumerate(texts, 3)]
 
 
-def test_components_equal_those_of_all_pairs(spark, rows):
+def components(rows) -> dict[int, tuple[int, int]]:
+    """Set size and smallest linked number of each document, from all pairs."""
     sets = {doc: runs(text) for doc, text in rows}
     label = {doc: doc for doc in sets}
     for a in sets:
@@ -47,11 +48,31 @@ def test_components_equal_those_of_all_pairs(spark, rows):
             if a < b and label[a] != label[b] and alike(sets[a], sets[b]):
                 low, high = sorted((label[a], label[b]))
                 label = {doc: low if x == high else x for doc, x in label.items()}
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {row.doc_id: row for row in similar.near_duplicates(docs).collect()}
-    assert {doc: (len(sets[doc]), label[doc]) for doc in sets} == {
-        doc: (row.n_shingles, row.component_id) for doc, row in found.items()
-    }
+    return {doc: (len(sets[doc]), label[doc]) for doc in sets}
+
+
+def found_components(spark, rows) -> dict[int, tuple[int, int]]:
+    found = similar.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return {row.doc_id: (row.n_shingles, row.component_id) for row in found}
+
+
+def test_components_equal_those_of_all_pairs(spark, rows):
+    assert found_components(spark, rows) == components(rows)
+
+
+def test_many_edited_copies_that_no_single_one_links(spark):
+    """Made-up copies of one text, some just similar enough to some others."""
+    draw = random.Random(11)
+    base = [f"w{i}" for i in range(90)]
+    rows = []
+    for doc in range(150):
+        words = list(base)
+        for _ in range(draw.choice([1, 2, 2, 3])):
+            words[draw.randrange(90)] = f"x{draw.randrange(40)}"
+        rows.append((doc, " ".join(words)))
+    expected = components(rows)
+    assert 10 < len({label for _, label in expected.values()}) < 140
+    assert found_components(spark, rows) == expected
 
 
 def test_lines_go_if_an_earlier_one_matches(spark, rows):
