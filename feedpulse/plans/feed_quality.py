@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.operators.decode import activity, valid_messages
+from feedpulse.operators.decode import activity, unsent, valid_messages
 from feedpulse.operators.windows import floor_time
 from feedpulse.plans import reference_sql as R
 from feedpulse.plans.log_health import log_rows
@@ -240,7 +240,7 @@ def thread_reply_velocity(spark: SparkSession, root: str, shares: int = 16) -> D
     firsts = firsts.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     since = (F.unix_micros("ts") - F.unix_micros("first_comment_ts")) / F.lit(60_000_000)
     thread = ["link_permalink", "first_comment_ts"]
-    joined = comments.join(firsts, ["link_permalink", "_share"]).select(*thread, "_share", since.alias("_m"))
+    joined = comments.join(unsent(firsts), ["link_permalink", "_share"]).select(*thread, "_share", since.alias("_m"))
 
     def within(minutes: int):
         return F.count(F.when(F.col("_m") < minutes, True)).alias(f"first_{minutes}m")
