@@ -41,7 +41,7 @@ def duplicate_message_report(spark: SparkSession, root: str) -> DataFrame:
         )
         order = F.struct("ts", "partition", "offset")
         first = feed.groupBy("permalink").agg(F.min(order).alias("_first"))
-        later = feed.join(first, "permalink").where(order != F.col("_first"))
+        later = feed.join(unsent(first), "permalink").where(order != F.col("_first"))
         part = later.groupBy(
             F.lit(topic).alias("topic"), floor_time(F.col("ts"), HOUR_US).alias("hour_start")
         ).agg(F.count(F.lit(1)).alias("resent"))

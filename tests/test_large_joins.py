@@ -28,3 +28,8 @@ def test_runs_where_nothing_may_be_broadcast(spark, logs, query):
         query(spark, logs).collect()
     finally:
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_first_messages_of_each_permalink_are_not_broadcast(spark, logs):
+    plan = feed_quality.duplicate_message_report(spark, logs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [permalink" in plan and "BroadcastHashJoin [permalink" not in plan
