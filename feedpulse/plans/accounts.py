@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators.decode import first_messages, valid_messages
+from feedpulse.operators.decode import first_messages, unsent, valid_messages
 from feedpulse.plans import reference_sql as R
 from feedpulse.schemas import COMMENTS
 from feedpulse.sources.tables import read_topic_log
@@ -40,7 +40,7 @@ def coordinated_accounts(spark: SparkSession, root: str) -> DataFrame:
         F.min(time).alias("first"), F.max(time).alias("last")
     )
     posts = spans.select("author", "post").distinct().groupBy("author").agg(F.count("*").alias("posts")).where("posts > 1")
-    spans = spans.join(posts, "author").drop("posts").checkpoint()
+    spans = spans.join(unsent(posts), "author").drop("posts").checkpoint()
     posts = posts.checkpoint()
     busiest = spans.groupBy("post").count().orderBy(F.desc("count"), "post").first()
     busy = F.col("post") == F.lit(busiest.post if busiest else None)
@@ -48,16 +48,16 @@ def coordinated_accounts(spark: SparkSession, root: str) -> DataFrame:
     earlier, later = _near(spans.where(~busy), "author")
     close = (F.col("to") - F.col("from") <= APART_US) & (F.col("author") != F.col("other"))
     pair = [F.least("author", "other").alias("author_a"), F.greatest("author", "other").alias("author_b")]
-    met = earlier.join(later, ["post", "part"]).where(close).select(*pair, "post").distinct().checkpoint()
+    met = earlier.join(unsent(later), ["post", "part"]).where(close).select(*pair, "post").distinct().checkpoint()
 
     known = met.select("author_a", "author_b").distinct()
     both_ways = known.toDF("author", "other").union(known.select("author_b", "author_a"))
     earlier, later = _near(spans.where(busy), "author")
-    there = both_ways.join(earlier, "author").join(later, ["other", "post", "part"]).where(close).select(*pair, "post").distinct()
+    there = both_ways.join(unsent(earlier), "author").join(unsent(later), ["other", "post", "part"]).where(close).select(*pair, "post").distinct()
     shared = met.union(there).groupBy("author_a", "author_b").agg(F.count("*").alias("shared_posts")).where("shared_posts > 1")
     return (
-        shared.join(posts.toDF("author_a", "posts_a"), "author_a")
-        .join(posts.toDF("author_b", "posts_b"), "author_b")
+        shared.join(unsent(posts.toDF("author_a", "posts_a")), "author_a")
+        .join(unsent(posts.toDF("author_b", "posts_b")), "author_b")
         .select("author_a", "author_b", "shared_posts", "posts_a", "posts_b")
     )
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from feedpulse.plans import analytics, feed_quality
+from feedpulse.plans import accounts, analytics, feed_quality
 from feeds import at, comment, post, write_logs
 
 PER_KEY = [
+    accounts.coordinated_accounts,
     analytics.comment_rate_change,
     analytics.first_comment_delay,
     analytics.post_comment_totals,
