@@ -2,7 +2,8 @@
 
 Edges are hash-partitioned by source once and checkpointed, so each iteration
 shuffles only the per-node contributions (partially aggregated by target), not
-the edge list. Each iteration's rank table (one row per node) is checkpointed
+the edge list. Joins with a row for each node are shuffled: broadcasts of every iteration
+would add up in the driver. Each iteration's rank table (one row per node) is checkpointed
 into the session's checkpoint folder, which cuts the lineage: a lost executor
 recomputes at most one iteration.
 """
@@ -31,7 +32,7 @@ def pagerank(
     agg = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out_w = agg.groupBy("src").agg(F.sum("w").alias("_W"))
     links = (
-        agg.join(out_w, "src")
+        agg.join(out_w.hint("merge"), "src")
         .select("src", "dst", (F.col("w") / F.col("_W")).alias("share"))
         .repartition(parts, "src")
         .checkpoint()
@@ -47,7 +48,7 @@ def pagerank(
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     has_out = links.select(F.col("src").alias("node")).distinct().withColumn("_out", F.lit(True))
-    nodes = nodes.join(has_out, "node", "left").select(
+    nodes = nodes.join(has_out.hint("merge"), "node", "left").select(
         "node", F.coalesce("_out", F.lit(False)).alias("_out")
     ).repartition(parts, "node").checkpoint()
 
@@ -55,14 +56,14 @@ def pagerank(
     dangling = ranks.where(~F.col("_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
     for _ in range(max_iter):
         contrib = (
-            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            links.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
         new = (
             ranks.select("node", "_out", F.col("rank").alias("_old"))
-            .join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+            .join(contrib.withColumnRenamed("dst", "node").hint("merge"), "node", "left")
             .select(
                 "node",
                 "_out",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedpulse.plans import accounts, analytics, feed_quality
+from feedpulse.plans import accounts, analytics, feed_quality, graph
 from feeds import at, comment, post, write_logs
 
 PER_KEY = [
@@ -13,6 +13,7 @@ PER_KEY = [
     analytics.first_comment_delay,
     analytics.post_comment_totals,
     feed_quality.thread_reply_velocity,
+    graph.author_reply_rank,
 ]
 
 
