@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm.counts import hashed_counts
+from feedpulse.llm.counts import hashed_counts, is_used, levels
 from feedpulse.llm.tables import map_rows, read_documents, slices, stored
 from feedpulse.llm.words import hashed_words, mix, shingle_runs, word_runs
 
@@ -46,10 +46,10 @@ def _line_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return row[kept], number[kept], runs[np.repeat(kept, np.diff(bounds))], np.diff(bounds)[kept]
 
 
-def _distinct_by_rarity(runs, sizes, counts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _distinct_by_rarity(runs, sizes, rarities) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Line, place and 64-bit token of each line's distinct runs, rarest first."""
     line = np.repeat(np.arange(len(sizes)), sizes)
-    rarity = np.minimum(np.log2(counts[(runs & np.uint64(len(counts) - 1)).astype(np.int64)] + 1.0) * 8, 255)
+    rarity = rarities[(runs & np.uint64(len(rarities) - 1)).astype(np.int64)]
     token = rarity.astype(np.uint64) << np.uint64(56) | runs >> np.uint64(8)
     order = np.lexsort((token, line))
     line, token = line[order], token[order]
@@ -90,7 +90,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, rarity) -> DataFrame:
     """``at, tokens`` of the lines in ``wanted`` (``at``: document and line) and a few more."""
     key = lambda doc, line: mix(np.asarray(doc, np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(line).astype(np.uint64))
     hashed = lambda at: key(at.field("doc_id").fill_null(-1).to_numpy(), at.field("line").to_numpy())
-    marks = docs.sparkSession.sparkContext.broadcast(hashed_counts(wanted, "at", hashed, FILTER_BITS) > 0)
+    marks = docs.sparkSession.sparkContext.broadcast(hashed_counts(wanted, "at", hashed, FILTER_BITS, is_used))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -140,8 +140,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``row`` is the hash of the text, which tells rows with the same number apart.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("row"), "text")
-    counts = hashed_counts(docs, "text", lambda texts: shingle_runs(texts, WORDS)[0], RARITY_BITS)
-    rarity = docs.sparkSession.sparkContext.broadcast(counts)
+    runs = lambda texts: shingle_runs(texts, WORDS)[0]
+    rarity = docs.sparkSession.sparkContext.broadcast(hashed_counts(docs, "text", runs, RARITY_BITS, levels))
     at = F.struct("doc_id", "row", "line").alias("at")
     lines = stored(_described(docs, rarity))
     firsts = lines.groupBy("digest", "size").agg(F.min(at).alias("first"), F.count("*").alias("n"))
@@ -155,7 +155,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select("token")
     )
     marks = docs.sparkSession.sparkContext.broadcast(
-        hashed_counts(mixed, "token", lambda x: mix(x.to_numpy().view(np.uint64)), FILTER_BITS) > 0
+        hashed_counts(mixed, "token", lambda x: mix(x.to_numpy().view(np.uint64)), FILTER_BITS, is_used)
     )
 
     def meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +187,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The same rows and columns with repeated lines cut out of ``text``."""
-    gone = repeated_lines(docs).groupBy("doc_id", "row").agg(F.collect_list("line").alias("_gone"))
+    # stored, so that what finding them takes of the disk is free again when texts are shuffled
+    gone = stored(repeated_lines(docs).groupBy("doc_id", "row").agg(F.collect_list("line").alias("_gone")))
     gone = gone.withColumnsRenamed({"doc_id": "_doc", "row": "_row"})
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_row"))
 
