@@ -3,12 +3,15 @@
 Each takes decoded, de-duplicated messages (see :mod:`feedpulse.operators.decode`)
 with a time column and returns ``window_start, window_end`` plus its key and
 count columns. Window lengths, slides, stop words and the word threshold are
-parameters whose defaults are the production settings.
+parameters whose defaults are the production settings. ``added`` are further columns over
+these (see :func:`feedpulse.operators.windows.windowed_agg`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.classify import post_type
@@ -28,7 +31,7 @@ def _keys(df: DataFrame, message_keys) -> list[str]:
 
 
 def trending_post(
-    comments: DataFrame, time_col: str = "ts", window=TRENDING_WINDOW, message_keys=None
+    comments: DataFrame, time_col: str = "ts", window=TRENDING_WINDOW, message_keys=None, added: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Comments per commented post (``link_permalink``) and window.
 
@@ -42,35 +45,35 @@ def trending_post(
     )
     out = windowed_agg(
         rows, time_col, ["permalink"], *window, count_name="comment_count",
-        min_cols={"subreddit": "subreddit_name_prefixed"}, message_keys=mk,
+        min_cols={"subreddit": "subreddit_name_prefixed"}, message_keys=mk, added=added,
     )
-    return out.select("window_start", "window_end", "permalink", "subreddit", "comment_count")
+    return out.select("window_start", "window_end", "permalink", "subreddit", "comment_count", *(added or {}))
 
 
 def active_user(
-    messages: DataFrame, time_col: str = "ts", window=ACTIVE_USER_WINDOW, message_keys=None
+    messages: DataFrame, time_col: str = "ts", window=ACTIVE_USER_WINDOW, message_keys=None, added: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Posts plus comments per author and window; every author, null as one group."""
     mk = _keys(messages, message_keys)
     rows = messages.select(time_col, F.col("author").alias("username"), *mk)
     out = windowed_agg(
-        rows, time_col, ["username"], *window, count_name="activity_count", message_keys=mk
+        rows, time_col, ["username"], *window, count_name="activity_count", message_keys=mk, added=added
     )
-    return out.select("window_start", "window_end", "username", "activity_count")
+    return out.select("window_start", "window_end", "username", "activity_count", *(added or {}))
 
 
-def rate(messages: DataFrame, time_col: str = "ts", window=RATE_WINDOW, message_keys=None) -> DataFrame:
+def rate(messages: DataFrame, time_col: str = "ts", window=RATE_WINDOW, message_keys=None, added: Mapping[str, Column] | None = None) -> DataFrame:
     """Messages per community and window: a plain count, not divided by time."""
     mk = _keys(messages, message_keys)
     rows = messages.select(time_col, F.col("subreddit_name_prefixed").alias("subreddit"), *mk)
-    return windowed_agg(rows, time_col, ["subreddit"], *window, count_name="count", message_keys=mk)
+    return windowed_agg(rows, time_col, ["subreddit"], *window, count_name="count", message_keys=mk, added=added)
 
 
-def type_count(posts: DataFrame, time_col: str = "ts", window=TYPE_WINDOW, message_keys=None) -> DataFrame:
+def type_count(posts: DataFrame, time_col: str = "ts", window=TYPE_WINDOW, message_keys=None, added: Mapping[str, Column] | None = None) -> DataFrame:
     """Posts per content type and window."""
     mk = _keys(posts, message_keys)
     rows = posts.select(time_col, post_type().alias("type"), *mk)
-    return windowed_agg(rows, time_col, ["type"], *window, count_name="count", message_keys=mk)
+    return windowed_agg(rows, time_col, ["type"], *window, count_name="count", message_keys=mk, added=added)
 
 
 def word_frequency(
@@ -79,6 +82,7 @@ def word_frequency(
     window: str = WORD_WINDOW,
     min_count: int = WORD_MIN_COUNT,
     text_col: str = "text",
+    added: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Word occurrences per tumbling window, keeping words seen more than ``min_count`` times.
 
@@ -87,27 +91,33 @@ def word_frequency(
     never concentrate raw rows in one task.
     """
     words = texts.select(time_col, F.explode(tokens(text_col)).alias("word"))
-    counts = windowed_agg(words, time_col, ["word"], window, count_name="count")
+    counts = windowed_agg(words, time_col, ["word"], window, count_name="count", added=added)
     return counts.where(F.col("count") > min_count)
 
 
-def all_metrics(comments: DataFrame, posts: DataFrame, time_col: str = "ts") -> dict[str, DataFrame]:
+def all_metrics(
+    comments: DataFrame,
+    posts: DataFrame,
+    time_col: str = "ts",
+    added: Callable[[str], Mapping[str, Column]] = lambda metric: {},
+) -> dict[str, DataFrame]:
     """The six metrics from one decoded comment feed and one decoded post feed.
 
     ``comments`` needs link_permalink, subreddit_name_prefixed, author and body;
     ``posts`` needs subreddit_name_prefixed, author, title, selftext, post_hint,
     is_self and is_video. Built from the same two inputs, the six plans share
-    their scans and de-duplication exchanges (Spark reuses identical exchanges).
+    their scans and de-duplication exchanges (Spark reuses identical exchanges). ``added``
+    gives the further columns of each metric.
     """
     authors = comments.select(time_col, "author").unionByName(posts.select(time_col, "author"))
     texts = comments.select(time_col, F.col("body").alias("text")).unionByName(
         posts.select(time_col, F.concat_ws(" ", "title", "selftext").alias("text"))
     )
     return {
-        "trending_post": trending_post(comments, time_col),
-        "active_user": active_user(authors, time_col),
-        "comment_rate": rate(comments, time_col),
-        "post_rate": rate(posts, time_col),
-        "type_count": type_count(posts, time_col),
-        "word_frequency": word_frequency(texts, time_col),
+        "trending_post": trending_post(comments, time_col, added=added("trending_post")),
+        "active_user": active_user(authors, time_col, added=added("active_user")),
+        "comment_rate": rate(comments, time_col, added=added("comment_rate")),
+        "post_rate": rate(posts, time_col, added=added("post_rate")),
+        "type_count": type_count(posts, time_col, added=added("type_count")),
+        "word_frequency": word_frequency(texts, time_col, added=added("word_frequency")),
     }

@@ -97,12 +97,20 @@ def metric_points(metric: str, rows: DataFrame, time_col: str = "window_end") ->
     return to_points(rows, metric, tags, [field], time_col)
 
 
+def metric_tags(metric: str) -> dict[str, Column]:
+    """The tags of one metric's rows, as a column that can be added to its windows."""
+    return {"tags": tag_map(METRIC_POINTS[metric][0])}
+
+
 def metric_point_rows(metric: str, rows: DataFrame, time_col: str = "window_end") -> DataFrame:
-    """Long points of one metric: ``measurement, tags, field, value, time_ns``."""
+    """Long points of one metric: ``measurement, tags, field, value, time_ns``.
+
+    Rows may bring their ``tags`` along (see :func:`metric_tags`).
+    """
     tags, field = METRIC_POINTS[metric]
     return rows.select(
         F.lit(metric).alias("measurement"),
-        tag_map(tags).alias("tags"),
+        F.col("tags") if "tags" in rows.columns else tag_map(tags).alias("tags"),
         F.lit(field).alias("field"),
         F.col(field).cast("bigint").alias("value"),
         time_ns(time_col).alias("time_ns"),

@@ -3,18 +3,17 @@
 A direct sliding window copies every input row into ``length / slide`` windows
 (180 copies for 30 minutes every 10 seconds) before aggregating. Instead the
 batch form first aggregates each key per *pane*, a tumbling bucket one slide
-wide, and only then spreads the pane partials over the windows that contain the
-pane ("No pane, no gain", Li et al., SIGMOD Record 2005). Counts, sums, minima
-and maxima combine this way.
+wide, and only then combines the panes of each window ("No pane, no gain", Li et al.,
+SIGMOD Record 2005). Counts, sums, minima and maxima combine this way.
 
 Partitioning. The pane aggregate is a hash aggregate with a map-side partial
 step, so a hot key is pre-combined before any shuffle and is spread over tasks by
 ``(key, pane)``. The pane rows are then hash-partitioned by key and time block: each key
 holds at most one row per pane, a number bounded by the time span and not by
 data volume; long time spans are cut into blocks, so no task holds a key's whole
-history. Expanding panes into windows and merging them then needs no further
-exchange, because a key-partitioned input already satisfies the grouping by
-``(key, window)``; the largest shuffle of the direct form (rows x windows) is gone.
+history. There each key's panes are sorted by time, and its count is written out for all
+windows between two changes at once, without a further exchange and without adding up
+``length / slide`` copies of each pane.
 
 Windows whose length is no multiple of the slide use :func:`direct_windows`, Spark's own
 ``window`` grouping.
@@ -23,9 +22,9 @@ Windows whose length is no multiple of the slide use :func:`direct_windows`, Spa
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Length of a time block, in window lengths: one pane in so many lies in two blocks.
@@ -73,6 +72,7 @@ def windowed_agg(
     weight_col: str | None = None,
     min_cols: dict[str, str] | None = None,
     message_keys: Sequence[str] | None = None,
+    added: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Count rows per window and key, with optional combinable extras.
 
@@ -81,6 +81,10 @@ def windowed_agg(
     ``weight_col`` the count is the sum of that column instead of the row count.
     Only windows and keys holding at least one row appear.
 
+    ``added`` are further columns (name -> expression over the keys, the count and the
+    minima). They are worked out once for all neighbouring windows of a key that are alike,
+    which saves most of the time where they are texts or maps.
+
     ``message_keys`` names columns that identify a message when the input may
     still hold whole-row copies. Copies share key and pane, so the rows are
     hash-partitioned once by ``(key, pane)`` and copies are dropped and panes
@@ -90,7 +94,7 @@ def windowed_agg(
     """
     length_us = duration_us(length)
     slide_us = duration_us(slide) if slide is not None else length_us
-    min_cols = dict(min_cols or {})
+    min_cols, added = dict(min_cols or {}), dict(added or {})
     keys = list(keys)
     if length_us % slide_us:
         if message_keys:
@@ -98,7 +102,7 @@ def windowed_agg(
         return direct_windows(
             df, time_col, keys, length, slide, count_name=count_name,
             weight_col=weight_col, min_cols=min_cols,
-        )
+        ).withColumns(added)
     n = length_us // slide_us
 
     weight = F.col(weight_col) if weight_col else F.lit(1)
@@ -124,36 +128,61 @@ def windowed_agg(
             windows = windows.groupBy(*keys, "window_start").agg(
                 F.sum("_n").alias("_n"), *[F.min(c).alias(c) for c in min_cols]
             )
+        windows = windows.withColumn(count_name, F.col("_n").cast("bigint")).withColumns(added)
     else:
-        if keys:
-            # An explicit partition count: the stage below multiplies rows by n, so
-            # it must not be sized (and coalesced) by its small pane input.
-            parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            # A pane goes to each time block in which one of its windows starts, so a
-            # busy key is split by time and every window still meets in one task.
-            pane_us = F.unix_micros("_pane")
-            block_us = BLOCK_LENGTHS * length_us
-            first, last = (F.floor(us / block_us) for us in (pane_us - F.lit((n - 1) * slide_us), pane_us))
-            panes = panes.withColumn("_block", F.explode(F.sequence(first, last)))
-            panes = panes.repartition(max(parts, 1), *keys, "_block")
-        else:
-            panes, block_us = panes.withColumn("_block", F.lit(0)), None
-        pane_us = F.unix_micros("_pane")
-        starts = F.sequence(pane_us - F.lit((n - 1) * slide_us), pane_us, F.lit(slide_us))
-        spread = panes.select(*keys, "_block", "_n", *min_cols, F.explode(starts).alias("_start"))
-        if block_us:
-            spread = spread.where(F.floor(F.col("_start") / block_us) == F.col("_block"))
-        spread = spread.withColumn("window_start", F.timestamp_micros("_start"))
-        windows = spread.groupBy(*keys, "_block", "window_start").agg(
-            F.sum("_n").alias("_n"), *[F.min(c).alias(c) for c in min_cols]
-        )
+        runs = _runs_of_windows(panes, keys, length_us, slide_us, list(min_cols))
+        runs = runs.withColumn(count_name, F.col("_n").cast("bigint")).withColumns(added)
+        starts = F.explode(F.sequence("_from", "_to", F.lit(slide_us)))
+        windows = runs.select(*keys, count_name, *min_cols, *added, starts.alias("_start"))
+        windows = windows.withColumn("window_start", F.timestamp_micros("_start"))
     return windows.select(
         "window_start",
         add_us(F.col("window_start"), length_us).alias("window_end"),
         *keys,
-        F.col("_n").cast("bigint").alias(count_name),
+        count_name,
         *min_cols,
+        *added,
+    )
+
+
+def _runs_of_windows(
+    panes: DataFrame, keys: list[str], length_us: int, slide_us: int, min_cols: list[str]
+) -> DataFrame:
+    """``_n`` and the minima of a key's windows that start at ``_from``, ``_to`` or in between.
+
+    A key's counts only change where a pane enters or leaves the window. They are taken at
+    these changes and hold up to the next one, so no pane is copied and added up once for
+    every window.
+    """
+    # An explicit partition count: the stage below multiplies rows, so it must not be sized
+    # (and coalesced) by its small pane input.
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A pane goes to each time block in which one of its windows starts, so a busy key is
+    # split by time and all panes of a window still meet in one task.
+    block_us = BLOCK_LENGTHS * length_us
+    pane_us = F.unix_micros("_pane")
+    first = pane_us - F.lit(length_us - slide_us)
+    blocks = F.sequence(F.floor(first / block_us), F.floor(pane_us / block_us))
+    panes = panes.withColumn("_block", F.explode(blocks)).repartition(max(parts, 1), *keys, "_block")
+
+    kinds = {name: panes.schema[name].dataType for name in min_cols}
+    enters = F.struct(first.alias("_at"), F.col("_n"), F.lit(1).alias("_panes"), *min_cols)
+    leaves = F.struct(
+        (pane_us + F.lit(slide_us)).alias("_at"), (-F.col("_n")).alias("_n"), F.lit(-1).alias("_panes"),
+        *[F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()],
+    )
+    changes = panes.select(*keys, "_block", F.inline(F.array(enters, leaves)))
+    so_far = Window.partitionBy(*keys, "_block").orderBy("_at")
+    held = so_far.rangeBetween(slide_us - length_us, 0)
+    runs = changes.select(
+        *keys,
+        F.greatest("_at", F.col("_block") * block_us).alias("_from"),
+        (F.least(F.lead("_at").over(so_far), (F.col("_block") + 1) * block_us) - F.lit(slide_us)).alias("_to"),
+        F.sum("_n").over(so_far).alias("_n"),
+        F.sum("_panes").over(so_far).alias("_panes"),
+        *[F.min(name).over(held).alias(name) for name in min_cols],
     )
+    return runs.where("_panes > 0 AND _from <= _to")
 
 
 def direct_windows(

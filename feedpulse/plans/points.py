@@ -43,7 +43,7 @@ def points_of_metrics(rows: dict[str, DataFrame]) -> DataFrame:
 def all_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
     """The points the streaming job writes after reading both whole logs (arrival time)."""
     comments, posts = metric_feeds(spark, root)
-    return points_of_metrics(metrics.all_metrics(comments, posts))
+    return points_of_metrics(metrics.all_metrics(comments, posts, added=P.metric_tags))
 
 
 def created_time(feed: DataFrame) -> DataFrame:

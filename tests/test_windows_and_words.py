@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,30 @@ def test_panes_equal_direct_windows(spark, length, slide):
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
 
 
+def test_panes_equal_direct_windows_over_several_blocks(spark):
+    draw = random.Random(5)
+    rows = [(at(draw.uniform(-9000, 9000)), draw.choice(["a", "b", None]), draw.choice(["u", "v", "w", None])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "ts timestamp, k string, m string")
+    for keys in (["k"], []):
+        a = windowed_agg(df, "ts", keys, "10 minutes", "1 minute", min_cols={"low": "m"})
+        b = direct_windows(df, "ts", keys, "10 minutes", "1 minute", min_cols={"low": "m"})
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_added_columns_are_made_once_for_equal_windows(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def label(key, count):
+        calls.add(1)
+        return f"{key}{count}"
+
+    df = spark.createDataFrame([(at(3600), "a"), (at(3700), "a")], "ts timestamp, k string")
+    out = windowed_agg(df, "ts", ["k"], "30 minutes", "10 seconds", added={"label": label("k", "count")}).collect()
+    assert len(out) == 190 and all(row.label == f"a{row['count']}" for row in out)
+    assert calls.value <= 6
+
+
 def test_counts_sum_law(spark):
     rows = [(at(i * 7.3), f"k{i % 3}") for i in range(200)]
     df = spark.createDataFrame(rows, "ts timestamp, k string")
