@@ -73,7 +73,7 @@ def unplaced_messages(spark: SparkSession, root: str) -> DataFrame:
 def backfill_metrics_event_time(spark: SparkSession, root: str) -> DataFrame:
     """All six metrics recomputed over the stored logs by each item's creation time."""
     comments, posts = metric_feeds(spark, root)
-    return points_of_metrics(metrics.all_metrics(created_time(comments), created_time(posts)))
+    return points_of_metrics(metrics.all_metrics(created_time(comments), created_time(posts), added=P.metric_tags))
 
 
 def sink_timeseries(spark: SparkSession, root: str, precision: str = "ns") -> DataFrame:
