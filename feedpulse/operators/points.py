@@ -208,22 +208,29 @@ def encode_lines(points: DataFrame, precision: str = "ns") -> DataFrame:
     )
 
 
-def metric_lines(metric: str, rows: DataFrame, precision: str = "ns", time_col: str = "window_end") -> DataFrame:
-    """Line protocol straight from one metric's rows (same text as :func:`encode_lines`).
+def line_start(metric: str) -> dict[str, Column]:
+    """The line protocol of one metric's rows up to the time, to be added to its windows.
 
     The tag keys are known when the plan is built, so they are written in key
     order by plain string expressions, without building and sorting a map.
     """
     tags, field = METRIC_POINTS[metric]
-    divisor = PRECISION_DIVISORS[precision]
-    us = F.unix_micros(time_col)
-    ns = us * F.lit(1000)
-    stamp = F.call_function("div", ns - F.pmod(ns, F.lit(divisor)), F.lit(divisor))
     parts = [F.lit(metric.replace(",", "\\,").replace(" ", "\\ "))]
     for key in sorted(tags):
         v = F.col(tags[key]).cast("string")
         parts.append(
             F.when(_present(v), F.concat(F.lit("," + key + "="), escape_tag(v))).otherwise(F.lit(""))
         )
-    parts += [F.lit(f" {field}="), F.col(field).cast("string"), F.lit("i "), stamp.cast("bigint").cast("string")]
-    return rows.select(F.concat(*parts).alias("line"))
+    return {"line_start": F.concat(*parts, F.lit(f" {field}="), F.col(field).cast("string"), F.lit("i "))}
+
+
+def metric_lines(metric: str, rows: DataFrame, precision: str = "ns", time_col: str = "window_end") -> DataFrame:
+    """Line protocol straight from one metric's rows (same text as :func:`encode_lines`).
+
+    Rows may bring their ``line_start`` along.
+    """
+    start = F.col("line_start") if "line_start" in rows.columns else line_start(metric)["line_start"]
+    divisor = PRECISION_DIVISORS[precision]
+    ns = F.unix_micros(time_col) * F.lit(1000)
+    stamp = F.call_function("div", ns - F.pmod(ns, F.lit(divisor)), F.lit(divisor))
+    return rows.select(F.concat(start, stamp.cast("bigint").cast("string")).alias("line"))

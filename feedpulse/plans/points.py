@@ -79,7 +79,7 @@ def backfill_metrics_event_time(spark: SparkSession, root: str) -> DataFrame:
 def sink_timeseries(spark: SparkSession, root: str, precision: str = "ns") -> DataFrame:
     """Line protocol of every metric point, at the given time precision."""
     comments, posts = metric_feeds(spark, root)
-    rows = metrics.all_metrics(comments, posts)
+    rows = metrics.all_metrics(comments, posts, added=P.line_start)
     return reduce(DataFrame.unionByName, [P.metric_lines(m, df, precision) for m, df in rows.items()])
 
 
