@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.operators import metrics
+from feedpulse.operators.points import metric_tags
 from feedpulse.operators.windows import duration_us
 from feedpulse.plans import points as P
 from feedpulse.streaming.checkpoints import checkpoint_root
@@ -41,7 +42,7 @@ def points_created_between(spark: SparkSession, root: str, start_ns: int, end_ns
     feeds = [
         P.created_time(feed).where(F.unix_micros("ts").between(first, end_ns // 1000)) for feed in P.metric_feeds(spark, root)
     ]
-    found = P.points_of_metrics(metrics.all_metrics(*feeds))
+    found = P.points_of_metrics(metrics.all_metrics(*feeds, added=metric_tags))
     return found.where((F.col("time_ns") >= start_ns) & (F.col("time_ns") < end_ns))
 
 
@@ -62,7 +63,7 @@ def repair_metric_range(
     """What a table of the streamed points holds after a repair: points timed by creation from
     ``start`` up to ``end``, and by arrival elsewhere."""
     table = PointTable(f"{checkpoint_root(spark)}/points-{uuid.uuid4().hex}")
-    table.write(P.all_metrics_stream(spark, root), 0)
+    table.write(P.all_metrics_stream(spark, root), 0, gather=False)
     repair_range(spark, root, table, start, end)
     return table.read(spark)
 

@@ -180,14 +180,27 @@ class PointTable:
     def __init__(self, path: str):
         self.path = path
 
-    def write(self, points: DataFrame, batch_id: int, scope: str = "points") -> None:
-        overwrite_partitions(self._placed(points, F.lit(scope), batch_id), self.path, self.KEYS)
+    def write(self, points: DataFrame, batch_id: int, scope: str = "points", gather: bool = True) -> None:
+        """Write one batch. ``gather`` brings the points of an hour together first.
+
+        That keeps the files of small batches few; large ones need no shuffle of all points.
+        """
+        rows = self._placed(points, F.lit(scope), batch_id)
+        overwrite_partitions(rows.hint("rebalance", "scope", "hour") if gather else rows, self.path, self.KEYS)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored points: ``measurement, tags, field, value, time_ns``."""
+        """The stored points: ``measurement, tags, field, value, time_ns``.
+
+        Only points of times that several batches wrote are compared with each other.
+        """
+        rows = self._rows(spark).where("time_ns IS NOT NULL")
+        batches = rows.groupBy("time_ns").agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last"))
+        # one row for each slide of the windows, however many points there are
+        shared = F.broadcast(batches.where("first < last").select("time_ns"))
         point = Window.partitionBy("measurement", F.array_sort(F.map_entries("tags")), "field", "time_ns")
-        rows = self._rows(spark).where("time_ns IS NOT NULL").withColumn("latest", F.max("batch_id").over(point))
-        return rows.where("batch_id = latest").select(self.SCHEMA.names[:5])
+        latest = rows.join(shared, "time_ns", "left_semi").withColumn("latest", F.max("batch_id").over(point))
+        names = self.SCHEMA.names[:5]
+        return rows.join(shared, "time_ns", "left_anti").select(names).union(latest.where("batch_id = latest").select(names))
 
     def replace(self, points: DataFrame, start_ns: int, end_ns: int) -> None:
         """Put ``points`` in place of everything stored in ``[start_ns, end_ns)``.
@@ -211,10 +224,9 @@ class PointTable:
 
     def _placed(self, points: DataFrame, scope: F.Column, batch_id: int) -> DataFrame:
         hour = F.expr(f"(time_ns - pmod(time_ns, {HOUR_NS})) div {HOUR_NS}")
-        placed = points.select(
+        return points.select(
             *self.SCHEMA.names[:5], scope.alias("scope"), F.lit(batch_id).cast("long").alias("batch_id"), hour.alias("hour")
         )
-        return placed.hint("rebalance", "scope", "hour")
 
 
 def database_sink(url: str | None = None, database: str = "reddit_stats") -> HttpLineSink:

@@ -48,6 +48,15 @@ def test_stale_points_go_and_others_stay(spark, scratch_dir):
     assert stored(table, spark) == [("a", 8, hour)]
 
 
+def test_only_times_of_several_batches_are_compared(spark, scratch_dir):
+    table = PointTable(os.path.join(scratch_dir, "points"))
+    table.write(points(spark, *(("a", 1, time) for time in range(50))), 0)
+    table.write(points(spark, ("a", 2, 49), ("b", 3, 50)), 1)
+    assert stored(table, spark) == sorted([*(("a", 1, time) for time in range(49)), ("a", 2, 49), ("b", 3, 50)])
+    compared = table.read(spark)._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)[1]
+    assert "LeftSemi" in compared
+
+
 def test_a_replacement_that_was_cut_off_is_completed(spark, scratch_dir, monkeypatch):
     table = PointTable(os.path.join(scratch_dir, "points"))
     table.write(points(spark, ("a", 1, 5), ("b", 2, HOUR_NS)), 0)
