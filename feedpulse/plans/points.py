@@ -89,11 +89,16 @@ def downsample_points_hourly(spark: SparkSession, root: str) -> DataFrame:
     A map cannot be a grouping key, so tags are grouped as their entries sorted
     by key, which compares whole maps regardless of key order.
     """
-    pts = all_metrics_stream(spark, root)
+
+    def sorted_tags(metric: str) -> dict[str, Column]:
+        return {"tags": F.array_sort(F.map_entries(P.metric_tags(metric)["tags"]))}
+
+    comments, posts = metric_feeds(spark, root)
+    pts = points_of_metrics(metrics.all_metrics(comments, posts, added=sorted_tags))
     hour_ns = 3_600_000_000_000
     keyed = pts.select(
         "measurement",
-        F.array_sort(F.map_entries("tags")).alias("_tags"),
+        F.col("tags").alias("_tags"),
         "field",
         "value",
         "time_ns",
