@@ -25,3 +25,25 @@ def tokens(text: Column | str) -> Column:
     parts = F.split(F.lower(text), TOKEN_SEPARATORS)
     return F.filter(parts, lambda w: (w != F.lit("")) & ~w.isin(*STOP_WORDS))
 
+
+
+def occurrences(words: Column) -> Column:
+    """Each distinct word of an array with how often it occurs: ``array<struct<word, occurrences>>``.
+
+    Equal words stand side by side once sorted, so the work grows with the array's length.
+    """
+
+    def count(ordered: Column) -> Column:
+        opens = lambda word, at: F.when((at == 0) | (word != F.get(ordered, at - 1)), at)
+        starts = F.array_compact(F.transform(ordered, opens))
+
+        def runs(first: Column) -> Column:
+            end = lambda k: F.coalesce(F.get(first, k + 1), F.size(ordered))
+            return F.transform(first, lambda at, k: F.struct(
+                F.get(ordered, at).alias("word"), (end(k) - at).cast("long").alias("occurrences")
+            ))
+
+        return F.get(F.transform(F.array(starts), runs), F.lit(0))
+
+    # an array of one array names what is used several times, so it is made once
+    return F.get(F.transform(F.array(F.sort_array(words)), count), F.lit(0))

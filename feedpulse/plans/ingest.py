@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.classify import post_type
-from feedpulse.functions.text import tokens
+from feedpulse.functions.text import occurrences, tokens
 from feedpulse.operators.decode import (
+    MESSAGE_KEY,
     activity,
     decode_messages,
     rejected_messages,
@@ -74,17 +75,15 @@ def classify_post_type(spark: SparkSession, root: str) -> DataFrame:
 def tokenize_feed_text(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct word of every valid message with its occurrences in that message.
 
-    Tokens are exploded in the scan stage; the map-side step of the aggregate
-    combines a message's repeats before the shuffle, so the shuffle carries
-    exactly the result rows.
+    Words are counted within their message, so the one shuffle carries texts, and no
+    task holds a row for each word of its messages.
     """
-    texts = activity(
-        read_topic_log(spark, root, COMMENTS), read_topic_log(spark, root, POSTS), [], with_text=True
-    )
-    words = texts.select("topic", "partition", "offset", F.explode(tokens("text")).alias("word"))
-    return words.groupBy("topic", "partition", "offset", "word").agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
+    logs = [read_topic_log(spark, root, topic) for topic in (COMMENTS, POSTS)]
+    texts = activity(*logs, [], with_text=True, distinct=False)
+    messages = texts.groupBy(*MESSAGE_KEY).agg(F.collect_set(F.struct("ts", "text")).alias("sent"))
+    words = F.flatten(F.transform("sent", lambda row: tokens(row["text"])))
+    counted = messages.select(*MESSAGE_KEY, F.explode(occurrences(words)).alias("found"))
+    return counted.select(*MESSAGE_KEY, "found.word", "found.occurrences")
 
 
 def unknown_field_report(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import metrics
 from feedpulse.operators.windows import direct_windows, windowed_agg
+from feedpulse.plans import ingest
+from feeds import comment, post, write_logs
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -98,3 +100,14 @@ def test_words_split_by_window(spark):
     rows = [(at(9), "edge edge edge"), (at(10), "edge edge edge")]
     df = spark.createDataFrame(rows, "ts timestamp, text string")
     assert metrics.word_frequency(df).count() == 0
+
+
+def test_words_are_counted_within_their_message(spark, scratch_dir):
+    sent = (comment(body="b A b is\nB c"), at(0), 0, 1)
+    root = write_logs(spark, scratch_dir, [sent, sent, (comment(body="is"), at(1), 0, 2)], [(post("a b", "b"), at(2))])
+    words = ingest.tokenize_feed_text(spark, root)
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # of messages, not of a row for each word
+    assert sorted(tuple(row) for row in words.collect()) == [
+        ("comments", 0, 1, "a", 1), ("comments", 0, 1, "b", 3), ("comments", 0, 1, "c", 1), ("posts", 0, 0, "a", 1), ("posts", 0, 0, "b", 2),
+    ]
