@@ -107,7 +107,7 @@ class BytePairs:
             self.tokenizer = tokenizer_from_ranks(content)
         self.letters = dict(enumerate(byte_characters()))
         self.pieces = _Recent(self._piece)
-        self.signs = _Recent(self._whole)
+        self.starts = _Recent(self._start)
         byte_of = {letter: b for b, letter in enumerate(byte_characters())}
         size = self.tokenizer.get_vocab_size()
         tokens = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
@@ -117,6 +117,7 @@ class BytePairs:
         ]
         self.packed = [i.to_bytes(4, "little") for i in range(size)]
         self.token_sizes = np.array([len(t) for t in self.token_bytes], np.int64)
+        self.line_end = self._whole("\n")
 
     def _whole(self, text: str) -> bytes:
         """Ids of a text, each match of the split pattern by itself."""
@@ -126,17 +127,38 @@ class BytePairs:
             for token in self.tokenizer.model.tokenize(match)
         )
 
+    def _match(self, text: str) -> bytes:
+        """Ids of a single match of the split pattern."""
+        if text.isascii() and text.isprintable():  # all but the blank stand for themselves
+            letters = text.replace(" ", self.letters[0x20])
+        else:
+            letters = text.encode().decode("latin-1").translate(self.letters)
+        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return self.packed[ids[0]] if len(ids) == 1 else b"".join([self.packed[i] for i in ids])
+
+    def _start(self, piece: str) -> bytes:
+        """Ids of a piece without blanks that stands behind a line's end or a word."""
+        word = piece.rstrip(punctuation)
+        if word and not word.isalpha():
+            return self._whole(piece)
+        if word and word != piece:
+            return self.starts[word] + self.starts[piece[len(word) :]]
+        return self._match(piece)
+
     def _piece(self, piece: str) -> bytes | None:
         """Ids of a piece behind a blank; None if white space at its ends makes neighbours matter."""
         word = piece.rstrip(punctuation)
-        if not word.isalpha():
-            if not piece or piece[0].isspace() or piece[-1].isspace():
-                return None
-            return self._whole(" " + piece)
-        if word != piece:  # one match of the pattern, and one of the signs behind it
-            return self.pieces[word] + self.signs[piece[len(word) :]]
-        letters = (" " + word).encode().decode("latin-1").translate(self.letters)
-        return b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(letters)])
+        if word.isalpha():
+            if word != piece:  # one match of the pattern, and one of the signs behind it
+                return self.pieces[word] + self.starts[piece[len(word) :]]
+            return self._match(" " + word)
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            return None
+        lines = piece.split("\n")
+        if len(lines) > 1 and piece.split() == lines:
+            # a line's end between two words is a match of its own
+            return self.pieces[lines[0]] + b"".join([self.line_end + self.starts[line] for line in lines[1:]])
+        return self._whole(" " + piece)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -207,7 +229,7 @@ def encode_texts(
     def forget() -> None:
         pairs = load(shared.value)
         pairs.pieces.forget()
-        pairs.signs.forget()
+        pairs.starts.forget()
 
     return map_rows(docs, encode, added, reads=[text], done=None if keep_pieces else forget)
 

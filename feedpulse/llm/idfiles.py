@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.bytepairs import encode_texts, read_tokenizer
-from feedpulse.llm.tables import read_documents, shared_folder, stored
+from feedpulse.llm.tables import read_documents, shared_folder, slices, stored
 
 LONGEST_CODE = 16
 STRETCH = 256
@@ -97,9 +97,9 @@ def _id_counts(encoded: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in batches:
-            for ids in batch.column("token_ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), "<u2"), minlength=size)
+        for batch in slices(batches):
+            ids = b"".join(batch.column("token_ids").to_pylist())
+            total += np.bincount(np.frombuffer(ids, "<u2"), minlength=size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 

@@ -37,6 +37,23 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, reference):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_lines_and_signs_match_tiktoken(reference):
+    pieces = ["end.", "Start", "'s", "don't", "x'", "...", "", "\u00a0", "\x1c", "a\u00a0b", "\x85", "é1", "e\u0301", "\u2028", "\t", "\r", "\x7f"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(pieces) + random.choice(["\n", " ", "\n", ""]) for _ in range(6)) for _ in range(20_000)]
+    pairs = bytepairs.BytePairs(bytepairs.read_tokenizer("byte_bpe_50k.tiktoken"))
+    for text, ids in zip(texts, pairs.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text), repr(text)
+
+
+def test_words_at_line_ends_need_no_split_of_their_own(monkeypatch):
+    pairs = bytepairs.BytePairs(bytepairs.read_tokenizer("byte_bpe_50k.tiktoken"))
+    whole = []
+    monkeypatch.setattr(pairs, "_whole", lambda text, split=pairs._whole: whole.append(text) or split(text))
+    pairs.encode(["One line.\nNext line,\nand\nmore"])
+    assert whole == ["One"]
+
+
 def test_spans_share_a_character_that_is_split_over_tokens():
     pairs = bytepairs.BytePairs(bytepairs.read_tokenizer("byte_bpe_50k.tiktoken"))
     starts, ends = pairs.spans(pairs.encode(["a🎉b"])[0])
