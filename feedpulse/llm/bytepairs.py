@@ -1,9 +1,10 @@
 """Byte-level BPE: texts to token ids with character spans, and ids back to bytes.
 
 The tokenizers library encodes Arrow batches. Its model works on characters, one for each
-byte, so a rank file is turned into that alphabet first. Words repeat, so each distinct
-stretch between single blanks is encoded once and looked up afterwards; the split pattern
-can never match across such a blank, hence the ids are those of the whole text.
+byte, so a rank file is turned into that alphabet first. Words repeat, so texts are cut at
+single blanks, and each distinct piece of a few megabytes of text is looked up once; the split
+pattern can never match across such a blank, hence the ids are those of the whole text. Ids of
+words are kept for later texts, those of words with signs or line ends are put together anew.
 
 Decoding joins the bytes of each id. A character that lies across several tokens comes
 back whole from the bytes; in ``decoded_text`` an incomplete one shows as U+FFFD.
@@ -22,6 +23,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
@@ -33,6 +35,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 CACHED_PIECES = 500_000
+#: Bytes of text whose distinct pieces are looked up together.
+AT_ONCE = 1 << 22
 
 
 @lru_cache(maxsize=1)
@@ -133,8 +137,7 @@ class BytePairs:
             letters = text.replace(" ", self.letters[0x20])
         else:
             letters = text.encode().decode("latin-1").translate(self.letters)
-        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
-        return self.packed[ids[0]] if len(ids) == 1 else b"".join([self.packed[i] for i in ids])
+        return b"".join([self.packed[token.id] for token in self.tokenizer.model.tokenize(letters)])
 
     def _start(self, piece: str) -> bytes:
         """Ids of a piece without blanks that stands behind a line's end or a word."""
@@ -147,29 +150,58 @@ class BytePairs:
 
     def _piece(self, piece: str) -> bytes | None:
         """Ids of a piece behind a blank; None if white space at its ends makes neighbours matter."""
-        word = piece.rstrip(punctuation)
-        if word.isalpha():
-            if word != piece:  # one match of the pattern, and one of the signs behind it
-                return self.pieces[word] + self.starts[piece[len(word) :]]
-            return self._match(" " + word)
+        if piece.isalpha():
+            return self._match(" " + piece)
         if not piece or piece[0].isspace() or piece[-1].isspace():
             return None
-        lines = piece.split("\n")
-        if len(lines) > 1 and piece.split() == lines:
-            # a line's end between two words is a match of its own
-            return self.pieces[lines[0]] + b"".join([self.line_end + self.starts[line] for line in lines[1:]])
         return self._whole(" " + piece)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _composed(self, piece: str) -> bytes | None:
+        """As ``_piece``, from the ids of the words in the piece where these are enough."""
+        word = piece.rstrip(punctuation)
+        if word != piece and word.isalpha():  # one match of the pattern, and one of the signs behind it
+            return self.pieces[word] + self.starts[piece[len(word) :]]
+        if "\n" in piece:
+            first, *lines = piece.split("\n")
+            if piece.split() == [first, *lines]:
+                # a line's end between two words is a match of its own
+                return self._composed(first) + b"".join([self.line_end + self.starts[line] for line in lines])
+        return self.pieces[piece]
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
+        texts = pa.array(texts, pa.string()).fill_null("")
+        part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        return [ids for low, high in zip(cuts, cuts[1:]) for ids in self._encode(texts.slice(low, high - low))]
+
+    def _encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.split_pattern(texts, " ")
+        rows = split.offsets.to_numpy() - split.offsets[0].as_py()
+        pieces, behind = split.flatten(), np.ones(rows[-1], bool)
+        behind[rows[:-1]] = False
+        firsts = pieces.take(pa.array(rows[:-1])).to_pylist()
+        found = pieces.filter(pa.array(behind)).dictionary_encode()
+        distinct = pc.binary_join(pa.ListArray.from_arrays([0, len(found.dictionary)], found.dictionary), " ")[0].as_py()
+        ids = list(map(self._composed, distinct.split(" "))) if len(found) else []
+        unclear = np.array([x is None for x in ids], bool)
+        ids = [x or b"" for x in ids]
+
+        # the ids of all pieces in a row, and where each text's begin and end
+        at, rows = found.indices.to_numpy(), rows - np.arange(len(rows))
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        begins = np.cumsum(sizes) - sizes
+        ends = np.append(0, np.cumsum(sizes[at]))
+        places = np.arange(ends[-1]) + np.repeat(begins[at] - ends[:-1], sizes[at])
+        joined = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        bounds = (4 * ends[rows]).tolist()
+        split_anew = np.diff(np.append(0, np.cumsum(unclear[at]))[rows]) > 0
         out = []
-        for text in texts:
-            first, *pieces = (text or "").split(" ")
-            ids = list(map(self.pieces.__getitem__, pieces))
-            if None in ids or pieces and (not first or first[-1].isspace()):
-                out.append(self._whole(text))
+        for row, (first, anew, more) in enumerate(zip(firsts, split_anew.tolist(), np.diff(rows).tolist())):
+            if anew or more and (not first or first[-1].isspace()):
+                out.append(self._whole(texts[row].as_py()))
             else:
-                out.append(self._whole(first) + b"".join(ids))
+                out.append(self._whole(first) + joined[bounds[row] : bounds[row + 1]])
         return out
 
     def decode(self, ids: bytes | None) -> bytes:
@@ -218,7 +250,7 @@ def encode_texts(
 
     def encode(batch: pa.RecordBatch) -> Iterator[list]:
         pairs = load(shared.value)
-        ids = pairs.encode(batch.column(text).to_pylist())
+        ids = pairs.encode(batch.column(text))
         columns = [pa.array(map(finish, ids) if finish else ids, pa.binary())]
         if spans:
             found = [pairs.spans(x) for x in ids]

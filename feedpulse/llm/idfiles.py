@@ -26,6 +26,8 @@ from feedpulse.llm.tables import read_documents, shared_folder, slices, stored
 LONGEST_CODE = 16
 STRETCH = 256
 BLOCK_IDS = 1 << 16
+#: Blocks that are decoded side by side, unless they hold more ids than ``AT_ONCE``.
+BLOCKS_AT_ONCE, AT_ONCE = 16, 1 << 21
 BLOCKS = "part int, block int, before long, docs array<long>, sizes array<long>, checkpoints array<long>, bits binary"
 
 
@@ -78,18 +80,28 @@ class Codes:
         return bits.astype(">u2").tobytes(), starts[::STRETCH]
 
     def decode(self, bits: bytes, checkpoints: np.ndarray, count: int) -> np.ndarray:
-        """All ``count`` ids, one of each stretch at a time."""
-        units = np.append(np.frombuffer(bits, ">u2").astype(np.int64), [0, 0])
-        at = checkpoints.astype(np.int64)
+        """All ``count`` ids of a block."""
+        return self.decode_blocks([bits], [checkpoints], [count])
+
+    def decode_blocks(self, bits: list[bytes], checkpoints: list[np.ndarray], counts: list[int]) -> np.ndarray:
+        """All ids of several blocks in a row, one of each stretch at a time."""
+        units = np.append(np.frombuffer(b"".join(bits), ">u2").astype(np.int64), [0, 0])
+        pairs = units[:-1] << 16 | units[1:]
+        before = np.cumsum([0, *map(len, bits)]) * 8
+        at = np.concatenate([np.asarray(x, np.int64) + n for x, n in zip(checkpoints, before)])
+        sizes = np.full(len(at), STRETCH)
+        last = np.cumsum([len(x) for x in checkpoints]) - 1
+        sizes[last] = [count - (len(x) - 1) * STRETCH for x, count in zip(checkpoints, counts)]
+        order = np.argsort(-sizes, kind="stable")  # those that end early come last
+        at, open_ones = at[order], len(at) - np.searchsorted(np.sort(sizes), np.arange(STRETCH), "right")
         out = np.zeros((STRETCH, len(at)), np.uint32)
-        for step in range(min(STRETCH, count)):
-            if step == count - (len(at) - 1) * STRETCH:
-                at = at[:-1]  # the last stretch is shorter
-            unit = at >> 4
-            seen = ((units[unit] << 16 | units[unit + 1]) >> (16 - (at & 15))) & 0xFFFF
-            out[step, : len(at)] = found = self.table[seen]
+        for step, n in enumerate(open_ones[: sizes.max()].tolist()):
+            at = at[:n]
+            out[step, :n] = found = self.table[(pairs[at >> 4] >> (16 - (at & 15))) & 0xFFFF]
             at = at + self.lengths[found]
-        return out.T.reshape(-1)[:count]
+        ids = np.empty((len(order), STRETCH), np.uint32)
+        ids[order] = out.T
+        return ids[np.arange(STRETCH) < sizes[:, None]]
 
 
 def _id_counts(encoded: DataFrame, size: int) -> np.ndarray:
@@ -177,19 +189,30 @@ def read_id_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = Codes(shared.value)
+        def documents(rows: list[dict]) -> pa.RecordBatch:
+            sizes = [np.array(row["sizes"]) for row in rows]
+            ids = codes.decode_blocks(
+                [row["bits"] for row in rows], [row["checkpoints"] for row in rows], [int(x.sum()) for x in sizes]
+            )
+            starts = [row["before"] + np.cumsum(x) - x for row, x in zip(rows, sizes)]
+            cuts = np.split(ids.astype("<u4"), np.cumsum(np.concatenate(sizes))[:-1])
+            columns = [
+                pa.array([doc for row in rows for doc in row["docs"]], pa.int64()),
+                pa.array(np.concatenate(starts), pa.int64()),
+                pa.array([x.tobytes() for x in cuts], pa.binary()),
+            ]
+            return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "token_ids"])
+
         for batch in batches:
-            for row in batch.select(["before", "docs", "sizes", "checkpoints", "bits"]).to_pylist():
-                ends = np.cumsum(row["sizes"])
-                ids = codes.decode(row["bits"], np.array(row["checkpoints"]), int(ends[-1]))
-                cuts = np.split(ids.astype("<u4"), ends[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(row["docs"], pa.int64()),
-                        pa.array(row["before"] + ends - row["sizes"], pa.int64()),
-                        pa.array([x.tobytes() for x in cuts], pa.binary()),
-                    ],
-                    ["doc_id", "start", "token_ids"],
-                )
+            batch, rows, held = batch.select(["before", "docs", "sizes", "checkpoints", "bits"]), [], 0
+            for at in range(len(batch)):
+                rows += batch.slice(at, 1).to_pylist()
+                held += sum(rows[-1]["sizes"])
+                if len(rows) == BLOCKS_AT_ONCE or held >= AT_ONCE:
+                    yield documents(rows)
+                    rows, held = [], 0
+            if rows:
+                yield documents(rows)
 
     return placed.mapInArrow(decode, "doc_id long, start long, token_ids binary")
 

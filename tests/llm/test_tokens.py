@@ -54,6 +54,15 @@ def test_words_at_line_ends_need_no_split_of_their_own(monkeypatch):
     assert whole == ["One"]
 
 
+def test_words_with_signs_take_no_place_of_their_own(reference, monkeypatch):
+    monkeypatch.setattr(bytepairs, "AT_ONCE", 40)
+    pairs = bytepairs.BytePairs(bytepairs.read_tokenizer("byte_bpe_50k.tiktoken"))
+    texts = ["A word, word.\nword! word", None, "", "word word,", " word", "a  word", "x" * 90, "a word"] * 3
+    for text, ids in zip(texts, pairs.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text or "")
+    assert set(pairs.pieces) == {"word", ""}
+
+
 def test_spans_share_a_character_that_is_split_over_tokens():
     pairs = bytepairs.BytePairs(bytepairs.read_tokenizer("byte_bpe_50k.tiktoken"))
     starts, ends = pairs.spans(pairs.encode(["a🎉b"])[0])
@@ -76,6 +85,14 @@ def test_codes_decode_what_they_encode(count):
     assert codes.decode(bits, checkpoints, count).tolist() == ids.tolist()
 
 
+def test_blocks_decode_side_by_side():
+    counts = [1, 256, 5000, 257, 3]
+    blocks = [np.random.default_rng(count).zipf(1.3, count) % 900 for count in counts]
+    codes = idfiles.Codes(idfiles.code_lengths(np.bincount(np.concatenate(blocks), minlength=900)))
+    bits, checkpoints = zip(*map(codes.encode, blocks))
+    assert codes.decode_blocks(bits, checkpoints, counts).tolist() == np.concatenate(blocks).tolist()
+
+
 def test_files_follow_the_document_number(spark, reference):
     rows = [(7 * i % 100, text) for i, text in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
